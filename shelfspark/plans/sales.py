@@ -34,47 +34,60 @@ def store_totals(spark: SparkSession, tables) -> DataFrame:
     )
 
 
-def sales_by_store(spark: SparkSession, tables) -> DataFrame:
-    """Total sales per store for a bar chart; the id is text, NULL ids and totals dropped."""
-    t = as_tables(spark, tables)
-    totals = _known_store_sales(t).groupBy("store_id").agg(
-        F.sum("store_sales").cast(MONEY).alias("total_sales")
-    )
+def sales_view(totals: DataFrame) -> DataFrame:
+    """(store_id text, total_sales) from ``store_totals``; stores with a NULL total dropped."""
     return totals.where(F.col("total_sales").isNotNull()).select(
         id_text(F.col("store_id")).alias("store_id"), "total_sales"
     )
 
 
-def costs_by_store(spark: SparkSession, tables) -> DataFrame:
-    """Total cost of goods per store for a bar chart; the id is text, NULLs dropped."""
-    t = as_tables(spark, tables)
-    totals = _known_store_sales(t).groupBy("store_id").agg(
-        F.sum("store_cost").cast(MONEY).alias("total_costs")
-    )
+def costs_view(totals: DataFrame) -> DataFrame:
+    """(store_id text, total_costs) from ``store_totals``; stores with a NULL total dropped."""
     return totals.where(F.col("total_costs").isNotNull()).select(
         id_text(F.col("store_id")).alias("store_id"), "total_costs"
     )
 
 
+def merged_view(totals: DataFrame) -> DataFrame:
+    """(store_id text, total_sales, total_costs) for stores with both totals non-NULL."""
+    return totals.where(
+        F.col("total_sales").isNotNull() & F.col("total_costs").isNotNull()
+    ).select(id_text(F.col("store_id")).alias("store_id"), "total_sales", "total_costs")
+
+
+def long_view(merged: DataFrame) -> DataFrame:
+    """``merged_view`` in long form, all ``total_sales`` rows before all ``total_costs``."""
+    long = to_long(merged, ["store_id"], ["total_sales", "total_costs"], "variable", "value")
+    block = F.when(F.col("variable") == "total_sales", F.lit(0)).otherwise(F.lit(1))
+    return long.orderBy(block)
+
+
+def sales_by_store(spark: SparkSession, tables) -> DataFrame:
+    """Total sales per store for a bar chart; the id is text, NULL ids and totals dropped.
+
+    Only the sales sum is computed: the optimizer prunes the unused aggregates.
+    """
+    return sales_view(store_totals(spark, tables))
+
+
+def costs_by_store(spark: SparkSession, tables) -> DataFrame:
+    """Total cost of goods per store for a bar chart; the id is text, NULLs dropped."""
+    return costs_view(store_totals(spark, tables))
+
+
 def sales_and_costs_by_store(spark: SparkSession, tables) -> DataFrame:
     """Stores with both totals non-NULL: (store_id text, total_sales, total_costs).
 
     One scan and one aggregate produce both totals, where joining the two per-store
     results would scan the sales twice.
     """
-    totals = store_totals(spark, tables)
-    return totals.where(
-        F.col("total_sales").isNotNull() & F.col("total_costs").isNotNull()
-    ).select(id_text(F.col("store_id")).alias("store_id"), "total_sales", "total_costs")
+    return merged_view(store_totals(spark, tables))
 
 
 def sales_costs_long(spark: SparkSession, tables) -> DataFrame:
     """Sales and cost totals in long form, for a grouped bar chart: two rows per store with
     both totals, all ``total_sales`` rows first."""
-    both = sales_and_costs_by_store(spark, tables)
-    long = to_long(both, ["store_id"], ["total_sales", "total_costs"], "variable", "value")
-    block = F.when(F.col("variable") == "total_sales", F.lit(0)).otherwise(F.lit(1))
-    return long.orderBy(block)
+    return long_view(sales_and_costs_by_store(spark, tables))
 
 
 def store_sales_share(spark: SparkSession, tables) -> DataFrame:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from decimal import Decimal
 
+from shelfspark.schema import TABLE_NAMES
+
 
 def norm_value(v):
     if v is None:
@@ -51,3 +54,14 @@ def assert_same_rows(got, want, ordered: bool = False, label: str = ""):
         gs, ws = sorted(got, key=_key), sorted(want, key=_key)
         for g, w in zip(gs, ws):
             assert g == w, f"{label}: row {g} differs from expected {w}"
+
+
+def duckdb_views(folder: str):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLE_NAMES:
+        path = os.path.join(folder, f"{name}.parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con

@@ -3,7 +3,6 @@ import tempfile
 
 import pytest
 
-from shelfspark.schema import TABLE_NAMES
 from shelfspark.session import build_session
 
 
@@ -51,14 +50,3 @@ def odd() -> str:
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="shelfspark-test-")
-
-
-def duckdb_views(folder: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
-        path = os.path.join(folder, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con

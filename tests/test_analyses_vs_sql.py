@@ -3,8 +3,7 @@
 promised, the row order."""
 
 import pytest
-from compare import assert_same_rows, duck_rows, spark_rows
-from conftest import duckdb_views
+from compare import assert_same_rows, duck_rows, duckdb_views, spark_rows
 
 from shelfspark.plans import brands, customers, media, overview, promotions, sales, stores
 from shelfspark.plans.reference_sql import reference_sql
