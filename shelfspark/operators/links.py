@@ -26,7 +26,8 @@ def distinct_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def hot_keys(df: DataFrame, key: str, hot_share: float) -> DataFrame:
-    """Keys that hold more than ``hot_share`` of the rows of ``df``.
+    """Keys that hold more than ``hot_share`` of the rows of ``df``, with their row counts
+    (``_key_rows``).
 
     There can be at most ``1 / hot_share`` such keys, which bounds the result's size and
     makes it safe to broadcast. Built lazily from two aggregates; nothing is collected.
@@ -36,7 +37,7 @@ def hot_keys(df: DataFrame, key: str, hot_share: float) -> DataFrame:
     return (
         counts.crossJoin(F.broadcast(total))
         .where(F.col("_key_rows") > F.col("_all_rows") * F.lit(float(hot_share)))
-        .select(key)
+        .select(key, "_key_rows")
     )
 
 
@@ -45,37 +46,42 @@ def skew_split_join(
     small: DataFrame,
     key: str,
     spread_cols: Sequence[str],
-    buckets: int = 32,
+    output_rows_per_bucket: int = 1_000_000,
+    max_buckets: int = 4096,
     hot_share: float = 0.001,
 ) -> DataFrame:
-    """Inner equi-join on ``key`` that spreads hot keys over ``buckets`` tasks.
+    """Inner equi-join on ``key`` that spreads each hot key over several tasks.
 
-    Rows of ``big`` whose key is hot are dealt to buckets by a hash of ``spread_cols``
-    (deterministic, so a re-run task after an executor loss rebuilds the same buckets); the
-    matching rows of ``small`` are copied into every bucket. Other keys stay in bucket 0 and
-    join as usual. The output equals ``big.join(small, key)``; only the work per task changes.
-    Use it where one key's matches multiply: a customer linked to many stores and many
-    media makes stores x media joined rows, all in one task without the split.
+    A key is hot when it holds more than ``hot_share`` of ``big``'s rows. The key's join
+    output (its rows in ``big`` times its rows in ``small``) is split into
+    ``ceil(output / output_rows_per_bucket)`` buckets, at most ``max_buckets``: its rows in
+    ``big`` are dealt to the buckets by a hash of ``spread_cols`` (deterministic, so a task
+    re-run after an executor loss rebuilds the same buckets) and its rows in ``small`` are
+    copied into every bucket. Other keys stay in bucket 0 and join as usual. The output
+    equals ``big.join(small, key)``; only the work per task changes. Use it where one key's
+    matches multiply: a customer linked to many stores and many media makes stores x media
+    joined rows, all in one task without the split.
     """
-    if buckets < 1:
-        raise ValueError("buckets must be at least 1")
-    hot = hot_keys(big, key, hot_share).withColumn("_hot", F.lit(True))
-    bucket_of_row = F.pmod(F.xxhash64(*[F.col(c) for c in spread_cols]), F.lit(buckets))
+    if output_rows_per_bucket < 1 or max_buckets < 1:
+        raise ValueError("output_rows_per_bucket and max_buckets must be at least 1")
+    hot = hot_keys(big, key, hot_share)
+    small_rows = small.groupBy(key).agg(F.count(F.lit(1)).alias("_small_rows"))
+    sized = F.broadcast(hot).join(small_rows, key, "left")
+    output = F.col("_key_rows") * F.coalesce(F.col("_small_rows"), F.lit(1))
+    buckets = F.least(F.ceil(output / F.lit(output_rows_per_bucket)), F.lit(max_buckets))
+    plan = F.broadcast(sized.select(key, buckets.cast("int").alias("_buckets")))
+    n = F.coalesce(F.col("_buckets"), F.lit(1))
     big_tagged = (
-        big.join(F.broadcast(hot), key, "left")
-        .withColumn("_salt", F.when(F.col("_hot"), bucket_of_row).otherwise(F.lit(0)).cast("int"))
-        .drop("_hot")
-    )
-    small_tagged = (
-        small.join(F.broadcast(hot), key, "left")
+        big.join(plan, key, "left")
         .withColumn(
             "_salt",
-            F.explode(
-                F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(
-                    F.array(F.lit(0))
-                )
-            ),
+            F.pmod(F.xxhash64(*[F.col(c) for c in spread_cols]), n.cast("long")).cast("int"),
         )
-        .drop("_hot")
+        .drop("_buckets")
+    )
+    small_tagged = (
+        small.join(plan, key, "left")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), n - F.lit(1))))
+        .drop("_buckets")
     )
     return big_tagged.join(small_tagged, [key, "_salt"], "inner").drop("_salt")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,19 +15,28 @@ from shelfspark.sources.tables import as_tables
 
 
 def dashboard_refresh(
-    spark: SparkSession, tables, out: str | None = None, names=DASHBOARD_ANALYSES
+    spark: SparkSession,
+    tables,
+    out: str | None = None,
+    names=DASHBOARD_ANALYSES,
+    concurrent_jobs: int = 4,
 ) -> DataFrame:
     """Write each analysis to ``<out>/<name>`` and return ``(analysis_name, row_count)``.
 
     A table appears under its final name only once completely written, and a table already
     published is left alone, so rerunning with the same ``out`` after a stop finishes the
-    missing tables without doubling finished ones. The row counts are read back from the
-    published tables (Parquet footers), all in one job.
+    missing tables without doubling finished ones. The analyses are independent, so up to
+    ``concurrent_jobs`` of them are submitted to Spark at once; the scheduler interleaves
+    their tasks. The row counts are read back from the published tables (Parquet footers),
+    all in one job.
     """
     out = out or work_dir(spark, "dashboard_refresh")
     t = as_tables(spark, tables)
-    for name in names:
-        publish(spark, run_analysis(spark, t, name), f"{out}/{name}")
+    plans = {name: run_analysis(spark, t, name) for name in names}
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        done = [pool.submit(publish, spark, df, f"{out}/{name}") for name, df in plans.items()]
+        for future in done:
+            future.result()
     counts = [
         spark.read.parquet(f"{out}/{name}")
         .agg(F.count(F.lit(1)).alias("row_count"))

@@ -28,7 +28,9 @@ def test_skew_split_join_equals_plain_join(spark):
     big = spark.createDataFrame(big_rows, "customer_id long, store_id long")
     small = spark.createDataFrame(small_rows, "customer_id long, media long")
     got = Counter(
-        tuple(r) for r in skew_split_join(big, small, "customer_id", ["store_id"], buckets=5, hot_share=0.05)
+        tuple(r) for r in skew_split_join(
+            big, small, "customer_id", ["store_id"], output_rows_per_bucket=20, hot_share=0.05
+        )
         .select("customer_id", "store_id", "media").collect()
     )
     want = Counter(
@@ -39,8 +41,8 @@ def test_skew_split_join_equals_plain_join(spark):
 
 def test_hot_keys_are_bounded(spark):
     df = spark.createDataFrame(_hot_links(), "customer_id long, store_id long")
-    hot = [r.customer_id for r in hot_keys(df, "customer_id", 0.2).collect()]
-    assert hot == [1]
+    hot = [(r.customer_id, r._key_rows) for r in hot_keys(df, "customer_id", 0.2).collect()]
+    assert hot == [(1, 300)]
     assert hot_keys(df, "customer_id", 0.5).count() <= 2
 
 
