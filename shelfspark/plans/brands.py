@@ -166,3 +166,27 @@ def brand_pair_cooccurrence(spark: SparkSession, tables, block_size: int = 2048)
     )
     counts = pairs.groupBy("brand_a", "brand_b").agg(F.count(F.lit(1)).alias("customers"))
     return counts.orderBy(F.col("customers").desc(), F.col("brand_a"), F.col("brand_b"))
+
+
+def brand_store_coverage(spark: SparkSession, tables) -> DataFrame:
+    """How widely each brand is stocked: the distinct stores holding any of its foods, and
+    that number as a share of all stores that stock anything. Widest first."""
+    t = as_tables(spark, tables)
+    stocked = _stocking_with_brand(t).where(
+        F.col("store_id").isNotNull() & F.col("brand_name").isNotNull()
+    )
+    per_brand = stocked.groupBy("brand_name").agg(F.countDistinct("store_id").alias("stores"))
+    all_stores = (
+        t["food_store"]
+        .where(F.col("store_id").isNotNull())
+        .agg(F.countDistinct("store_id").alias("_stocking_stores"))
+    )
+    return (
+        per_brand.crossJoin(F.broadcast(all_stores))
+        .select(
+            "brand_name",
+            "stores",
+            (F.col("stores") / F.col("_stocking_stores")).alias("store_share"),
+        )
+        .orderBy(F.col("stores").desc(), F.col("brand_name").asc())
+    )

@@ -57,6 +57,65 @@ def _entries() -> list[Analysis]:
             customers.store_income_count_matrix,
             "Customer rows per store and income band, wide",
         ),
+        a("brand_reach", brands.brand_reach, "Purchase rows and buyers per brand"),
+        a(
+            "top_brands_per_income_band",
+            brands.top_brands_per_income_band,
+            "Top 10 brands within each income band",
+        ),
+        a("brand_share_per_store", brands.brand_share_per_store, "Each brand's share of a store"),
+        a("store_sales_share", sales.store_sales_share, "Each store's share of chain sales"),
+        a("store_dominant_profile", customers.store_dominant_profile, "Main customer of each store"),
+        a("education_profile", customers.education_profile, "Customer profile by education"),
+        a("gender_profile", customers.gender_profile, "Customer profile by gender"),
+        a(
+            "media_promo_cooccurrence",
+            media.media_promo_cooccurrence,
+            "Customers having each medium and promotion",
+        ),
+        a("brand_pair_cooccurrence", brands.brand_pair_cooccurrence, "Brands bought together"),
+        a("store_media_matrix", media.store_media_matrix, "Customers per store and medium, wide"),
+        a("store_scorecard", stores.store_scorecard, "Per-store sales, customers and foods"),
+        a(
+            "sales_by_store_type_state",
+            sales.sales_by_store_type_state,
+            "Sales per store type and state",
+        ),
+        a("sales_by_country", sales.sales_by_country, "Sales per recorded country"),
+        a(
+            "customer_activity_summary",
+            customers.customer_activity_summary,
+            "Links and purchases per customer",
+        ),
+        a(
+            "media_mix_per_income_band",
+            media.media_mix_per_income_band,
+            "Media used within each income band",
+        ),
+        a(
+            "top_promotions_per_store",
+            promotions.top_promotions_per_store,
+            "Top 10 promotions per store by customers reached",
+        ),
+        a("store_income_long", customers.store_income_long, "Customer rows per store and band"),
+        a("brand_profile_counts", brands.brand_profile_counts, "Buyer counts behind brand profiles"),
+        a("late_arrivals_by_store", sales.late_arrivals_by_store, "Late till lines per store"),
+        a("monthly_store_sales", sales.monthly_store_sales, "Sales per store and month"),
+        a("store_margin", sales.store_margin, "Gross margin per store"),
+        a("refunds_by_store", sales.refunds_by_store, "Refund lines per store"),
+        a(
+            "redelivered_sales_by_store",
+            sales.redelivered_sales_by_store,
+            "Till lines delivered twice, per store",
+        ),
+        a("brand_store_coverage", brands.brand_store_coverage, "Stores stocking each brand"),
+        a("approx_media_reach", media.approx_media_reach, "Estimated customers per medium"),
+        a(
+            "approx_promotion_reach",
+            promotions.approx_promotion_reach,
+            "Estimated customers per promotion",
+        ),
+        a("approx_store_customers", stores.approx_store_customers, "Estimated customers per store"),
     ]
 
 
@@ -74,7 +133,28 @@ QUERY_VIEWER_MENU = (
 )
 
 # The analyses behind the dashboard pages, refreshed together.
-DASHBOARD_ANALYSES = tuple(ANALYSES)
+DASHBOARD_ANALYSES = (
+    "overview_counts",
+    "avg_sales_costs",
+    "store_directory",
+    "item_popularity",
+    "top_brands_per_store",
+    "income_profile",
+    "brand_customer_profile",
+    "media_reach",
+    "top_media_promos_per_store",
+    "sales_by_store",
+    "costs_by_store",
+    "sales_costs_long",
+    "income_share",
+    "store_income_share",
+    "store_income_matrix",
+    "media_usage",
+    "promotion_reach",
+    "store_locations",
+    "stores_per_city",
+    "store_income_count_matrix",
+)
 
 
 def run_analysis(spark: SparkSession, tables, name: str) -> DataFrame:

@@ -189,3 +189,60 @@ def late_arrivals_by_store(spark: SparkSession, tables, lateness_hours: float =
     return per_store.select(
         "store_id", "late_rows", "total_rows", max_seconds.alias("max_delay_seconds")
     ).orderBy(F.col("late_rows").desc(), F.col("store_id").asc_nulls_last())
+
+
+def store_margin(spark: SparkSession, tables) -> DataFrame:
+    """Gross margin per store: sales minus cost of goods, and the margin as a fraction of
+    sales, for stores whose sales and cost totals are both known. Largest margin first."""
+    totals = store_totals(spark, tables).where(
+        F.col("total_sales").isNotNull() & F.col("total_costs").isNotNull()
+    )
+    margin = (F.col("total_sales") - F.col("total_costs")).cast(MONEY)
+    return totals.select(
+        "store_id",
+        "total_sales",
+        "total_costs",
+        margin.alias("gross_margin"),
+        F.try_divide(margin.cast("double"), F.col("total_sales").cast("double")).alias(
+            "margin_ratio"
+        ),
+    ).orderBy(F.col("gross_margin").desc(), F.col("store_id").asc())
+
+
+def refunds_by_store(spark: SparkSession, tables) -> DataFrame:
+    """Refund lines (negative store_sales) per store: their number, the amount refunded, all
+    lines of the store and the refunds' share of them. Stores without refunds are absent."""
+    t = as_tables(spark, tables)
+    is_refund = F.col("store_sales") < 0
+    per_store = (
+        _known_store_sales(t)
+        .groupBy("store_id")
+        .agg(
+            F.count_if(is_refund).alias("refund_rows"),
+            (-F.sum(F.when(is_refund, F.col("store_sales")))).cast(MONEY).alias("refunded_amount"),
+            F.count(F.lit(1)).alias("total_rows"),
+        )
+        .where(F.col("refund_rows") > 0)
+    )
+    return per_store.select(
+        "store_id",
+        "refund_rows",
+        "refunded_amount",
+        "total_rows",
+        (F.col("refund_rows") / F.col("total_rows")).alias("refund_share"),
+    ).orderBy(F.col("refunded_amount").desc(), F.col("store_id").asc())
+
+
+def redelivered_sales_by_store(spark: SparkSession, tables) -> DataFrame:
+    """Feed monitor: per store (NULL being one), the till lines delivered more than once
+    and the surplus rows they add. A repeated sale_id is an exact copy, so its store is
+    the same on every delivery."""
+    t = as_tables(spark, tables)
+    deliveries = t["sales_fact"].groupBy("store_id", "sale_id").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    repeated = deliveries.where(F.col("_n") > 1).groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("redelivered_sales"),
+        F.sum(F.col("_n") - F.lit(1)).alias("extra_rows"),
+    )
+    return repeated.orderBy(F.col("extra_rows").desc(), F.col("store_id").asc_nulls_last())

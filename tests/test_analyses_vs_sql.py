@@ -51,6 +51,10 @@ CASES = {
     "brand_profile_counts": (brands.brand_profile_counts, False),
     "late_arrivals_by_store": (sales.late_arrivals_by_store, True),
     "monthly_store_sales": (sales.monthly_store_sales, True),
+    "store_margin": (sales.store_margin, True),
+    "refunds_by_store": (sales.refunds_by_store, True),
+    "redelivered_sales_by_store": (sales.redelivered_sales_by_store, True),
+    "brand_store_coverage": (brands.brand_store_coverage, True),
 }
 
 
