@@ -158,10 +158,10 @@ DASHBOARD_ANALYSES = (
 
 
 def run_analysis(spark: SparkSession, tables, name: str) -> DataFrame:
-    try:
-        return ANALYSES[name].run(spark, tables)
-    except KeyError:
-        raise KeyError(f"unknown analysis {name!r}; known: {', '.join(ANALYSES)}") from None
+    """Run the analysis registered under ``name``."""
+    if name not in ANALYSES:
+        raise KeyError(f"unknown analysis {name!r}; known: {', '.join(ANALYSES)}")
+    return ANALYSES[name].run(spark, tables)
 
 
 def named_query_catalog(spark: SparkSession, tables) -> DataFrame:
