@@ -70,18 +70,27 @@ def customer_media_promo_weights(t) -> DataFrame:
     )
 
 
-def top_media_promos_per_store(spark: SparkSession, tables, k: int = 10) -> DataFrame:
+def top_media_promos_per_store(
+    spark: SparkSession, tables, k: int = 10, output_rows_per_bucket: int = 1_000_000
+) -> DataFrame:
     """The ``k`` most frequent (medium, promotion name) pairs per store, counting joined
     customer_media x customer_promo x customer_store rows.
 
     Each link is collapsed to weights and the media-promotion pairs are formed per customer
     before the store links join in, so the counts are exact products of weights. The store
     join is split for hot customers (``skew_split_join``): a customer linked to a large
-    share of all stores has its store links dealt over many tasks.
+    share of all stores has its store links dealt over many tasks, each producing about
+    ``output_rows_per_bucket`` joined rows.
     """
     t = as_tables(spark, tables)
     stores = link_weights(t["customer_store"], ["customer_id", "store_id"], "_ws")
-    joined = skew_split_join(stores, customer_media_promo_weights(t), "customer_id", ["store_id"])
+    joined = skew_split_join(
+        stores,
+        customer_media_promo_weights(t),
+        "customer_id",
+        ["store_id"],
+        output_rows_per_bucket=output_rows_per_bucket,
+    )
     counts = joined.groupBy("store_id", "media_type", "promotion_name").agg(
         F.sum(F.col("_ws") * F.col("w")).alias("customer_count")
     )

@@ -36,12 +36,20 @@ def approx_promotion_reach(spark: SparkSession, tables, rsd: float = APPROX_RSD)
     return reach.orderBy(F.col("count").desc(), F.col("promotion_name").asc_nulls_last())
 
 
-def top_promotions_per_store(spark: SparkSession, tables, k: int = 10) -> DataFrame:
-    """The ``k`` promotion names reaching most distinct customers of each store."""
+def top_promotions_per_store(
+    spark: SparkSession, tables, k: int = 10, output_rows_per_bucket: int = 1_000_000
+) -> DataFrame:
+    """The ``k`` promotion names reaching most distinct customers of each store.
+
+    Store links and promotion names are made distinct per customer and joined with hot
+    customers split over several tasks (``skew_split_join``).
+    """
     t = as_tables(spark, tables)
     names = _promotion_links(t).select("customer_id", "promotion_name").distinct()
     stores = t["customer_store"].select("customer_id", "store_id").distinct()
-    joined = skew_split_join(stores, names, "customer_id", ["store_id"])
+    joined = skew_split_join(
+        stores, names, "customer_id", ["store_id"], output_rows_per_bucket=output_rows_per_bucket
+    )
     counts = joined.groupBy("store_id", "promotion_name").agg(
         F.count(F.lit(1)).alias("customers")
     )

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfspark.session import checkpoint_root
+
 # Characters that force a field to be quoted.
 _NEEDS_QUOTES = r'[,"\r\n]'
 
@@ -69,6 +71,7 @@ def write_csv_lines(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     The rendered lines are checkpointed first, so the files and the returned numbering come
     from the same materialized partitions.
     """
+    checkpoint_root(spark)
     lines = csv_lines(spark, df).checkpoint(eager=True)
     lines.write.text(path)
     return number_lines(lines).select("line_no", "line")

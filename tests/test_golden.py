@@ -14,6 +14,7 @@ from shelfspark.sources.tables import RetailTables
 D = Decimal
 T0 = dt.datetime(2026, 5, 1, 12, 0, tzinfo=dt.timezone.utc)
 
+# Made-up rows for the test; expected results below were worked out by hand from them.
 ROWS = {
     "customer_info": [
         (1, "M", "Graduate Degree", "$10K - $30K"),

@@ -15,6 +15,7 @@ from shelfspark.operators.topk import top_k_per_group
 
 
 def _hot_links(seed=7):
+    """Made-up link rows: one hot customer, many ordinary ones, NULLs."""
     rng = random.Random(seed)
     rows = [(1, rng.randrange(40)) for _ in range(300)]  # a house account with many links
     rows += [(rng.randrange(2, 60), rng.randrange(40)) for _ in range(300)]
