@@ -3,15 +3,14 @@
 Each table is read once into a frame of per-row rule flags. Duplicate keys are found by
 counting keys and joining the repeated ones back (a hot key is split by adaptive skew-join
 handling, where a window over the key would pile it into one task); orphan references by a
-left join with the distinct ids of the dimension. The flags feed both the per-rule report
-and the quarantine of violating rows. The source tables are never changed.
+left join with the distinct ids of the dimension. The violating rows go to a quarantine and
+the per-rule report is counted from it. The source tables are never changed.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,48 +96,43 @@ def rule_flags(t, table: str) -> tuple[DataFrame, list[str]]:
 def validate_retail_tables(spark: SparkSession, tables, out: str | None = None) -> DataFrame:
     """Report rule violations per table and rule, and set violating rows aside.
 
-    Writes ``<out>/quarantine/<table>`` (the violating rows with a ``rule`` column, one row
-    per broken rule) and ``<out>/report``; returns the report: table_name, rule,
-    violating_rows (rows breaking the rule, each counted once) and total_rows.
+    Each table is read once: its violating rows are written to ``<out>/quarantine/<table>``
+    with a ``rule`` column, one row per broken rule. The report is then counted from the
+    quarantine, which holds only violations, and from the table's row count, which Parquet
+    answers from file footers; nothing is cached. Returns (and writes to ``<out>/report``)
+    table_name, rule, violating_rows (rows breaking the rule, each counted once) and
+    total_rows.
     """
     out = out or work_dir(spark, "validate_retail_tables")
     t = as_tables(spark, tables)
     reports = []
-    persisted = []
     for table in TABLE_SCHEMAS:
         flagged, rules = rule_flags(t, table)
-        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
-        persisted.append(flagged)
         rule_cols = [f"_rule_{r}" for r in rules]
         broken = F.array_compact(
             F.array(*[F.when(F.col(c), F.lit(r)) for c, r in zip(rule_cols, rules)])
         )
         data_cols = [c for c in flagged.columns if not c.startswith("_rule_")]
-        quarantine = (
-            flagged.where(_any([F.col(c) for c in rule_cols]))
-            .select(*data_cols, F.explode(broken).alias("rule"))
+        quarantine = flagged.where(_any([F.col(c) for c in rule_cols])).select(
+            *data_cols, F.explode(broken).alias("rule")
         )
-        publish(spark, quarantine, f"{out}/quarantine/{table}")
-        counts = flagged.agg(
-            F.count(F.lit(1)).alias("total_rows"),
-            *[F.count_if(F.col(c)).alias(r) for c, r in zip(rule_cols, rules)],
+        path = f"{out}/quarantine/{table}"
+        publish(spark, quarantine, path)
+        violations = spark.read.parquet(path).groupBy("rule").agg(
+            F.count(F.lit(1)).alias("violating_rows")
         )
+        applicable = spark.createDataFrame([(r,) for r in rules], "rule string")
+        total = t[table].agg(F.count(F.lit(1)).alias("total_rows"))
         reports.append(
-            counts.select(
+            applicable.join(violations, "rule", "left")
+            .crossJoin(total)
+            .select(
                 F.lit(table).alias("table_name"),
-                F.explode(
-                    F.array(
-                        *[
-                            F.struct(F.lit(r).alias("rule"), F.col(r).alias("violating_rows"))
-                            for r in rules
-                        ]
-                    )
-                ).alias("_r"),
+                "rule",
+                F.coalesce(F.col("violating_rows"), F.lit(0)).alias("violating_rows"),
                 "total_rows",
-            ).select("table_name", "_r.rule", "_r.violating_rows", "total_rows")
+            )
         )
     report_path = f"{out}/report"
     publish(spark, reduce(DataFrame.unionByName, reports), report_path)
-    for df in persisted:
-        df.unpersist()
     return spark.read.parquet(report_path)
