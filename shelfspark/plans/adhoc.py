@@ -3,9 +3,11 @@
 The user's text is placed inside a common table expression under an outer ``SELECT``, so
 Spark's own grammar accepts exactly one query: a command (``DROP``, ``INSERT``, ``SET``,
 ``CACHE`` ...), a second statement or text that tries to close the parenthesis early fails
-to parse and is refused before anything runs. This prevents accidents; it is not a security
-boundary (built-ins such as ``reflect`` still run), so untrusted users also need read-only
-storage credentials.
+to parse and is refused before anything runs. Queries that would start an external script
+(``TRANSFORM ... USING``) or call Java methods by reflection are refused after analysis, and
+direct queries on file paths are switched off while the text is analysed. This prevents
+accidents; it is not a security boundary, so untrusted users also need read-only storage
+credentials.
 """
 
 from __future__ import annotations
@@ -30,6 +32,15 @@ ORDER BY total_sales DESC NULLS LAST, si.store_type NULLS LAST
 
 _TRAILING_END = re.compile(r";\s*(--[^\n]*)?\s*$")
 
+# Plan fragments of queries that reach outside the tables: external scripts and reflection.
+_FORBIDDEN_IN_PLAN = ("ScriptTransformation", "reflect(", "java_method(", "try_reflect(")
+
+# Session settings applied while the user's text is parsed and analysed.
+_QUERY_SETTINGS = {
+    "spark.sql.ansi.doubleQuotedIdentifiers": "true",
+    "spark.sql.runSQLOnFiles": "false",
+}
+
 
 class NotAQueryError(ValueError):
     """Raised for text that is not exactly one read-only query."""
@@ -52,15 +63,23 @@ def run_readonly_sql(spark: SparkSession, tables, text: str) -> DataFrame:
     body = _body(text)
     register_views(spark, tables)
     wrapped = f"SELECT * FROM (\nWITH user_query AS (\n{body}\n)\nSELECT * FROM user_query\n)"
-    key = "spark.sql.ansi.doubleQuotedIdentifiers"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "true")
+    previous = {key: spark.conf.get(key, None) for key in _QUERY_SETTINGS}
+    for key, value in _QUERY_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
-        return spark.sql(wrapped)
+        df = spark.sql(wrapped)
+        plan = df._jdf.queryExecution().analyzed().toString()
     except ParseException as e:
         raise NotAQueryError(f"only a single read-only query is accepted: {e}") from None
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+    if any(fragment in plan for fragment in _FORBIDDEN_IN_PLAN):
+        raise NotAQueryError("queries may not run external scripts or Java methods")
+    return df
 
 
 def adhoc_sql(spark: SparkSession, tables, text: str = EXAMPLE_QUERY) -> DataFrame:

@@ -77,6 +77,8 @@ REFUSED = [
     "SELECT 1; SELECT 2",
     "SELECT 1) SELECT * FROM q) INSERT INTO t SELECT (1",
     "",
+    "SELECT TRANSFORM(store_id) USING 'cat' AS (x) FROM store_info",
+    "SELECT reflect('java.lang.System', 'getProperty', 'user.home')",
 ]
 
 
@@ -94,6 +96,13 @@ def test_adhoc_refuses_commands(spark, tiny_tables, text):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
+def test_adhoc_cannot_read_files_directly(spark, tiny_tables, sf0001):
+    path = os.path.join(sf0001, "store_info.parquet")
+    with pytest.raises(Exception):
+        adhoc.run_readonly_sql(spark, tiny_tables, f"SELECT * FROM parquet.`{path}`")
+    assert spark.conf.get("spark.sql.runSQLOnFiles") == "true"
+
+
 @pytest.fixture(scope="module")
 def tiny_tables(spark):
     return make_tables(spark, ROWS)
