@@ -95,13 +95,38 @@ def store_customer_bands(t) -> DataFrame:
     )
 
 
-def store_income_share(spark: SparkSession, tables) -> DataFrame:
-    """Each store's joined customer rows per income band and the band's share of them."""
-    t = as_tables(spark, tables)
-    counts = store_customer_bands(t).groupBy("store_id", "avg_yearly_income").agg(
+def store_band_counts(t) -> DataFrame:
+    """(store_id, avg_yearly_income, count): joined customer rows per store and band."""
+    return store_customer_bands(t).groupBy("store_id", "avg_yearly_income").agg(
         F.sum("w").alias("count")
     )
-    return share_within(counts, ["store_id"], "count", "percentage")
+
+
+def share_view(band_counts: DataFrame) -> DataFrame:
+    """``store_income_share`` from per-store band counts."""
+    return share_within(band_counts, ["store_id"], "count", "percentage")
+
+
+def matrix_view(band_counts: DataFrame, shares: bool) -> DataFrame:
+    """The wide per-store band table (counts, or shares of the store's rows) from per-store
+    band counts."""
+    counts = band_counts.withColumnRenamed("count", "w").groupBy("store_id").agg(
+        *_band_matrix_aggs("count"), F.sum("w").alias("_total")
+    )
+    if not shares:
+        return counts.drop("_total")
+    return counts.select(
+        "store_id",
+        *[
+            fraction(F.col(c), F.col("_total")).alias(s)
+            for c, s in zip(_band_columns("count"), _band_columns("share"))
+        ],
+    )
+
+
+def store_income_share(spark: SparkSession, tables) -> DataFrame:
+    """Each store's joined customer rows per income band and the band's share of them."""
+    return share_view(store_band_counts(as_tables(spark, tables)))
 
 
 def _band_matrix_aggs(suffix: str) -> list[Column]:

@@ -10,13 +10,8 @@ not a recomputation from the raw tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfspark.functions.formatting import fraction
-from shelfspark.operators.reshape import conditional_sums, other_sum
-from shelfspark.operators.shares import share_within
 from shelfspark.plans import customers, overview, sales, stores
-from shelfspark.schema import INCOME_BANDS, INCOME_STEMS
 from shelfspark.session import checkpoint_root, work_dir
 from shelfspark.sinks.publish import publish
 from shelfspark.sources.tables import as_tables
@@ -49,33 +44,17 @@ def customer_segment_page(spark: SparkSession, tables, out: str | None = None) -
     """Share of customers per income band overall, and per store in long and wide form.
 
     Writes ``income_share``, ``store_income_share`` and ``store_income_matrix`` under
-    ``out`` and returns the overall shares.
+    ``out`` and returns the overall shares. The per-store band counts behind both store
+    tables are computed once.
     """
     out = out or work_dir(spark, "customer_segment_page")
     checkpoint_root(spark)
     t = as_tables(spark, tables)
     overall = customers.income_share(spark, t)
-    per_store = (
-        customers.store_customer_bands(t)
-        .groupBy("store_id", "avg_yearly_income")
-        .agg(F.sum("w").alias("count"))
-        .checkpoint(eager=True)
-    )
-    band = F.col("avg_yearly_income")
-    named = [(b, f"income_{s}_count") for b, s in zip(INCOME_BANDS, INCOME_STEMS)]
-    wide_counts = per_store.groupBy("store_id").agg(
-        *conditional_sums(band, F.col("count"), named),
-        other_sum(band, F.col("count"), INCOME_BANDS, "income_other_count"),
-        F.sum("count").alias("_total"),
-    )
-    count_cols = [n for _, n in named] + ["income_other_count"]
-    matrix = wide_counts.select(
-        "store_id",
-        *[fraction(F.col(c), F.col("_total")).alias(c[: -len("count")] + "share") for c in count_cols],
-    )
+    band_counts = customers.store_band_counts(t).checkpoint(eager=True)
     publish(spark, overall, f"{out}/income_share")
-    publish(spark, share_within(per_store, ["store_id"], "count", "percentage"), f"{out}/store_income_share")
-    publish(spark, matrix, f"{out}/store_income_matrix")
+    publish(spark, customers.share_view(band_counts), f"{out}/store_income_share")
+    publish(spark, customers.matrix_view(band_counts, shares=True), f"{out}/store_income_matrix")
     return overall
 
 
@@ -85,8 +64,5 @@ def store_map_page(spark: SparkSession, tables, out: str | None = None) -> DataF
     out = out or work_dir(spark, "store_map_page")
     path = f"{out}/store_locations"
     publish(spark, stores.store_locations(spark, tables), path)
-    located = spark.read.parquet(path).where(
-        F.col("store_city").isNotNull() & F.col("store_state").isNotNull()
-    )
-    return located.groupBy("store_city", "store_state").agg(F.count(F.lit(1)).alias("count"))
+    return stores.cities_view(spark.read.parquet(path))
 

@@ -37,13 +37,16 @@ def store_locations(spark: SparkSession, tables) -> DataFrame:
     return joined.select(*LOCATION_COLUMNS).distinct()
 
 
+def cities_view(locations: DataFrame) -> DataFrame:
+    """Rows per (city, state) of a ``store_locations`` table, NULL cities and states left out."""
+    located = locations.where(F.col("store_city").isNotNull() & F.col("store_state").isNotNull())
+    return located.groupBy("store_city", "store_state").agg(F.count(F.lit(1)).alias("count"))
+
+
 def stores_per_city(spark: SparkSession, tables) -> DataFrame:
     """Store-and-country rows per (city, state) for placing stores on a map; rows with a
     NULL city or state are left out."""
-    located = store_locations(spark, tables).where(
-        F.col("store_city").isNotNull() & F.col("store_state").isNotNull()
-    )
-    return located.groupBy("store_city", "store_state").agg(F.count(F.lit(1)).alias("count"))
+    return cities_view(store_locations(spark, tables))
 
 
 def store_scorecard(spark: SparkSession, tables) -> DataFrame:
