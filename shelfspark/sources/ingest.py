@@ -3,6 +3,7 @@ unchanged, as the table later jobs read."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -66,24 +67,41 @@ def conform(df: DataFrame, declared: T.StructType) -> DataFrame:
 
 
 def ingest_retail_tables(
-    spark: SparkSession, source: str, target: str | None = None, schemas=None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    schemas=None,
+    concurrent_jobs: int = 4,
 ) -> DataFrame:
     """Load each table's Parquet files from ``source``, refuse a table whose files lack a
     declared column or hold one in an unreadable type, and publish accepted tables whole to
     ``<target>/<table>``. A rerun replaces each target table whole (the previous one is moved
-    aside), so no row is doubled or lost.
+    aside), so no row is doubled or lost. Tables are independent, so up to
+    ``concurrent_jobs`` of them are written at once.
 
     Returns one row per table: table_name, rows_read, rows_written, accepted.
     """
-    target = target or work_dir(spark, "ingest_retail_tables")
+    target = (target or work_dir(spark, "ingest_retail_tables")).rstrip("/")
     schemas = schemas or TABLE_SCHEMAS
-    reports = []
+    checked = {}
     for name, declared in schemas.items():
         try:
             raw = spark.read.parquet(table_path(source, name))
-            problems = schema_problems(raw.schema, declared)
+            checked[name] = (raw, schema_problems(raw.schema, declared))
         except AnalysisException as e:
-            raw, problems = None, [str(e).splitlines()[0]]
+            checked[name] = (None, [str(e).splitlines()[0]])
+    accepted = [n for n, (_, problems) in checked.items() if not problems]
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        done = [
+            pool.submit(
+                publish, spark, conform(checked[n][0], schemas[n]), f"{target}/{n}", "parquet", True
+            )
+            for n in accepted
+        ]
+        for future in done:
+            future.result()
+    reports = []
+    for name, (raw, problems) in checked.items():
         if raw is None:
             read = spark.range(1).select(F.lit(0).cast("long").alias("rows_read"))
         else:
@@ -91,9 +109,9 @@ def ingest_retail_tables(
         if problems:
             written = spark.range(1).select(F.lit(0).cast("long").alias("rows_written"))
         else:
-            path = f"{target.rstrip('/')}/{name}"
-            publish(spark, conform(raw, declared), path, replace=True)
-            written = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows_written"))
+            written = spark.read.parquet(f"{target}/{name}").agg(
+                F.count(F.lit(1)).alias("rows_written")
+            )
         reports.append(
             read.crossJoin(written).select(
                 F.lit(name).alias("table_name"),
