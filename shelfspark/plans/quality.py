@@ -9,6 +9,7 @@ the per-rule report is counted from it. The source tables are never changed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -93,31 +94,43 @@ def rule_flags(t, table: str) -> tuple[DataFrame, list[str]]:
     return flagged, rules
 
 
-def validate_retail_tables(spark: SparkSession, tables, out: str | None = None) -> DataFrame:
+def quarantine_rows(flagged: DataFrame, rules: list[str]) -> DataFrame:
+    """Violating rows of a flagged table, one row per broken rule, with a ``rule`` column."""
+    rule_cols = [f"_rule_{r}" for r in rules]
+    broken = F.array_compact(
+        F.array(*[F.when(F.col(c), F.lit(r)) for c, r in zip(rule_cols, rules)])
+    )
+    data_cols = [c for c in flagged.columns if not c.startswith("_rule_")]
+    return flagged.where(_any([F.col(c) for c in rule_cols])).select(
+        *data_cols, F.explode(broken).alias("rule")
+    )
+
+
+def validate_retail_tables(
+    spark: SparkSession, tables, out: str | None = None, concurrent_jobs: int = 4
+) -> DataFrame:
     """Report rule violations per table and rule, and set violating rows aside.
 
     Each table is read once: its violating rows are written to ``<out>/quarantine/<table>``
     with a ``rule`` column, one row per broken rule. The report is then counted from the
     quarantine, which holds only violations, and from the table's row count, which Parquet
-    answers from file footers; nothing is cached. Returns (and writes to ``<out>/report``)
-    table_name, rule, violating_rows (rows breaking the rule, each counted once) and
-    total_rows.
+    answers from file footers; nothing is cached. Tables are checked independently, up to
+    ``concurrent_jobs`` at once. Returns (and writes to ``<out>/report``) table_name, rule,
+    violating_rows (rows breaking the rule, each counted once) and total_rows.
     """
     out = out or work_dir(spark, "validate_retail_tables")
     t = as_tables(spark, tables)
+    checks = {table: rule_flags(t, table) for table in TABLE_SCHEMAS}
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        done = [
+            pool.submit(publish, spark, quarantine_rows(flagged, rules), f"{out}/quarantine/{table}")
+            for table, (flagged, rules) in checks.items()
+        ]
+        for future in done:
+            future.result()
     reports = []
-    for table in TABLE_SCHEMAS:
-        flagged, rules = rule_flags(t, table)
-        rule_cols = [f"_rule_{r}" for r in rules]
-        broken = F.array_compact(
-            F.array(*[F.when(F.col(c), F.lit(r)) for c, r in zip(rule_cols, rules)])
-        )
-        data_cols = [c for c in flagged.columns if not c.startswith("_rule_")]
-        quarantine = flagged.where(_any([F.col(c) for c in rule_cols])).select(
-            *data_cols, F.explode(broken).alias("rule")
-        )
+    for table, (_, rules) in checks.items():
         path = f"{out}/quarantine/{table}"
-        publish(spark, quarantine, path)
         violations = spark.read.parquet(path).groupBy("rule").agg(
             F.count(F.lit(1)).alias("violating_rows")
         )
