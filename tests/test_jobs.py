@@ -217,3 +217,24 @@ def test_jdbc_table_reads_every_row_once(spark, sf0001):
         assert sorted(spark_rows(got), key=str) == want
     q = jdbc.load_jdbc_query(spark, url, 'SELECT COUNT(*) AS N FROM SALES_FACT', properties=props)
     assert q.first()[0] == source.count()
+
+
+def test_analyses_run_over_a_database(spark, sf0001):
+    from shelfspark.plans import brands, media
+    from shelfspark.sources.tables import RetailTables
+
+    url = f"jdbc:derby:memory:retail_{uuid.uuid4().hex[:10]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    parquet = RetailTables(spark, folder=sf0001)
+    for name in TABLE_SCHEMAS:
+        parquet[name].write.jdbc(url, name.upper(), properties=props)
+    db = jdbc.jdbc_tables(
+        spark,
+        url,
+        props,
+        partitioning={"sales_fact": ("sale_id", 5_000_000_000, 5_000_050_000, 4)},
+        table_names={n: n.upper() for n in TABLE_SCHEMAS},
+    )
+    for fn in (brands.top_brands_per_store, media.top_media_promos_per_store):
+        assert spark_rows(fn(spark, db)) == spark_rows(fn(spark, parquet))
+    assert sorted(spark_rows(db["sales_fact"]), key=str) == sorted(spark_rows(parquet["sales_fact"]), key=str)
