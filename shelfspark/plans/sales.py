@@ -56,10 +56,14 @@ def merged_view(totals: DataFrame) -> DataFrame:
 
 
 def long_view(merged: DataFrame) -> DataFrame:
-    """``merged_view`` in long form, all ``total_sales`` rows before all ``total_costs``."""
+    """``merged_view`` in long form, all ``total_sales`` rows before all ``total_costs``.
+
+    The sort key is (block, store) rather than the two-valued block alone, so the range
+    partitioning behind the sort splits each block over many tasks.
+    """
     long = to_long(merged, ["store_id"], ["total_sales", "total_costs"], "variable", "value")
     block = F.when(F.col("variable") == "total_sales", F.lit(0)).otherwise(F.lit(1))
-    return long.orderBy(block)
+    return long.orderBy(block, F.col("store_id"))
 
 
 def sales_by_store(spark: SparkSession, tables) -> DataFrame:
