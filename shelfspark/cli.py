@@ -10,7 +10,8 @@
     spark-submit shelfspark/cli.py sql "SELECT ..." --tables /data/retail --out /out/q
 
 Results are written by Spark (Parquet by default); the session comes from spark-submit's
-settings with the library's defaults filled in where they are unset.
+settings with the library's defaults filled in where they are unset, and runs without the
+web UI.
 """
 
 from __future__ import annotations
@@ -55,7 +56,8 @@ def main(argv: list[str] | None = None) -> int:
         for entry in catalog.ANALYSES.values():
             print(f"{entry.name:30s} {entry.description}")
         return 0
-    spark = build_session("shelfspark")
+    # Batch runs are headless: no web UI; stage and task times go to the event log if enabled.
+    spark = build_session("shelfspark", conf={"spark.ui.enabled": "false"})
     if args.command == "run":
         df = catalog.run_analysis(spark, args.tables, args.name)
         options = {"header": "true"} if args.format == "csv" else {}

@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for calendar dates, adaptive execution for runtime
 # partition coalescing and skewed-join splitting, and a RocksDB state store so streaming
-# state can outgrow executor memory.
+# state can outgrow executor memory. They are applied only where the launch configuration
+# (spark-submit, spark-defaults) leaves them unset.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,7 +19,6 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.ui.enabled": "false",
 }
 
 
@@ -27,13 +27,23 @@ def build_session(
     master: str | None = None,
     conf: dict[str, str] | None = None,
 ) -> SparkSession:
-    """Create (or reuse) a session with the library's defaults; ``conf`` overrides them."""
+    """Create (or reuse) a session with the library's defaults.
+
+    ``conf`` is applied as given. The defaults fill only settings the launch configuration
+    does not name. A session whose ``master`` is given here (local runs, tests) also gets no
+    web UI.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
-        builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+        builder = builder.master(master).config("spark.ui.enabled", "false")
+    for key, value in (conf or {}).items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    launched_with = spark.sparkContext.getConf()
+    for key, value in DEFAULT_CONF.items():
+        if key not in (conf or {}) and not launched_with.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
