@@ -106,3 +106,13 @@ def test_incremental_merge_is_idempotent(spark, sf001, scratch):
     stored = spark.read.parquet(target)
     assert stored.count() == sales.select("sale_id").distinct().count()
     assert stored.select("sale_id").distinct().count() == stored.count()
+
+
+def test_stream_sales_by_store_with_bounded_dedup_state(spark, sf001, scratch, duck):
+    # Repeated deliveries are exact copies, ingest time included, so a window of a week
+    # removes every repeat while letting old sale ids leave the state.
+    folder = feed_folder(sf001, os.path.join(scratch, "in"), "sales_fact", 4)
+    got = sales_feed.stream_sales_by_store(
+        spark, folder, os.path.join(scratch, "out"), 1, redelivery_window="7 days"
+    )
+    assert_same_rows(spark_rows(got), duck_rows(duck, reference_sql("store_sales_after_redelivery")))
