@@ -229,3 +229,24 @@ def test_rounding_tie_and_unknown_band(spark):
     profile = rows(customers.income_profile(spark, tables))
     assert profile[0] == ("$10K - $30K", 23, "14.38%")
     assert profile[-1][0] == "other"
+
+
+def test_unknown_band_goes_to_other_and_never_wins(spark):
+    # Made-up rows: buyers with an unlisted band, a padded band and a listed band.
+    data = {n: [] for n in ROWS}
+    data["customer_info"] = [
+        (1, "M", "Graduate Degree", "other"),
+        (2, "F", "Bachelors Degree", " $30K - $50K"),
+        (3, "F", None, "$150K +"),
+    ]
+    data["food_info"] = [(1, "Acme", D("1.00"), "oats")]
+    data["customer_food"] = [(1, 1), (1, 1), (1, 1), (2, 1), (2, 1), (3, 1)]
+    data["customer_store"] = [(1, 7), (2, 7), (3, 7)]
+    tables = make_tables(spark, data)
+    # Gender ties 3 to 3, so F; only the listed $150K + band can win.
+    assert rows(brands.brand_customer_profile(spark, tables)) == [
+        ("Acme", "F", "Graduate Degree", "$150K +")
+    ]
+    assert rows(customers.store_income_count_matrix(spark, tables)) == [
+        (7, 0, 0, 0, 0, 0, 0, 0, 1, 2)
+    ]
