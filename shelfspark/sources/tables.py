@@ -9,25 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfspark.schema import TABLE_SCHEMAS
 
 
-def table_path(folder: str, name: str) -> str:
-    """Where a table lives inside a data folder: ``<folder>/<name>.parquet``."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
+def table_path(folder: str, name: str, suffix: str = ".parquet") -> str:
+    """Where a table lives inside a data folder: ``<folder>/<name><suffix>``."""
+    return f"{folder.rstrip('/')}/{name}{suffix}"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, suffix: str = ".parquet") -> DataFrame:
     """Read one retail table with its declared schema.
 
     Giving the schema up front spares Spark a footer-inference pass and makes a file whose
     column types differ from the declaration fail loudly instead of drifting.
     """
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name, suffix))
 
 
 class RetailTables(Mapping):
     """A lazily loaded mapping from table name to DataFrame.
 
-    Built from a folder (each table read on first use) and/or explicit DataFrames, which take
-    precedence. Tests and callers with tables in a catalog pass DataFrames directly.
+    Built from a folder (each table read on first use, from ``<folder>/<table><suffix>``)
+    and/or explicit DataFrames, which take precedence. Tests and callers with tables in a
+    catalog pass DataFrames directly.
     """
 
     def __init__(
@@ -35,16 +36,18 @@ class RetailTables(Mapping):
         spark: SparkSession,
         folder: str | None = None,
         frames: Mapping[str, DataFrame] | None = None,
+        suffix: str = ".parquet",
     ):
         self.spark = spark
         self.folder = folder
+        self.suffix = suffix
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             if self.folder is None or name not in TABLE_SCHEMAS:
                 raise KeyError(name)
-            self._frames[name] = read_table(self.spark, self.folder, name)
+            self._frames[name] = read_table(self.spark, self.folder, name, self.suffix)
         return self._frames[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -60,7 +63,7 @@ class RetailTables(Mapping):
         """The Parquet location of a table; only for folder-backed tables."""
         if self.folder is None:
             raise ValueError("these tables were not loaded from a folder")
-        return table_path(self.folder, name)
+        return table_path(self.folder, name, self.suffix)
 
 
 def load_tables(spark: SparkSession, folder: str) -> RetailTables:

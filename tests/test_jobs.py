@@ -238,3 +238,14 @@ def test_analyses_run_over_a_database(spark, sf0001):
     for fn in (brands.top_brands_per_store, media.top_media_promos_per_store):
         assert spark_rows(fn(spark, db)) == spark_rows(fn(spark, parquet))
     assert sorted(spark_rows(db["sales_fact"]), key=str) == sorted(spark_rows(parquet["sales_fact"]), key=str)
+
+
+def test_tables_in_plain_folders(spark, sf0001, scratch):
+    from shelfspark.plans import brands
+    from shelfspark.sources.tables import RetailTables
+
+    for name in TABLE_SCHEMAS:
+        spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")).write.parquet(os.path.join(scratch, name))
+    plain = RetailTables(spark, folder=scratch, suffix="")
+    want = spark_rows(brands.top_brands_per_store(spark, sf0001))
+    assert spark_rows(brands.top_brands_per_store(spark, plain)) == want
