@@ -6,6 +6,7 @@ a fixed selection from it, in menu order.
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.plans import brands, customers, media, overview, promotions, sales, stores
+from shelfspark.plans.reference_sql import available as available_sql
+from shelfspark.plans.reference_sql import reference_sql
 from shelfspark.session import work_dir
 from shelfspark.sinks.csv import write_csv_lines
 from shelfspark.sources.tables import as_tables
@@ -164,6 +167,17 @@ def run_analysis(spark: SparkSession, tables, name: str) -> DataFrame:
     return ANALYSES[name].run(spark, tables)
 
 
+def definition(name: str) -> str:
+    """What analysis ``name`` computes, for display beside its result: its plain SQL
+    statement where one exists, otherwise its description and docstring."""
+    if name not in ANALYSES:
+        raise KeyError(f"unknown analysis {name!r}")
+    if name in available_sql():
+        return reference_sql(name)
+    entry = ANALYSES[name]
+    return f"{entry.description}\n\n{inspect.getdoc(entry.run) or ''}".strip()
+
+
 def named_query_catalog(spark: SparkSession, tables) -> DataFrame:
     """The query viewer's menu: position, name, output columns and current row count.
 

@@ -249,3 +249,10 @@ def test_tables_in_plain_folders(spark, sf0001, scratch):
     plain = RetailTables(spark, folder=scratch, suffix="")
     want = spark_rows(brands.top_brands_per_store(spark, sf0001))
     assert spark_rows(brands.top_brands_per_store(spark, plain)) == want
+
+
+def test_definitions_are_readable():
+    assert "ROW_NUMBER()" in catalog.definition("top_brands_per_store")
+    assert "sketch" in catalog.definition("approx_media_reach")
+    with pytest.raises(KeyError):
+        catalog.definition("nope")
