@@ -112,6 +112,12 @@ def _entries() -> list[Analysis]:
             "Till lines delivered twice, per store",
         ),
         a("brand_store_coverage", brands.brand_store_coverage, "Stores stocking each brand"),
+        a("store_margin_trend", sales.store_margin_trend, "Gross margin per store and month"),
+        a(
+            "promotion_media_overlap",
+            promotions.promotion_media_overlap,
+            "Media used by each promotion's customers",
+        ),
         a("approx_media_reach", media.approx_media_reach, "Estimated customers per medium"),
         a(
             "approx_promotion_reach",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfspark.operators.links import skew_split_join
 from shelfspark.operators.topk import top_k_per_group
 from shelfspark.plans.media import APPROX_RSD
+from shelfspark.schema import MEDIA_COLUMNS, MEDIA_TYPES
 from shelfspark.sources.tables import as_tables
 
 
@@ -62,3 +63,32 @@ def top_promotions_per_store(
     return top.select("store_id", "rank", "promotion_name", "customers").orderBy(
         F.col("store_id").asc_nulls_last(), F.col("rank")
     )
+
+
+def promotion_media_overlap(spark: SparkSession, tables) -> DataFrame:
+    """For each promotion name and standard medium: the promotion's reached customers who
+    use the medium, and their share of all customers the promotion reached.
+
+    Media are folded into one row of flags per customer first, so joining them to the
+    promotion links adds no rows, however many media a customer uses.
+    """
+    t = as_tables(spark, tables)
+    reached = _promotion_links(t).select("customer_id", "promotion_name").distinct()
+    flags = t["customer_media"].groupBy("customer_id").agg(
+        *[
+            F.max(F.coalesce(F.col("media_type") == F.lit(m), F.lit(False))).alias(c)
+            for m, c in zip(MEDIA_TYPES, MEDIA_COLUMNS)
+        ]
+    )
+    per_name = reached.join(flags, "customer_id", "left").groupBy("promotion_name").agg(
+        F.count(F.lit(1)).alias("_reached"),
+        *[F.count_if(F.coalesce(F.col(c), F.lit(False))).alias(c) for c in MEDIA_COLUMNS],
+    )
+    long = per_name.unpivot(["promotion_name", "_reached"], list(MEDIA_COLUMNS), "_column", "customers")
+    label = F.create_map(*[x for m, c in zip(MEDIA_TYPES, MEDIA_COLUMNS) for x in (F.lit(c), F.lit(m))])
+    return long.select(
+        "promotion_name",
+        label[F.col("_column")].alias("media_type"),
+        "customers",
+        (F.col("customers") / F.col("_reached")).alias("share"),
+    )

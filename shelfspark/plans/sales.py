@@ -250,3 +250,30 @@ def redelivered_sales_by_store(spark: SparkSession, tables) -> DataFrame:
         F.sum(F.col("_n") - F.lit(1)).alias("extra_rows"),
     )
     return repeated.orderBy(F.col("extra_rows").desc(), F.col("store_id").asc_nulls_last())
+
+
+def store_margin_trend(spark: SparkSession, tables) -> DataFrame:
+    """Gross margin per store and UTC calendar month of sale, for months whose sales and
+    cost totals are both known: whether a store's margin is eroding over the year."""
+    t = as_tables(spark, tables)
+    monthly = (
+        _known_store_sales(t)
+        .withColumn("sale_month", month_start("sold_at"))
+        .groupBy("store_id", "sale_month")
+        .agg(
+            F.sum("store_sales").cast(MONEY).alias("total_sales"),
+            F.sum("store_cost").cast(MONEY).alias("total_costs"),
+        )
+        .where(F.col("total_sales").isNotNull() & F.col("total_costs").isNotNull())
+    )
+    margin = (F.col("total_sales") - F.col("total_costs")).cast(MONEY)
+    return monthly.select(
+        "store_id",
+        "sale_month",
+        "total_sales",
+        "total_costs",
+        margin.alias("gross_margin"),
+        F.try_divide(margin.cast("double"), F.col("total_sales").cast("double")).alias(
+            "margin_ratio"
+        ),
+    ).orderBy("store_id", "sale_month")

@@ -55,6 +55,8 @@ CASES = {
     "refunds_by_store": (sales.refunds_by_store, True),
     "redelivered_sales_by_store": (sales.redelivered_sales_by_store, True),
     "brand_store_coverage": (brands.brand_store_coverage, True),
+    "store_margin_trend": (sales.store_margin_trend, True),
+    "promotion_media_overlap": (promotions.promotion_media_overlap, False),
 }
 
 
