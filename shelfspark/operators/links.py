@@ -20,11 +20,6 @@ def link_weights(df: DataFrame, cols: Sequence[str], weight: str = "w") -> DataF
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(weight))
 
 
-def distinct_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Distinct combinations of ``cols`` (NULLs kept as values)."""
-    return df.select(*cols).distinct()
-
-
 def hot_keys(df: DataFrame, key: str, hot_share: float) -> DataFrame:
     """Keys that hold more than ``hot_share`` of the rows of ``df``, with their row counts
     (``_key_rows``).

@@ -20,9 +20,6 @@ from shelfspark.session import work_dir
 from shelfspark.sinks.publish import publish
 from shelfspark.sources.tables import as_tables
 
-RULES = ("null_key", "duplicate_key", "orphan_ref", "unknown_value", "negative_amount")
-
-
 def applicable_rules(table: str, columns: list[str]) -> list[str]:
     rules = ["null_key"]
     if table in DIMENSIONS or table == "sales_fact":

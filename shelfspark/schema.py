@@ -60,7 +60,6 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 }
 TABLE_NAMES: tuple[str, ...] = tuple(TABLE_SCHEMAS)
 DIMENSIONS = ("customer_info", "store_info", "food_info", "promotion")
-LINK_TABLES = ("customer_food", "food_store", "customer_store", "customer_promo", "customer_media")
 
 # Genders, in the order used for reports.
 GENDERS = ("M", "F")
@@ -141,16 +140,6 @@ MEDIA_COLUMNS = (
 # Sales countries as recorded by the tills.
 SALES_COUNTRIES = ("USA", "Mexico", "Canada")
 
-# Store types of the chain.
-STORE_TYPES = (
-    "Supermarket",
-    "Hypermarket",
-    "Organic Market",
-    "Neighborhood Grocery",
-    "Express",
-    "Warehouse Club",
-)
-
 # Columns whose values must come from a closed list, per table.
 CLOSED_LISTS: dict[str, dict[str, tuple[str, ...]]] = {
     "customer_info": {
