@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.plans import brands, customers, media, overview, promotions, sales, stores
-from shelfspark.plans.reference_sql import available as available_sql
-from shelfspark.plans.reference_sql import reference_sql
+from shelfspark.plans.statements import available as available_sql
+from shelfspark.plans.statements import sql_statement
 from shelfspark.session import work_dir
 from shelfspark.sinks.csv import write_csv_lines
 from shelfspark.sources.tables import as_tables
@@ -179,7 +179,7 @@ def definition(name: str) -> str:
     if name not in ANALYSES:
         raise KeyError(f"unknown analysis {name!r}")
     if name in available_sql():
-        return reference_sql(name)
+        return sql_statement(name)
     entry = ANALYSES[name]
     return f"{entry.description}\n\n{inspect.getdoc(entry.run) or ''}".strip()
 

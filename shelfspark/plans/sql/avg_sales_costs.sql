@@ -1,4 +1,4 @@
--- avg_sales_costs: reference SQL (DuckDB dialect) used to test the Spark analysis.
+-- avg_sales_costs: the result stated in plain SQL (DuckDB dialect); tests compare the Spark analysis with it.
 WITH m AS (
     SELECT CAST(SUM(store_sales) AS DOUBLE) / COUNT(store_sales) AS s,
            CAST(SUM(store_cost) AS DOUBLE) / COUNT(store_cost) AS c

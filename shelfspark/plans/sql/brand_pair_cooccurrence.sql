@@ -1,4 +1,4 @@
--- brand_pair_cooccurrence: reference SQL (DuckDB dialect) used to test the Spark analysis.
+-- brand_pair_cooccurrence: the result stated in plain SQL (DuckDB dialect); tests compare the Spark analysis with it.
 WITH bought AS (
     SELECT DISTINCT cf.customer_id, fi.brand_name
     FROM customer_food cf JOIN food_info fi ON cf.food_id = fi.food_id

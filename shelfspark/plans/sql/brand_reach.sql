@@ -1,4 +1,4 @@
--- brand_reach: reference SQL (DuckDB dialect) used to test the Spark analysis.
+-- brand_reach: the result stated in plain SQL (DuckDB dialect); tests compare the Spark analysis with it.
 SELECT fi.brand_name, COUNT(*) AS purchase_rows, COUNT(DISTINCT cf.customer_id) AS distinct_customers
 FROM customer_food cf
 JOIN food_info fi ON cf.food_id = fi.food_id

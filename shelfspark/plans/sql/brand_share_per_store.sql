@@ -1,4 +1,4 @@
--- brand_share_per_store: reference SQL (DuckDB dialect) used to test the Spark analysis.
+-- brand_share_per_store: the result stated in plain SQL (DuckDB dialect); tests compare the Spark analysis with it.
 WITH counts AS (
     SELECT fs.store_id, fi.brand_name, COUNT(*) AS food_rows
     FROM food_store fs LEFT JOIN food_info fi ON fs.food_id = fi.food_id

@@ -1,4 +1,4 @@
--- brand_store_coverage: reference SQL (DuckDB dialect) used to test the Spark analysis.
+-- brand_store_coverage: the result stated in plain SQL (DuckDB dialect); tests compare the Spark analysis with it.
 WITH stocked AS (
     SELECT fi.brand_name, fs.store_id
     FROM food_store fs JOIN food_info fi ON fs.food_id = fi.food_id

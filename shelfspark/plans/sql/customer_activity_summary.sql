@@ -1,4 +1,4 @@
--- customer_activity_summary: reference SQL (DuckDB dialect) used to test the Spark analysis.
+-- customer_activity_summary: the result stated in plain SQL (DuckDB dialect); tests compare the Spark analysis with it.
 SELECT a.customer_id,
        COALESCE(f.purchases, 0) AS purchases, COALESCE(f.foods, 0) AS foods,
        COALESCE(s.stores, 0) AS stores, COALESCE(p.promotions, 0) AS promotions,

@@ -1,4 +1,4 @@
--- daily_store_sales_on_time: reference SQL (DuckDB dialect) used to test the Spark analysis.
+-- daily_store_sales_on_time: the result stated in plain SQL (DuckDB dialect); tests compare the Spark analysis with it.
 SELECT store_id, CAST(timezone('UTC', sold_at) AS DATE) AS sale_date, COUNT(*) AS sale_rows,
        CAST(SUM(store_sales) AS DECIMAL(28,4)) AS total_sales,
        CAST(SUM(store_cost) AS DECIMAL(28,4)) AS total_costs

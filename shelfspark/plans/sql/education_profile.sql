@@ -1,4 +1,4 @@
--- education_profile: reference SQL (DuckDB dialect) used to test the Spark analysis.
+-- education_profile: the result stated in plain SQL (DuckDB dialect); tests compare the Spark analysis with it.
 WITH counts AS (
     SELECT education, COUNT(customer_id) AS n FROM customer_info GROUP BY education
 ), total AS (

@@ -1,4 +1,4 @@
--- gender_profile: reference SQL (DuckDB dialect) used to test the Spark analysis.
+-- gender_profile: the result stated in plain SQL (DuckDB dialect); tests compare the Spark analysis with it.
 WITH counts AS (
     SELECT gender, COUNT(customer_id) AS n FROM customer_info GROUP BY gender
 ), total AS (

@@ -1,4 +1,4 @@
--- income_share: reference SQL (DuckDB dialect) used to test the Spark analysis.
+-- income_share: the result stated in plain SQL (DuckDB dialect); tests compare the Spark analysis with it.
 WITH counts AS (
     SELECT avg_yearly_income, COUNT(customer_id) AS n FROM customer_info GROUP BY avg_yearly_income
 )

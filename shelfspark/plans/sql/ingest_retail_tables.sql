@@ -1,4 +1,4 @@
--- ingest_retail_tables: reference SQL (DuckDB dialect) used to test the Spark analysis.
+-- ingest_retail_tables: the result stated in plain SQL (DuckDB dialect); tests compare the Spark analysis with it.
 SELECT 'customer_info' AS table_name, COUNT(*) AS rows_read, COUNT(*) AS rows_written, TRUE AS accepted FROM customer_info
 UNION ALL
 SELECT 'store_info' AS table_name, COUNT(*) AS rows_read, COUNT(*) AS rows_written, TRUE AS accepted FROM store_info

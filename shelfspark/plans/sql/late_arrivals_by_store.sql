@@ -1,4 +1,4 @@
--- late_arrivals_by_store: reference SQL (DuckDB dialect) used to test the Spark analysis.
+-- late_arrivals_by_store: the result stated in plain SQL (DuckDB dialect); tests compare the Spark analysis with it.
 WITH delays AS (
     SELECT store_id, epoch_us(ingested_at) - epoch_us(sold_at) AS d FROM sales_fact
 )

@@ -1,4 +1,4 @@
--- media_promo_cooccurrence: reference SQL (DuckDB dialect) used to test the Spark analysis.
+-- media_promo_cooccurrence: the result stated in plain SQL (DuckDB dialect); tests compare the Spark analysis with it.
 WITH joined AS (
     SELECT cm.customer_id, cm.media_type, p.promotion_name
     FROM customer_media cm

@@ -1,4 +1,4 @@
--- media_usage: reference SQL (DuckDB dialect) used to test the Spark analysis.
+-- media_usage: the result stated in plain SQL (DuckDB dialect); tests compare the Spark analysis with it.
 SELECT media_type, COUNT(media_type) AS number_of_customer
 FROM customer_media
 GROUP BY media_type

@@ -1,4 +1,4 @@
--- monthly_store_sales: reference SQL (DuckDB dialect) used to test the Spark analysis.
+-- monthly_store_sales: the result stated in plain SQL (DuckDB dialect); tests compare the Spark analysis with it.
 SELECT store_id,
        CAST(date_trunc('month', timezone('UTC', sold_at)) AS DATE) AS sale_month,
        COUNT(*) AS sales_rows,

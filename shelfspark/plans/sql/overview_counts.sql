@@ -1,4 +1,4 @@
--- overview_counts: reference SQL (DuckDB dialect) used to test the Spark analysis.
+-- overview_counts: the result stated in plain SQL (DuckDB dialect); tests compare the Spark analysis with it.
 SELECT
     (SELECT COUNT(*) FROM customer_info) AS total_customer,
     (SELECT COUNT(*) FROM store_info) AS total_store,

@@ -1,4 +1,4 @@
--- promotion_media_overlap: reference SQL (DuckDB dialect) used to test the Spark analysis.
+-- promotion_media_overlap: the result stated in plain SQL (DuckDB dialect); tests compare the Spark analysis with it.
 WITH reached AS (
     SELECT DISTINCT cp.customer_id, p.promotion_name
     FROM customer_promo cp JOIN promotion p ON cp.promotion_id = p.promotion_id

@@ -1,4 +1,4 @@
--- redelivered_sales_by_store: reference SQL (DuckDB dialect) used to test the Spark analysis.
+-- redelivered_sales_by_store: the result stated in plain SQL (DuckDB dialect); tests compare the Spark analysis with it.
 WITH deliveries AS (
     SELECT store_id, sale_id, COUNT(*) AS n FROM sales_fact GROUP BY store_id, sale_id
 )

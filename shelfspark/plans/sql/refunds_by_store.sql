@@ -1,4 +1,4 @@
--- refunds_by_store: reference SQL (DuckDB dialect) used to test the Spark analysis.
+-- refunds_by_store: the result stated in plain SQL (DuckDB dialect); tests compare the Spark analysis with it.
 SELECT store_id,
        COUNT(*) FILTER (WHERE store_sales < 0) AS refund_rows,
        CAST(-SUM(store_sales) FILTER (WHERE store_sales < 0) AS DECIMAL(28,4)) AS refunded_amount,

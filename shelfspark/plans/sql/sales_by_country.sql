@@ -1,4 +1,4 @@
--- sales_by_country: reference SQL (DuckDB dialect) used to test the Spark analysis.
+-- sales_by_country: the result stated in plain SQL (DuckDB dialect); tests compare the Spark analysis with it.
 SELECT sales_country, COUNT(*) AS sales_rows,
        CAST(SUM(store_sales) AS DECIMAL(28,4)) AS total_sales,
        CAST(SUM(store_cost) AS DECIMAL(28,4)) AS total_costs,

@@ -1,4 +1,4 @@
--- sales_by_store: reference SQL (DuckDB dialect) used to test the Spark analysis.
+-- sales_by_store: the result stated in plain SQL (DuckDB dialect); tests compare the Spark analysis with it.
 SELECT CAST(store_id AS VARCHAR) AS store_id, CAST(SUM(store_sales) AS DECIMAL(28,4)) AS total_sales
 FROM sales_fact
 WHERE store_id IS NOT NULL

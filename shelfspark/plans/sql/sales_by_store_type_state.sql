@@ -1,4 +1,4 @@
--- sales_by_store_type_state: reference SQL (DuckDB dialect) used to test the Spark analysis.
+-- sales_by_store_type_state: the result stated in plain SQL (DuckDB dialect); tests compare the Spark analysis with it.
 SELECT si.store_type, si.store_state, COUNT(*) AS sales_rows,
        CAST(SUM(sf.store_sales) AS DECIMAL(28,4)) AS total_sales,
        CAST(SUM(sf.store_cost) AS DECIMAL(28,4)) AS total_costs

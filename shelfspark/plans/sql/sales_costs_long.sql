@@ -1,4 +1,4 @@
--- sales_costs_long: reference SQL (DuckDB dialect) used to test the Spark analysis.
+-- sales_costs_long: the result stated in plain SQL (DuckDB dialect); tests compare the Spark analysis with it.
 WITH totals AS (
     SELECT CAST(store_id AS VARCHAR) AS store_id,
            CAST(SUM(store_sales) AS DECIMAL(28,4)) AS s,

@@ -1,4 +1,4 @@
--- store_income_count_matrix: reference SQL (DuckDB dialect) used to test the Spark analysis.
+-- store_income_count_matrix: the result stated in plain SQL (DuckDB dialect); tests compare the Spark analysis with it.
 WITH joined AS (
     SELECT cs.store_id, c.avg_yearly_income
     FROM customer_store cs JOIN customer_info c ON cs.customer_id = c.customer_id

@@ -1,4 +1,4 @@
--- store_margin: reference SQL (DuckDB dialect) used to test the Spark analysis.
+-- store_margin: the result stated in plain SQL (DuckDB dialect); tests compare the Spark analysis with it.
 WITH totals AS (
     SELECT store_id,
            CAST(SUM(store_sales) AS DECIMAL(28,4)) AS total_sales,

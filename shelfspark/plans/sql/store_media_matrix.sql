@@ -1,4 +1,4 @@
--- store_media_matrix: reference SQL (DuckDB dialect) used to test the Spark analysis.
+-- store_media_matrix: the result stated in plain SQL (DuckDB dialect); tests compare the Spark analysis with it.
 WITH joined AS (
     SELECT cs.store_id, cs.customer_id, cm.media_type
     FROM customer_store cs JOIN customer_media cm ON cs.customer_id = cm.customer_id

@@ -1,4 +1,4 @@
--- store_sales_share: reference SQL (DuckDB dialect) used to test the Spark analysis.
+-- store_sales_share: the result stated in plain SQL (DuckDB dialect); tests compare the Spark analysis with it.
 WITH totals AS (
     SELECT store_id, SUM(store_sales) AS total
     FROM sales_fact WHERE store_id IS NOT NULL

@@ -1,4 +1,4 @@
--- store_scorecard: reference SQL (DuckDB dialect) used to test the Spark analysis.
+-- store_scorecard: the result stated in plain SQL (DuckDB dialect); tests compare the Spark analysis with it.
 SELECT s.store_id, s.store_type,
        COALESCE(a.sales_rows, 0) AS sales_rows, a.total_sales, a.total_costs,
        COALESCE(c.customers, 0) AS customers, COALESCE(f.foods, 0) AS foods

@@ -1,4 +1,4 @@
--- top_brands_per_income_band: reference SQL (DuckDB dialect) used to test the Spark analysis.
+-- top_brands_per_income_band: the result stated in plain SQL (DuckDB dialect); tests compare the Spark analysis with it.
 WITH counts AS (
     SELECT c.avg_yearly_income, fi.brand_name, COUNT(*) AS purchase_rows
     FROM customer_info c

@@ -1,4 +1,4 @@
--- top_promotions_per_store: reference SQL (DuckDB dialect) used to test the Spark analysis.
+-- top_promotions_per_store: the result stated in plain SQL (DuckDB dialect); tests compare the Spark analysis with it.
 WITH counts AS (
     SELECT cs.store_id, p.promotion_name, COUNT(DISTINCT cs.customer_id) AS customers
     FROM customer_store cs

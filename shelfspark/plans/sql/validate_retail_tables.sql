@@ -1,4 +1,4 @@
--- validate_retail_tables: reference SQL (DuckDB dialect) used to test the Spark analysis.
+-- validate_retail_tables: the result stated in plain SQL (DuckDB dialect); tests compare the Spark analysis with it.
 SELECT 'customer_info' AS table_name, 'null_key' AS rule,
        COUNT(*) FILTER (WHERE x.customer_id IS NULL) AS violating_rows,
        COUNT(*) AS total_rows

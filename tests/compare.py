@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with reference SQL run in DuckDB."""
+"""Helpers to compare Spark results with SQL statements run in DuckDB."""
 
 from __future__ import annotations
 

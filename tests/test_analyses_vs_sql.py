@@ -1,4 +1,4 @@
-"""Every analysis against its reference SQL, on the standard tables and on the odd copy
+"""Every analysis against its SQL statement, on the standard tables and on the odd copy
 (NULLs, repeated rows, repeated keys), comparing rows and, where a total order is
 promised, the row order."""
 
@@ -6,7 +6,7 @@ import pytest
 from compare import assert_same_rows, duck_rows, duckdb_views, spark_rows
 
 from shelfspark.plans import brands, customers, media, overview, promotions, sales, stores
-from shelfspark.plans.reference_sql import reference_sql
+from shelfspark.plans.statements import sql_statement
 
 # name -> (function, rows come in a fully specified order)
 CASES = {
@@ -71,10 +71,10 @@ def duck(folder):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, folder, duck, name):
+def test_matches_sql_statement(spark, folder, duck, name):
     fn, ordered = CASES[name]
     df = fn(spark, folder)
-    sql = reference_sql(name)
+    sql = sql_statement(name)
     want_cols = [d[0] for d in duck.execute(sql).description]
     assert df.columns == want_cols
     assert_same_rows(spark_rows(df), duck_rows(duck, sql), ordered=ordered, label=name)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from test_golden import ROWS, make_tables
 
 from shelfspark.plans import adhoc, catalog, pages, quality, refresh
-from shelfspark.plans.reference_sql import reference_sql
+from shelfspark.plans.statements import sql_statement
 from shelfspark.schema import SALES_FACT, TABLE_SCHEMAS
 from shelfspark.sinks.csv import write_csv_lines
 from shelfspark.sinks.publish import is_published, publish
@@ -133,27 +133,27 @@ def test_dashboard_refresh_resumes(spark, sf001, scratch):
 def test_pages_write_their_tables(spark, sf001, scratch):
     merged = pages.sales_costs_page(spark, sf001, os.path.join(scratch, "sc"))
     duck = duckdb_views(sf001)
-    assert_same_rows(spark_rows(merged), duck_rows(duck, reference_sql("sales_and_costs_by_store")))
+    assert_same_rows(spark_rows(merged), duck_rows(duck, sql_statement("sales_and_costs_by_store")))
     for name in ("sales_by_store", "costs_by_store", "sales_costs_long"):
         written = spark.read.parquet(os.path.join(scratch, "sc", name))
-        assert_same_rows(spark_rows(written), duck_rows(duck, reference_sql(name)), label=name)
+        assert_same_rows(spark_rows(written), duck_rows(duck, sql_statement(name)), label=name)
     overall = pages.customer_segment_page(spark, sf001, os.path.join(scratch, "cs"))
-    assert_same_rows(spark_rows(overall), duck_rows(duck, reference_sql("income_share")), ordered=True)
+    assert_same_rows(spark_rows(overall), duck_rows(duck, sql_statement("income_share")), ordered=True)
     for name in ("store_income_share", "store_income_matrix"):
         written = spark.read.parquet(os.path.join(scratch, "cs", name))
-        assert_same_rows(spark_rows(written), duck_rows(duck, reference_sql(name)), label=name)
+        assert_same_rows(spark_rows(written), duck_rows(duck, sql_statement(name)), label=name)
     cities = pages.store_map_page(spark, sf001, os.path.join(scratch, "map"))
-    assert_same_rows(spark_rows(cities), duck_rows(duck, reference_sql("stores_per_city")))
+    assert_same_rows(spark_rows(cities), duck_rows(duck, sql_statement("stores_per_city")))
     assert spark.read.parquet(os.path.join(scratch, "map", "store_locations")).count() == duck.execute(
-        reference_sql("store_locations")
+        sql_statement("store_locations")
     ).fetchall().__len__()
-    assert spark_rows(pages.overview_page(spark, sf001)) == duck_rows(duck, reference_sql("overview_page"))
+    assert spark_rows(pages.overview_page(spark, sf001)) == duck_rows(duck, sql_statement("overview_page"))
 
 
 def test_validation_report_and_quarantine(spark, odd, scratch):
     report = quality.validate_retail_tables(spark, odd, scratch)
     duck = duckdb_views(odd)
-    assert_same_rows(spark_rows(report), duck_rows(duck, reference_sql("validate_retail_tables")))
+    assert_same_rows(spark_rows(report), duck_rows(duck, sql_statement("validate_retail_tables")))
     counts = {(r.table_name, r.rule): r.violating_rows for r in report.collect()}
     for table in TABLE_SCHEMAS:
         q = spark.read.parquet(os.path.join(scratch, "quarantine", table))

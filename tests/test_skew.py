@@ -6,7 +6,7 @@ import pytest
 from compare import assert_same_rows, duck_rows, duckdb_views, spark_rows
 
 from shelfspark.plans import brands, media, promotions
-from shelfspark.plans.reference_sql import reference_sql
+from shelfspark.plans.statements import sql_statement
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -16,19 +16,19 @@ def folder(request, sf001, odd):
 
 def test_split_media_promo_join(spark, folder):
     df = media.top_media_promos_per_store(spark, folder, output_rows_per_bucket=50)
-    want = duck_rows(duckdb_views(folder), reference_sql("top_media_promos_per_store"))
+    want = duck_rows(duckdb_views(folder), sql_statement("top_media_promos_per_store"))
     assert_same_rows(spark_rows(df), want, ordered=True)
 
 
 def test_split_promotion_join(spark, folder):
     df = promotions.top_promotions_per_store(spark, folder, output_rows_per_bucket=50)
-    want = duck_rows(duckdb_views(folder), reference_sql("top_promotions_per_store"))
+    want = duck_rows(duckdb_views(folder), sql_statement("top_promotions_per_store"))
     assert_same_rows(spark_rows(df), want, ordered=True)
 
 
 def test_blocked_brand_pairs(spark, folder):
     df = brands.brand_pair_cooccurrence(spark, folder, block_size=16)
-    want = duck_rows(duckdb_views(folder), reference_sql("brand_pair_cooccurrence"))
+    want = duck_rows(duckdb_views(folder), sql_statement("brand_pair_cooccurrence"))
     assert_same_rows(spark_rows(df), want, ordered=True)
 
 

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from compare import assert_same_rows, duck_rows, duckdb_views, spark_rows
 
-from shelfspark.plans.reference_sql import reference_sql
+from shelfspark.plans.statements import sql_statement
 from shelfspark.schema import TABLE_NAMES
 from shelfspark.streaming import incremental, reach, sales_feed
 
@@ -45,7 +45,7 @@ def duck(sf001):
 def test_stream_sales_by_store_matches_batch(spark, sf001, scratch, duck, per_trigger):
     folder = feed_folder(sf001, os.path.join(scratch, "in"), "sales_fact", 6)
     got = sales_feed.stream_sales_by_store(spark, folder, os.path.join(scratch, "out"), per_trigger)
-    assert_same_rows(spark_rows(got), duck_rows(duck, reference_sql("store_sales_after_redelivery")))
+    assert_same_rows(spark_rows(got), duck_rows(duck, sql_statement("store_sales_after_redelivery")))
 
 
 def test_stream_sales_by_store_resumes(spark, sf001, scratch, duck):
@@ -57,14 +57,14 @@ def test_stream_sales_by_store_resumes(spark, sf001, scratch, duck):
     feed_folder(sf001, src, "sales_fact", 6)
     sales_feed.stream_sales_by_store(spark, src, out, 1)
     again = sales_feed.stream_sales_by_store(spark, src, out, 1)
-    assert_same_rows(spark_rows(again), duck_rows(duck, reference_sql("store_sales_after_redelivery")))
+    assert_same_rows(spark_rows(again), duck_rows(duck, sql_statement("store_sales_after_redelivery")))
 
 
 def test_stream_daily_store_sales(spark, sf001, scratch, duck):
     folder = feed_folder(sf001, os.path.join(scratch, "in"), "sales_fact", 5)
     out = os.path.join(scratch, "out")
     got = sales_feed.stream_daily_store_sales(spark, folder, out, 48, 1)
-    assert_same_rows(spark_rows(got), duck_rows(duck, reference_sql("daily_store_sales_on_time")))
+    assert_same_rows(spark_rows(got), duck_rows(duck, sql_statement("daily_store_sales_on_time")))
     too_late = spark.read.parquet(os.path.join(out, "too_late"))
     want = duck.execute(
         "SELECT COUNT(*) FROM sales_fact WHERE epoch_us(ingested_at) - epoch_us(sold_at) > 172800000000"
@@ -77,10 +77,10 @@ def test_stream_daily_store_sales(spark, sf001, scratch, duck):
 def test_stream_reach_matches_batch(spark, sf001, scratch, duck, per_trigger):
     media_in = feed_folder(sf001, os.path.join(scratch, "media"), "customer_media", 4)
     got = reach.stream_media_reach(spark, media_in, os.path.join(scratch, "m"), per_trigger)
-    assert_same_rows(spark_rows(got), duck_rows(duck, reference_sql("media_reach")))
+    assert_same_rows(spark_rows(got), duck_rows(duck, sql_statement("media_reach")))
     promo_in = feed_folder(sf001, os.path.join(scratch, "promo"), "customer_promo", 4)
     got = reach.stream_promotion_reach(spark, promo_in, os.path.join(scratch, "p"), per_trigger)
-    assert_same_rows(spark_rows(got), duck_rows(duck, reference_sql("promotion_reach")))
+    assert_same_rows(spark_rows(got), duck_rows(duck, sql_statement("promotion_reach")))
 
 
 def test_incremental_load_across_runs(spark, sf001, scratch, duck):
@@ -92,7 +92,7 @@ def test_incremental_load_across_runs(spark, sf001, scratch, duck):
     feed_folder(sf001, src, "sales_fact", 6)
     incremental.incremental_sales_load(spark, src, out, 2)
     final = incremental.incremental_sales_load(spark, src, out, 2)
-    assert_same_rows(spark_rows(final), duck_rows(duck, reference_sql("distinct_sales")))
+    assert_same_rows(spark_rows(final), duck_rows(duck, sql_statement("distinct_sales")))
 
 
 def test_incremental_merge_is_idempotent(spark, sf001, scratch):
@@ -115,4 +115,4 @@ def test_stream_sales_by_store_with_bounded_dedup_state(spark, sf001, scratch, d
     got = sales_feed.stream_sales_by_store(
         spark, folder, os.path.join(scratch, "out"), 1, redelivery_window="7 days"
     )
-    assert_same_rows(spark_rows(got), duck_rows(duck, reference_sql("store_sales_after_redelivery")))
+    assert_same_rows(spark_rows(got), duck_rows(duck, sql_statement("store_sales_after_redelivery")))
