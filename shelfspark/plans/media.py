@@ -123,6 +123,17 @@ def media_promo_cooccurrence(spark: SparkSession, tables) -> DataFrame:
     )
 
 
+def customer_media_flags(t) -> DataFrame:
+    """One row per customer with a customer_media row: a boolean column per standard medium
+    (``MEDIA_COLUMNS``), true when the customer has that exact media_type."""
+    return t["customer_media"].groupBy("customer_id").agg(
+        *[
+            F.max(F.coalesce(F.col("media_type") == F.lit(m), F.lit(False))).alias(c)
+            for m, c in zip(MEDIA_TYPES, MEDIA_COLUMNS)
+        ]
+    )
+
+
 def store_media_matrix(spark: SparkSession, tables) -> DataFrame:
     """Distinct customers per store and standard medium, one column per medium.
 
@@ -130,12 +141,7 @@ def store_media_matrix(spark: SparkSession, tables) -> DataFrame:
     links adds no rows: a customer linked to many stores is one row on the media side.
     """
     t = as_tables(spark, tables)
-    flags = t["customer_media"].groupBy("customer_id").agg(
-        *[
-            F.max(F.coalesce(F.col("media_type") == F.lit(m), F.lit(False))).alias(c)
-            for m, c in zip(MEDIA_TYPES, MEDIA_COLUMNS)
-        ]
-    )
+    flags = customer_media_flags(t)
     stores = t["customer_store"].select("customer_id", "store_id").distinct()
     joined = stores.join(flags, "customer_id")
     return joined.groupBy("store_id").agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.operators.links import skew_split_join
 from shelfspark.operators.topk import top_k_per_group
-from shelfspark.plans.media import APPROX_RSD
+from shelfspark.plans.media import APPROX_RSD, customer_media_flags
 from shelfspark.schema import MEDIA_COLUMNS, MEDIA_TYPES
 from shelfspark.sources.tables import as_tables
 
@@ -74,12 +74,7 @@ def promotion_media_overlap(spark: SparkSession, tables) -> DataFrame:
     """
     t = as_tables(spark, tables)
     reached = _promotion_links(t).select("customer_id", "promotion_name").distinct()
-    flags = t["customer_media"].groupBy("customer_id").agg(
-        *[
-            F.max(F.coalesce(F.col("media_type") == F.lit(m), F.lit(False))).alias(c)
-            for m, c in zip(MEDIA_TYPES, MEDIA_COLUMNS)
-        ]
-    )
+    flags = customer_media_flags(t)
     per_name = reached.join(flags, "customer_id", "left").groupBy("promotion_name").agg(
         F.count(F.lit(1)).alias("_reached"),
         *[F.count_if(F.coalesce(F.col(c), F.lit(False))).alias(c) for c in MEDIA_COLUMNS],
