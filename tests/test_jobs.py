@@ -217,6 +217,8 @@ def test_jdbc_table_reads_every_row_once(spark, sf0001):
         assert sorted(spark_rows(got), key=str) == want
     q = jdbc.load_jdbc_query(spark, url, 'SELECT COUNT(*) AS N FROM SALES_FACT', properties=props)
     assert q.first()[0] == source.count()
+    lo, hi = jdbc.partition_bounds(spark, url, "SALES_FACT", '"sale_id"', props)
+    assert (lo, hi) == (-5, sales.agg({"sale_id": "max"}).first()[0])
 
 
 def test_analyses_run_over_a_database(spark, sf0001):
