@@ -27,8 +27,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_published(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a table whose write was committed."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+    """True when ``path`` holds a published table.
+
+    Tables reach their final name only by a rename of a committed staging folder, so the
+    name existing is the proof; this does not depend on the committer's ``_SUCCESS``
+    marker, which clusters may switch off.
+    """
+    return path_exists(spark, path.rstrip("/"))
 
 
 def _split(path: str) -> tuple[str, str]:
