@@ -91,15 +91,16 @@ def rule_flags(t, table: str) -> tuple[DataFrame, list[str]]:
     return flagged, rules
 
 
-def quarantine_rows(flagged: DataFrame, rules: list[str]) -> DataFrame:
-    """Violating rows of a flagged table, one row per broken rule, with a ``rule`` column."""
+def quarantine_rows(flagged: DataFrame, rules: list[str], table: str) -> DataFrame:
+    """Violating rows of a flagged table, one row per broken rule, with ``table_name`` and
+    ``rule`` columns after the table's own."""
     rule_cols = [f"_rule_{r}" for r in rules]
     broken = F.array_compact(
         F.array(*[F.when(F.col(c), F.lit(r)) for c, r in zip(rule_cols, rules)])
     )
     data_cols = [c for c in flagged.columns if not c.startswith("_rule_")]
     return flagged.where(_any([F.col(c) for c in rule_cols])).select(
-        *data_cols, F.explode(broken).alias("rule")
+        *data_cols, F.lit(table).alias("table_name"), F.explode(broken).alias("rule")
     )
 
 
@@ -109,7 +110,7 @@ def validate_retail_tables(
     """Report rule violations per table and rule, and set violating rows aside.
 
     Each table is read once: its violating rows are written to ``<out>/quarantine/<table>``
-    with a ``rule`` column, one row per broken rule. The report is then counted from the
+    with ``table_name`` and ``rule`` columns, one row per broken rule. The report is then counted from the
     quarantine, which holds only violations, and from the table's row count, which Parquet
     answers from file footers; nothing is cached. Tables are checked independently, up to
     ``concurrent_jobs`` at once. Returns (and writes to ``<out>/report``) table_name, rule,
@@ -120,7 +121,9 @@ def validate_retail_tables(
     checks = {table: rule_flags(t, table) for table in TABLE_SCHEMAS}
     with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
         done = [
-            pool.submit(publish, spark, quarantine_rows(flagged, rules), f"{out}/quarantine/{table}")
+            pool.submit(
+                publish, spark, quarantine_rows(flagged, rules, table), f"{out}/quarantine/{table}"
+            )
             for table, (flagged, rules) in checks.items()
         ]
         for future in done:

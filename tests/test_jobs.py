@@ -157,6 +157,8 @@ def test_validation_report_and_quarantine(spark, odd, scratch):
     counts = {(r.table_name, r.rule): r.violating_rows for r in report.collect()}
     for table in TABLE_SCHEMAS:
         q = spark.read.parquet(os.path.join(scratch, "quarantine", table))
+        assert q.columns[-2:] == ["table_name", "rule"]
+        assert q.where(q.table_name != table).count() == 0
         by_rule = {r.rule: r["count"] for r in q.groupBy("rule").count().collect()}
         for (t, rule), n in counts.items():
             if t == table:
