@@ -76,6 +76,7 @@ def stream_daily_store_sales(
     out: str | None = None,
     lateness_hours: float = 48,
     max_files_per_trigger: int | None = None,
+    feed_disorder_seconds: int = 0,
 ) -> DataFrame:
     """Daily sales per store and UTC date of sale from the sales feed, closing each day
     ``lateness_hours`` after it ends.
@@ -83,8 +84,10 @@ def stream_daily_store_sales(
     A row is too late when it reached the warehouse more than ``lateness_hours`` after the
     sale; such rows are left out of the totals and written with their store and delay to
     ``<out>/too_late``. The event-time watermark on sold_at uses the same allowance, so the
-    state of a day and of its sale ids is dropped once the day is closed. The feed arrives
-    in ingest order, so a row within the allowance is never behind the watermark.
+    state of a day and of its sale ids is dropped once the day is closed. When the feed
+    arrives in ingest order a row within the allowance is never behind the watermark; for a
+    feed whose rows can arrive up to ``feed_disorder_seconds`` out of ingest order, the
+    watermark waits that much longer (days close later, the totals stay the same).
     """
     out = out or work_dir(spark, "stream_daily_store_sales")
     feed = stream_table(spark, tables, "sales_fact", max_files_per_trigger)
@@ -108,7 +111,7 @@ def stream_daily_store_sales(
 
     on_time = (
         feed.where(~too_late & F.col("store_id").isNotNull())
-        .withWatermark("sold_at", f"{int(lateness_hours * 3600)} seconds")
+        .withWatermark("sold_at", f"{int(lateness_hours * 3600) + int(feed_disorder_seconds)} seconds")
         .dropDuplicates(["sale_id", "sold_at"])
     )
     daily = _totals(on_time, "store_id", F.window("sold_at", "1 day").alias("day")).select(
