@@ -109,9 +109,10 @@ def stream_daily_store_sales(
         .start()
     )
 
+    allowance = f"{int(lateness_hours * 3600) + int(feed_disorder_seconds)} seconds"
     on_time = (
         feed.where(~too_late & F.col("store_id").isNotNull())
-        .withWatermark("sold_at", f"{int(lateness_hours * 3600) + int(feed_disorder_seconds)} seconds")
+        .withWatermark("sold_at", allowance)
         .dropDuplicates(["sale_id", "sold_at"])
     )
     daily = _totals(on_time, "store_id", F.window("sold_at", "1 day").alias("day")).select(
