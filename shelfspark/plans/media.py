@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.operators.links import link_weights, skew_split_join
@@ -11,9 +11,16 @@ from shelfspark.operators.topk import top_k_per_group
 from shelfspark.schema import MEDIA_COLUMNS, MEDIA_TYPES
 from shelfspark.sources.tables import as_tables
 
-# Relative error asked of the HyperLogLog++ sketches behind the approximate reach (1%
-# standard error keeps estimates well inside a 5% tolerance).
-APPROX_RSD = 0.01
+# Size of the HyperLogLog sketches behind the approximate reach: 2**14 buckets give a
+# relative standard error of about 0.8%, which keeps estimates well inside a 5% tolerance
+# even over many groups (one per store).
+SKETCH_LG_K = 14
+
+
+def approx_distinct(col: str, lg_k: int = SKETCH_LG_K) -> Column:
+    """Estimated distinct non-NULL values of ``col`` from a mergeable HyperLogLog sketch
+    (Apache DataSketches): fixed-size per group and task, so no value is shuffled."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
 
 
 def media_reach(spark: SparkSession, tables) -> DataFrame:
@@ -29,12 +36,12 @@ def media_reach(spark: SparkSession, tables) -> DataFrame:
     return reach.orderBy(F.col("customer_count").desc(), F.col("media_type").asc_nulls_last())
 
 
-def approx_media_reach(spark: SparkSession, tables, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_media_reach(spark: SparkSession, tables, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct customers per medium from mergeable sketches: one fixed-size
     sketch per medium and task, no shuffle of customer ids."""
     t = as_tables(spark, tables)
     reach = t["customer_media"].groupBy("media_type").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("customer_count")
+        approx_distinct("customer_id", lg_k).alias("customer_count")
     )
     return reach.orderBy(F.col("customer_count").desc(), F.col("media_type").asc_nulls_last())
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.operators.links import skew_split_join
 from shelfspark.operators.topk import top_k_per_group
-from shelfspark.plans.media import APPROX_RSD, customer_media_flags
+from shelfspark.plans.media import SKETCH_LG_K, approx_distinct, customer_media_flags
 from shelfspark.schema import MEDIA_COLUMNS, MEDIA_TYPES
 from shelfspark.sources.tables import as_tables
 
@@ -28,11 +28,11 @@ def promotion_reach(spark: SparkSession, tables) -> DataFrame:
     return reach.orderBy(F.col("count").desc(), F.col("promotion_name").asc_nulls_last())
 
 
-def approx_promotion_reach(spark: SparkSession, tables, rsd: float = APPROX_RSD) -> DataFrame:
-    """Estimated distinct customers per promotion name from HyperLogLog++ sketches."""
+def approx_promotion_reach(spark: SparkSession, tables, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct customers per promotion name from HyperLogLog sketches."""
     t = as_tables(spark, tables)
     reach = _promotion_links(t).groupBy("promotion_name").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("count")
+        approx_distinct("customer_id", lg_k).alias("count")
     )
     return reach.orderBy(F.col("count").desc(), F.col("promotion_name").asc_nulls_last())
 

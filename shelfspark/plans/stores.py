@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.plans.media import APPROX_RSD
+from shelfspark.plans.media import SKETCH_LG_K, approx_distinct
 from shelfspark.plans.sales import MONEY
 from shelfspark.sources.tables import as_tables
 
@@ -98,9 +98,9 @@ def store_scorecard(spark: SparkSession, tables) -> DataFrame:
     )
 
 
-def approx_store_customers(spark: SparkSession, tables, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_store_customers(spark: SparkSession, tables, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct linked customers per store (NULL store included)."""
     t = as_tables(spark, tables)
     return t["customer_store"].groupBy("store_id").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("customers")
+        approx_distinct("customer_id", lg_k).alias("customers")
     )

@@ -43,3 +43,11 @@ def test_repeated_rows_never_raise_estimates(spark, sf001):
     once = {r.media_type: r.customer_count for r in media.approx_media_reach(spark, t).collect()}
     twice = {r.media_type: r.customer_count for r in media.approx_media_reach(spark, doubled).collect()}
     assert once == twice
+
+
+def test_null_only_group_estimates_zero(spark):
+    # Made-up links: one medium seen only with NULL customer ids.
+    links = spark.createDataFrame([(None, "Billboard"), (1, "TV"), (2, "TV"), (2, "TV")], "customer_id long, media_type string")
+    tables = RetailTables(spark, frames={"customer_media": links})
+    got = {r.media_type: r.customer_count for r in media.approx_media_reach(spark, tables).collect()}
+    assert got == {"TV": 2, "Billboard": 0}
