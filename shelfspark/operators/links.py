@@ -60,7 +60,13 @@ def skew_split_join(
     if output_rows_per_bucket < 1 or max_buckets < 1:
         raise ValueError("output_rows_per_bucket and max_buckets must be at least 1")
     hot = hot_keys(big, key, hot_share)
-    small_rows = small.groupBy(key).agg(F.count(F.lit(1)).alias("_small_rows"))
+    # Only the hot keys' rows of ``small`` are counted: a semi-join with the bounded hot list
+    # drops every other row before the aggregate's shuffle.
+    small_rows = (
+        small.join(F.broadcast(hot.select(key)), key, "left_semi")
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_small_rows"))
+    )
     sized = F.broadcast(hot).join(small_rows, key, "left")
     output = F.col("_key_rows") * F.coalesce(F.col("_small_rows"), F.lit(1))
     buckets = F.least(F.ceil(output / F.lit(output_rows_per_bucket)), F.lit(max_buckets))
