@@ -260,3 +260,15 @@ def test_definitions_are_readable():
     assert "sketch" in catalog.definition("approx_media_reach")
     with pytest.raises(KeyError):
         catalog.definition("nope")
+
+
+def test_export_renders_nulls_empty(spark, odd, scratch):
+    lines = catalog.export_query_csv(spark, odd, "top_brands_per_store", os.path.join(scratch, "odd.csv"))
+    got = [r.line for r in lines.orderBy("line_no").collect()]
+    rows = catalog.run_analysis(spark, odd, "top_brands_per_store").collect()
+    assert len(got) == len(rows) + 1
+    expected = [
+        ",".join("" if v is None else (f'"{v}"' if "," in str(v) else str(v)) for v in r) for r in rows
+    ]
+    assert got[1:] == expected
+    assert any(r.brand_name is None for r in rows) and any(",," in line for line in got)
