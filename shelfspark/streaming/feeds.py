@@ -70,20 +70,73 @@ def run_available(
     query.awaitTermination()
 
 
-def latest_per_key(
-    spark: SparkSession, changes: str, keys: Sequence[str], schema: T.StructType
-) -> DataFrame:
-    """The current table from a changelog: per key, the values of its newest epoch.
+def _snapshots_root(changes: str) -> str:
+    return f"{changes.rstrip('/')}-snapshots"
+
+
+def _newest_snapshot(spark: SparkSession, changes: str) -> tuple[str, int] | None:
+    fs, root = _fs(spark, _snapshots_root(changes))
+    if not fs.exists(root):
+        return None
+    uptos = [
+        int(st.getPath().getName().split("=", 1)[1])
+        for st in fs.listStatus(root)
+        if st.getPath().getName().startswith("upto=")
+    ]
+    if not uptos:
+        return None
+    newest = max(uptos)
+    return f"{_snapshots_root(changes)}/upto={newest}", newest
+
+
+def _changes_since_snapshot(spark: SparkSession, changes: str) -> DataFrame:
+    """The changelog rows to fold: the newest snapshot (as its epoch) and later epochs."""
+    log = spark.read.parquet(changes)
+    snapshot = _newest_snapshot(spark, changes)
+    if snapshot is None:
+        return log
+    path, upto = snapshot
+    epoch_type = log.schema["epoch"].dataType
+    as_of = spark.read.parquet(path).withColumn("epoch", F.lit(upto).cast(epoch_type))
+    return log.where(F.col("epoch") > upto).unionByName(as_of)
 
-    ``schema`` describes the rows (keys and values); an empty changelog gives no rows.
-    """
-    if not path_exists(spark, changes):
-        return spark.createDataFrame([], schema)
+
+def _fold(log: DataFrame, keys: Sequence[str], schema: T.StructType) -> DataFrame:
     values = [f.name for f in schema.fields if f.name not in keys]
-    log = spark.read.parquet(changes)
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(v) for v in values]), F.col("epoch")).alias("_v")
     )
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(
         *[F.col(f.name).cast(f.dataType) for f in schema.fields]
     )
+
+
+def latest_per_key(
+    spark: SparkSession, changes: str, keys: Sequence[str], schema: T.StructType
+) -> DataFrame:
+    """The current table from a changelog: per key, the values of its newest epoch.
+
+    Starts from the newest compacted snapshot (see ``compact_changelog``) and folds in only
+    the epochs after it. ``schema`` describes the rows (keys and values); an empty changelog
+    gives no rows.
+    """
+    if not path_exists(spark, changes):
+        return spark.createDataFrame([], schema)
+    return _fold(_changes_since_snapshot(spark, changes), keys, schema)
+
+
+def compact_changelog(
+    spark: SparkSession, changes: str, keys: Sequence[str], schema: T.StructType
+) -> int | None:
+    """Publish the table folded up to the newest epoch as a snapshot, so later reads fold only
+    the epochs after it; returns that epoch (None for an empty changelog). A long-running
+    stream calls this now and then to keep reads from growing with its history. Old epochs
+    and snapshots are kept; removing them is left to the owner of the folder."""
+    if not path_exists(spark, changes):
+        return None
+    newest = spark.read.parquet(changes).agg(F.max("epoch")).first()[0]
+    if newest is None:
+        return None
+    upto = _changes_since_snapshot(spark, changes).where(F.col("epoch") <= newest)
+    publish(spark, _fold(upto, keys, schema), f"{_snapshots_root(changes)}/upto={newest}")
+    return int(newest)

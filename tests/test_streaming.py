@@ -116,3 +116,19 @@ def test_stream_sales_by_store_with_bounded_dedup_state(spark, sf001, scratch, d
         spark, folder, os.path.join(scratch, "out"), 1, redelivery_window="7 days"
     )
     assert_same_rows(spark_rows(got), duck_rows(duck, sql_statement("store_sales_after_redelivery")))
+
+
+def test_compacted_changelog_reads_the_same(spark, sf001, scratch, duck):
+    from shelfspark.streaming.feeds import compact_changelog
+
+    src, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    feed_folder(sf001, src, "sales_fact", 6, upto=3)
+    sales_feed.stream_sales_by_store(spark, src, out, 1)
+    upto = compact_changelog(spark, os.path.join(out, "changes"), ["store_id"], sales_feed.STORE_SALES_SCHEMA)
+    assert upto == 2
+    feed_folder(sf001, src, "sales_fact", 6)
+    got = sales_feed.stream_sales_by_store(spark, src, out, 1)
+    assert_same_rows(spark_rows(got), duck_rows(duck, sql_statement("store_sales_after_redelivery")))
+    assert compact_changelog(spark, os.path.join(out, "changes"), ["store_id"], sales_feed.STORE_SALES_SCHEMA) == 5
+    again = sales_feed.stream_sales_by_store(spark, src, out, 1)
+    assert_same_rows(spark_rows(again), duck_rows(duck, sql_statement("store_sales_after_redelivery")))
