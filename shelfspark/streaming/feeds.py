@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,6 +49,27 @@ def changelog_sink(spark: SparkSession, out: str) -> Callable[[DataFrame, int],
     return write
 
 
+def start_changelog(
+    df: DataFrame,
+    spark: SparkSession,
+    out: str,
+    trigger_interval: str = "1 minute",
+    output_mode: str = "update",
+    name: str = "changes",
+) -> StreamingQuery:
+    """Start ``df`` as a continuous stream into the changelog ``<out>/<name>``, one
+    micro-batch per ``trigger_interval``; returns the running query. Read the current table
+    at any time with ``latest_per_key``."""
+    return (
+        df.writeStream.outputMode(output_mode)
+        .foreachBatch(changelog_sink(spark, f"{out}/{name}"))
+        .option("checkpointLocation", f"{out}/checkpoint-{name}")
+        .trigger(processingTime=trigger_interval)
+        .queryName(f"shelfspark-{name}-{out.rstrip('/').rpartition('/')[2]}")
+        .start()
+    )
+
+
 def run_available(
     df: DataFrame,
     spark: SparkSession,

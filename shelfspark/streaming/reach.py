@@ -19,6 +19,26 @@ PROMOTION_REACH_SCHEMA = T.StructType(
 )
 
 
+def media_reach_stream(
+    spark: SparkSession, tables, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The streaming aggregate behind ``stream_media_reach``."""
+    links = stream_table(spark, tables, "customer_media", max_files_per_trigger)
+    pairs = links.dropDuplicates(["media_type", "customer_id"])
+    return pairs.groupBy("media_type").agg(F.count("customer_id").alias("customer_count"))
+
+
+def promotion_reach_stream(
+    spark: SparkSession, tables, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The streaming aggregate behind ``stream_promotion_reach``."""
+    t = as_tables(spark, tables)
+    links = stream_table(spark, t, "customer_promo", max_files_per_trigger)
+    names = t["promotion"].select("promotion_id", "promotion_name")
+    pairs = links.join(names, "promotion_id").dropDuplicates(["promotion_name", "customer_id"])
+    return pairs.groupBy("promotion_name").agg(F.count("customer_id").alias("count"))
+
+
 def stream_media_reach(
     spark: SparkSession, tables, out: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -28,10 +48,7 @@ def stream_media_reach(
     nothing; the count per medium is then a plain running count.
     """
     out = out or work_dir(spark, "stream_media_reach")
-    links = stream_table(spark, tables, "customer_media", max_files_per_trigger)
-    pairs = links.dropDuplicates(["media_type", "customer_id"])
-    reach = pairs.groupBy("media_type").agg(F.count("customer_id").alias("customer_count"))
-    run_available(reach, spark, out)
+    run_available(media_reach_stream(spark, tables, max_files_per_trigger), spark, out)
     return latest_per_key(spark, f"{out}/changes", ["media_type"], MEDIA_REACH_SCHEMA)
 
 
@@ -41,10 +58,5 @@ def stream_promotion_reach(
     """Distinct customers per promotion name over customer_promo read as a stream, joined to
     the promotion table (a small fixed table, broadcast to the stream)."""
     out = out or work_dir(spark, "stream_promotion_reach")
-    t = as_tables(spark, tables)
-    links = stream_table(spark, t, "customer_promo", max_files_per_trigger)
-    names = t["promotion"].select("promotion_id", "promotion_name")
-    pairs = links.join(names, "promotion_id").dropDuplicates(["promotion_name", "customer_id"])
-    reach = pairs.groupBy("promotion_name").agg(F.count("customer_id").alias("count"))
-    run_available(reach, spark, out)
+    run_available(promotion_reach_stream(spark, tables, max_files_per_trigger), spark, out)
     return latest_per_key(spark, f"{out}/changes", ["promotion_name"], PROMOTION_REACH_SCHEMA)

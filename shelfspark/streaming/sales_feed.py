@@ -38,6 +38,26 @@ def _totals(df: DataFrame, *keys) -> DataFrame:
     )
 
 
+def store_totals_stream(
+    spark: SparkSession,
+    tables,
+    max_files_per_trigger: int | None = None,
+    redelivery_window: str | None = None,
+) -> DataFrame:
+    """The streaming aggregate behind ``stream_sales_by_store``: per store, distinct sales
+    and their exact totals, each sale_id once (see there for ``redelivery_window``)."""
+    feed = stream_table(spark, tables, "sales_fact", max_files_per_trigger).where(
+        F.col("store_id").isNotNull()
+    )
+    if redelivery_window:
+        once = feed.withWatermark("ingested_at", redelivery_window).dropDuplicatesWithinWatermark(
+            ["sale_id"]
+        )
+    else:
+        once = feed.dropDuplicates(["sale_id"])
+    return _totals(once, "store_id")
+
+
 def stream_sales_by_store(
     spark: SparkSession,
     tables,
@@ -57,19 +77,45 @@ def stream_sales_by_store(
     resumes from its checkpoint. Returns the current totals.
     """
     out = out or work_dir(spark, "stream_sales_by_store")
-    feed = stream_table(spark, tables, "sales_fact", max_files_per_trigger).where(
-        F.col("store_id").isNotNull()
-    )
-    if redelivery_window:
-        once = feed.withWatermark("ingested_at", redelivery_window).dropDuplicatesWithinWatermark(
-            ["sale_id"]
-        )
-    else:
-        once = feed.dropDuplicates(["sale_id"])
-    run_available(_totals(once, "store_id"), spark, out)
+    totals = store_totals_stream(spark, tables, max_files_per_trigger, redelivery_window)
+    run_available(totals, spark, out)
     return latest_per_key(spark, f"{out}/changes", ["store_id"], STORE_SALES_SCHEMA)
 
 
+def daily_totals_stream(
+    spark: SparkSession,
+    tables,
+    lateness_hours: float = 48,
+    max_files_per_trigger: int | None = None,
+    feed_disorder_seconds: int = 0,
+) -> tuple[DataFrame, DataFrame]:
+    """The two streams behind ``stream_daily_store_sales``: the daily totals of rows within
+    the allowance, and the too-late rows with their store and delay in seconds."""
+    feed = stream_table(spark, tables, "sales_fact", max_files_per_trigger)
+    too_late = delay_micros("ingested_at", "sold_at") > F.lit(hours_micros(lateness_hours))
+    late_rows = feed.where(too_late).select(
+        "sale_id",
+        "store_id",
+        "sold_at",
+        "ingested_at",
+        delay_seconds("ingested_at", "sold_at").alias("delay_seconds"),
+    )
+    allowance = f"{int(lateness_hours * 3600) + int(feed_disorder_seconds)} seconds"
+    on_time = (
+        feed.where(~too_late & F.col("store_id").isNotNull())
+        .withWatermark("sold_at", allowance)
+        .dropDuplicates(["sale_id", "sold_at"])
+    )
+    daily = _totals(on_time, "store_id", F.window("sold_at", "1 day").alias("day")).select(
+        "store_id",
+        utc_date(F.col("day.start")).alias("sale_date"),
+        "sale_rows",
+        "total_sales",
+        "total_costs",
+    )
+    return daily, late_rows
+
+
 def stream_daily_store_sales(
     spark: SparkSession,
     tables,
@@ -90,38 +136,16 @@ def stream_daily_store_sales(
     watermark waits that much longer (days close later, the totals stay the same).
     """
     out = out or work_dir(spark, "stream_daily_store_sales")
-    feed = stream_table(spark, tables, "sales_fact", max_files_per_trigger)
-    too_late = delay_micros("ingested_at", "sold_at") > F.lit(hours_micros(lateness_hours))
-
+    daily, late_rows = daily_totals_stream(
+        spark, tables, lateness_hours, max_files_per_trigger, feed_disorder_seconds
+    )
     late_query = (
-        feed.where(too_late)
-        .select(
-            "sale_id",
-            "store_id",
-            "sold_at",
-            "ingested_at",
-            delay_seconds("ingested_at", "sold_at").alias("delay_seconds"),
-        )
-        .writeStream.format("parquet")
+        late_rows.writeStream.format("parquet")
         .option("path", f"{out}/too_late")
         .option("checkpointLocation", f"{out}/checkpoint-too_late")
         .trigger(availableNow=True)
         .start()
     )
-
-    allowance = f"{int(lateness_hours * 3600) + int(feed_disorder_seconds)} seconds"
-    on_time = (
-        feed.where(~too_late & F.col("store_id").isNotNull())
-        .withWatermark("sold_at", allowance)
-        .dropDuplicates(["sale_id", "sold_at"])
-    )
-    daily = _totals(on_time, "store_id", F.window("sold_at", "1 day").alias("day")).select(
-        "store_id",
-        utc_date(F.col("day.start")).alias("sale_date"),
-        "sale_rows",
-        "total_sales",
-        "total_costs",
-    )
     run_available(daily, spark, out)
     late_query.awaitTermination()
     return latest_per_key(

@@ -132,3 +132,19 @@ def test_compacted_changelog_reads_the_same(spark, sf001, scratch, duck):
     assert compact_changelog(spark, os.path.join(out, "changes"), ["store_id"], sales_feed.STORE_SALES_SCHEMA) == 5
     again = sales_feed.stream_sales_by_store(spark, src, out, 1)
     assert_same_rows(spark_rows(again), duck_rows(duck, sql_statement("store_sales_after_redelivery")))
+
+
+def test_continuous_stream_picks_up_new_files(spark, sf001, scratch, duck):
+    from shelfspark.streaming.feeds import latest_per_key, start_changelog
+
+    src, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    feed_folder(sf001, src, "sales_fact", 4, upto=2)
+    query = start_changelog(sales_feed.store_totals_stream(spark, src), spark, out, "1 second")
+    try:
+        query.processAllAvailable()
+        feed_folder(sf001, src, "sales_fact", 4)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = latest_per_key(spark, os.path.join(out, "changes"), ["store_id"], sales_feed.STORE_SALES_SCHEMA)
+    assert_same_rows(spark_rows(got), duck_rows(duck, sql_statement("store_sales_after_redelivery")))
