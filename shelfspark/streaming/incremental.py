@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from shelfspark.functions.time import utc_date
@@ -43,6 +44,25 @@ def merge_new_sales(spark: SparkSession, batch: DataFrame, target: str) -> None:
         fresh.unpersist()
 
 
+def start_incremental_sales_load(
+    spark: SparkSession,
+    tables,
+    out: str,
+    trigger_interval: str = "5 minutes",
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep merging newly landed sales files into ``<out>/sales`` every ``trigger_interval``;
+    returns the running query. Same merge and progress rules as ``incremental_sales_load``."""
+    feed = stream_table(spark, tables, "sales_fact", max_files_per_trigger)
+    target = f"{out}/sales"
+    return (
+        feed.writeStream.foreachBatch(lambda batch, _: merge_new_sales(spark, batch, target))
+        .option("checkpointLocation", f"{out}/checkpoint")
+        .trigger(processingTime=trigger_interval)
+        .start()
+    )
+
+
 def incremental_sales_load(
     spark: SparkSession,
     tables,

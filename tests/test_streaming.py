@@ -148,3 +148,19 @@ def test_continuous_stream_picks_up_new_files(spark, sf001, scratch, duck):
         query.stop()
     got = latest_per_key(spark, os.path.join(out, "changes"), ["store_id"], sales_feed.STORE_SALES_SCHEMA)
     assert_same_rows(spark_rows(got), duck_rows(duck, sql_statement("store_sales_after_redelivery")))
+
+
+def test_continuous_incremental_load(spark, sf001, scratch, duck):
+    from shelfspark.streaming.incremental import start_incremental_sales_load
+
+    src, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    feed_folder(sf001, src, "sales_fact", 3, upto=1)
+    query = start_incremental_sales_load(spark, src, out, "1 second")
+    try:
+        query.processAllAvailable()
+        feed_folder(sf001, src, "sales_fact", 3)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    stored = spark.read.parquet(os.path.join(out, "sales")).select(*incremental.SALE_COLUMNS)
+    assert_same_rows(spark_rows(stored), duck_rows(duck, sql_statement("distinct_sales")))
