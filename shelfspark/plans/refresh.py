@@ -50,7 +50,8 @@ def dashboard_refresh(
     published is left alone, so rerunning with the same ``out`` after a stop finishes the
     missing tables without doubling finished ones. Analyses that share an intermediate
     result are cut from one computation of it, so the sales feed is not scanned once per
-    table. The remaining work is independent, so up to ``concurrent_jobs`` tables are
+    table; ``stores_per_city`` is counted from the published ``store_locations`` table,
+    which is therefore written whenever it is needed. The remaining work is independent, so up to ``concurrent_jobs`` tables are
     submitted to Spark at once. The row counts are read back from the published tables
     (Parquet footers), all in one job.
     """
