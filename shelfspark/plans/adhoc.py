@@ -17,7 +17,7 @@ import re
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.sources.tables import register_views
+from shelfspark.sources.tables import Tables, register_views
 
 # A query a store manager might type: sales and rows per store type.
 EXAMPLE_QUERY = """
@@ -54,7 +54,7 @@ def _body(text: str) -> str:
     return body
 
 
-def run_readonly_sql(spark: SparkSession, tables, text: str) -> DataFrame:
+def run_readonly_sql(spark: SparkSession, tables: Tables, text: str) -> DataFrame:
     """Run one user query over the retail tables (registered as views) and return its rows
     as a lazy DataFrame; refuse anything that is not a single query.
 
@@ -82,6 +82,6 @@ def run_readonly_sql(spark: SparkSession, tables, text: str) -> DataFrame:
     return df
 
 
-def adhoc_sql(spark: SparkSession, tables, text: str = EXAMPLE_QUERY) -> DataFrame:
+def adhoc_sql(spark: SparkSession, tables: Tables, text: str = EXAMPLE_QUERY) -> DataFrame:
     """Run a user's query (by default, sales per store type) through the read-only gate."""
     return run_readonly_sql(spark, tables, text)

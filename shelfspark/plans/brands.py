@@ -21,7 +21,7 @@ from shelfspark.plans.customers import (
     weighted_profile_counts,
 )
 from shelfspark.schema import INCOME_BANDS
-from shelfspark.sources.tables import as_tables
+from shelfspark.sources.tables import Tables, as_tables
 
 
 def _purchases_with_brand(t) -> DataFrame:
@@ -36,7 +36,7 @@ def _stocking_with_brand(t) -> DataFrame:
     return t["food_store"].join(brands, "food_id", "left")
 
 
-def item_popularity(spark: SparkSession, tables) -> DataFrame:
+def item_popularity(spark: SparkSession, tables: Tables) -> DataFrame:
     """Purchase rows per food with its brand and suggested retail price, most bought first.
 
     Purchases are counted per food_id before the join, so food_info meets one row per food
@@ -69,7 +69,7 @@ def store_brand_counts(t) -> DataFrame:
     )
 
 
-def top_brands_per_store(spark: SparkSession, tables, k: int = 10) -> DataFrame:
+def top_brands_per_store(spark: SparkSession, tables: Tables, k: int = 10) -> DataFrame:
     """The ``k`` brands stocked most often in each store, by stocking rows.
 
     Ties break by brand in code-point order with NULL last, so the cut is deterministic.
@@ -88,7 +88,7 @@ def top_brands_per_store(spark: SparkSession, tables, k: int = 10) -> DataFrame:
     )
 
 
-def brand_share_per_store(spark: SparkSession, tables) -> DataFrame:
+def brand_share_per_store(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every brand's share of a store's stocking rows, with no top-k cut."""
     t = as_tables(spark, tables)
     counts = store_brand_counts(t).withColumnRenamed("rows", "food_rows")
@@ -100,7 +100,7 @@ def customer_brand_weights(t) -> DataFrame:
     return link_weights(_purchases_with_brand(t), ["customer_id", "brand_name"], "w")
 
 
-def brand_profile_counts(spark: SparkSession, tables) -> DataFrame:
+def brand_profile_counts(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per brand, joined purchase rows in total and by buyer gender, education and income
     band: the full counts behind the brand customer profile."""
     t = as_tables(spark, tables)
@@ -108,7 +108,7 @@ def brand_profile_counts(spark: SparkSession, tables) -> DataFrame:
     return counts.select("brand_name", "total_rows", *PROFILE_COUNT_COLUMNS)
 
 
-def brand_customer_profile(spark: SparkSession, tables) -> DataFrame:
+def brand_customer_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each brand, its buyers' most common gender, education and income band, weighted
     by purchase rows (and by repeated customer rows)."""
     t = as_tables(spark, tables)
@@ -116,7 +116,7 @@ def brand_customer_profile(spark: SparkSession, tables) -> DataFrame:
     return counts.select("brand_name", *dominant_profile_columns())
 
 
-def brand_reach(spark: SparkSession, tables) -> DataFrame:
+def brand_reach(spark: SparkSession, tables: Tables) -> DataFrame:
     """Purchase rows and distinct buying customers per brand, most customers first.
 
     Two explicit stages, (brand, customer) then brand, keep the distinct count skew-safe:
@@ -134,7 +134,7 @@ def brand_reach(spark: SparkSession, tables) -> DataFrame:
     )
 
 
-def top_brands_per_income_band(spark: SparkSession, tables, k: int = 10) -> DataFrame:
+def top_brands_per_income_band(spark: SparkSession, tables: Tables, k: int = 10) -> DataFrame:
     """The ``k`` brands with most purchase rows within each customer income band."""
     t = as_tables(spark, tables)
     bands = link_weights(t["customer_info"], ["customer_id", "avg_yearly_income"], "_wc")
@@ -153,7 +153,11 @@ def top_brands_per_income_band(spark: SparkSession, tables, k: int = 10) -> Data
     )
 
 
-def brand_pair_cooccurrence(spark: SparkSession, tables, block_size: int = 2048) -> DataFrame:
+def brand_pair_cooccurrence(
+    spark: SparkSession,
+    tables: Tables,
+    block_size: int = 2048,
+) -> DataFrame:
     """For each pair of different brands, the customers who bought both.
 
     The pairs of a customer's brands are generated in blocks (``pairs_within_groups``), so
@@ -168,7 +172,7 @@ def brand_pair_cooccurrence(spark: SparkSession, tables, block_size: int = 2048)
     return counts.orderBy(F.col("customers").desc(), F.col("brand_a"), F.col("brand_b"))
 
 
-def brand_store_coverage(spark: SparkSession, tables) -> DataFrame:
+def brand_store_coverage(spark: SparkSession, tables: Tables) -> DataFrame:
     """How widely each brand is stocked: the distinct stores holding any of its foods, and
     that number as a share of all stores that stock anything. Widest first."""
     t = as_tables(spark, tables)

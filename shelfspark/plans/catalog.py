@@ -19,7 +19,7 @@ from shelfspark.plans.statements import available as available_sql
 from shelfspark.plans.statements import sql_statement
 from shelfspark.session import work_dir
 from shelfspark.sinks.csv import write_csv_lines
-from shelfspark.sources.tables import as_tables
+from shelfspark.sources.tables import Tables, as_tables
 
 
 @dataclass(frozen=True)
@@ -166,7 +166,7 @@ DASHBOARD_ANALYSES = (
 )
 
 
-def run_analysis(spark: SparkSession, tables, name: str) -> DataFrame:
+def run_analysis(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     """Run the analysis registered under ``name``."""
     if name not in ANALYSES:
         raise KeyError(f"unknown analysis {name!r}; known: {', '.join(ANALYSES)}")
@@ -184,7 +184,7 @@ def definition(name: str) -> str:
     return f"{entry.description}\n\n{inspect.getdoc(entry.run) or ''}".strip()
 
 
-def named_query_catalog(spark: SparkSession, tables) -> DataFrame:
+def named_query_catalog(spark: SparkSession, tables: Tables) -> DataFrame:
     """The query viewer's menu: position, name, output columns and current row count.
 
     The counts are computed by Spark in one job, as a union of one-row aggregates over each
@@ -207,7 +207,10 @@ def named_query_catalog(spark: SparkSession, tables) -> DataFrame:
 
 
 def export_query_csv(
-    spark: SparkSession, tables, name: str = "top_brands_per_store", out: str | None = None
+    spark: SparkSession,
+    tables: Tables,
+    name: str = "top_brands_per_store",
+    out: str | None = None,
 ) -> DataFrame:
     """Run analysis ``name`` and write it as CSV text for download (header line, no index
     column, rows in result order); return the written lines as ``(line_no, line)``."""

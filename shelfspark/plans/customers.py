@@ -27,7 +27,7 @@ from shelfspark.schema import (
     INCOME_STEMS,
     INCOME_TIE_ORDER,
 )
-from shelfspark.sources.tables import as_tables
+from shelfspark.sources.tables import Tables, as_tables
 
 
 # ---------------------------------------------------------------------------------------
@@ -41,7 +41,12 @@ def _attribute_counts(t, col: str) -> DataFrame:
     )
 
 
-def _percent_profile(spark, tables, col: str, order: Sequence[str]) -> DataFrame:
+def _percent_profile(
+    spark: SparkSession,
+    tables: Tables,
+    col: str,
+    order: Sequence[str],
+) -> DataFrame:
     t = as_tables(spark, tables)
     counts = with_grand_total(_attribute_counts(t, col), "number_of_customers", "_total")
     return counts.select(
@@ -51,23 +56,23 @@ def _percent_profile(spark, tables, col: str, order: Sequence[str]) -> DataFrame
     ).orderBy(*listed_order(col, order))
 
 
-def income_profile(spark: SparkSession, tables) -> DataFrame:
+def income_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     """Customers per income band with a two-decimal percentage text, bands in order, other
     values after them by code point, NULL last."""
     return _percent_profile(spark, tables, "avg_yearly_income", INCOME_BANDS)
 
 
-def education_profile(spark: SparkSession, tables) -> DataFrame:
+def education_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     """Customers per education level with a two-decimal percentage text, in list order."""
     return _percent_profile(spark, tables, "education", EDUCATION_LEVELS)
 
 
-def gender_profile(spark: SparkSession, tables) -> DataFrame:
+def gender_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     """Customers per recorded gender with a two-decimal percentage text: M, F, others."""
     return _percent_profile(spark, tables, "gender", GENDERS)
 
 
-def income_share(spark: SparkSession, tables) -> DataFrame:
+def income_share(spark: SparkSession, tables: Tables) -> DataFrame:
     """Customers per income band and their unrounded share of all customers, in band order."""
     t = as_tables(spark, tables)
     counts = with_grand_total(
@@ -124,7 +129,7 @@ def matrix_view(band_counts: DataFrame, shares: bool) -> DataFrame:
     )
 
 
-def store_income_share(spark: SparkSession, tables) -> DataFrame:
+def store_income_share(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each store's joined customer rows per income band and the band's share of them."""
     return share_view(store_band_counts(as_tables(spark, tables)))
 
@@ -141,14 +146,14 @@ def _band_columns(suffix: str) -> list[str]:
     return [f"income_{s}_{suffix}" for s in INCOME_STEMS] + [f"income_other_{suffix}"]
 
 
-def store_income_count_matrix(spark: SparkSession, tables) -> DataFrame:
+def store_income_count_matrix(spark: SparkSession, tables: Tables) -> DataFrame:
     """Joined customer rows per store and income band in wide form: one column per
     standard band plus one for every other value (NULL included), zero where absent."""
     t = as_tables(spark, tables)
     return store_customer_bands(t).groupBy("store_id").agg(*_band_matrix_aggs("count"))
 
 
-def store_income_matrix(spark: SparkSession, tables) -> DataFrame:
+def store_income_matrix(spark: SparkSession, tables: Tables) -> DataFrame:
     """The per-store income shares in wide form; each row's cells sum to 1."""
     t = as_tables(spark, tables)
     counts = store_customer_bands(t).groupBy("store_id").agg(
@@ -163,7 +168,7 @@ def store_income_matrix(spark: SparkSession, tables) -> DataFrame:
     )
 
 
-def store_income_long(spark: SparkSession, tables) -> DataFrame:
+def store_income_long(spark: SparkSession, tables: Tables) -> DataFrame:
     """The store-by-band count matrix back in long form: eight rows per store, one per
     standard band, zeros included; other values are not reported."""
     wide = store_income_count_matrix(spark, tables)
@@ -249,7 +254,7 @@ def dominant_profile_columns() -> list[Column]:
     ]
 
 
-def store_dominant_profile(spark: SparkSession, tables) -> DataFrame:
+def store_dominant_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each store's most common customer gender, education and income band, weighted by
     link rows. Gender is M only when M strictly outnumbers F; listed values only win."""
     t = as_tables(spark, tables)
@@ -263,7 +268,7 @@ def store_dominant_profile(spark: SparkSession, tables) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 
-def customer_activity_summary(spark: SparkSession, tables) -> DataFrame:
+def customer_activity_summary(spark: SparkSession, tables: Tables) -> DataFrame:
     """One row per customer account: purchase rows and distinct foods, stores, promotions
     and media it is linked to; 0 where it has none.
 

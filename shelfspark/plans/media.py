@@ -9,7 +9,7 @@ from shelfspark.operators.links import link_weights, skew_split_join
 from shelfspark.operators.shares import share_within
 from shelfspark.operators.topk import top_k_per_group
 from shelfspark.schema import MEDIA_COLUMNS, MEDIA_TYPES
-from shelfspark.sources.tables import as_tables
+from shelfspark.sources.tables import Tables, as_tables
 
 # Size of the HyperLogLog sketches behind the approximate reach: 2**14 buckets give a
 # relative standard error of about 0.8%, which keeps estimates well inside a 5% tolerance
@@ -23,7 +23,7 @@ def approx_distinct(col: str, lg_k: int = SKETCH_LG_K) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
 
 
-def media_reach(spark: SparkSession, tables) -> DataFrame:
+def media_reach(spark: SparkSession, tables: Tables) -> DataFrame:
     """Distinct customers per advertising medium (exact text), most reached first.
 
     Spark plans the distinct count in two stages keyed first by (medium, customer), so a
@@ -36,7 +36,7 @@ def media_reach(spark: SparkSession, tables) -> DataFrame:
     return reach.orderBy(F.col("customer_count").desc(), F.col("media_type").asc_nulls_last())
 
 
-def approx_media_reach(spark: SparkSession, tables, lg_k: int = SKETCH_LG_K) -> DataFrame:
+def approx_media_reach(spark: SparkSession, tables: Tables, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct customers per medium from mergeable sketches: one fixed-size
     sketch per medium and task, no shuffle of customer ids."""
     t = as_tables(spark, tables)
@@ -46,7 +46,7 @@ def approx_media_reach(spark: SparkSession, tables, lg_k: int = SKETCH_LG_K) ->
     return reach.orderBy(F.col("customer_count").desc(), F.col("media_type").asc_nulls_last())
 
 
-def media_usage(spark: SparkSession, tables) -> DataFrame:
+def media_usage(spark: SparkSession, tables: Tables) -> DataFrame:
     """Rows per medium, repeats counted; the NULL medium appears with 0."""
     t = as_tables(spark, tables)
     usage = t["customer_media"].groupBy("media_type").agg(
@@ -78,7 +78,10 @@ def customer_media_promo_weights(t) -> DataFrame:
 
 
 def top_media_promos_per_store(
-    spark: SparkSession, tables, k: int = 10, output_rows_per_bucket: int = 1_000_000
+    spark: SparkSession,
+    tables: Tables,
+    k: int = 10,
+    output_rows_per_bucket: int = 1_000_000,
 ) -> DataFrame:
     """The ``k`` most frequent (medium, promotion name) pairs per store, counting joined
     customer_media x customer_promo x customer_store rows.
@@ -117,7 +120,7 @@ def top_media_promos_per_store(
     )
 
 
-def media_promo_cooccurrence(spark: SparkSession, tables) -> DataFrame:
+def media_promo_cooccurrence(spark: SparkSession, tables: Tables) -> DataFrame:
     """For every (medium, promotion name): joined customer rows and distinct customers."""
     t = as_tables(spark, tables)
     pairs = customer_media_promo_weights(t).groupBy("media_type", "promotion_name").agg(
@@ -141,7 +144,7 @@ def customer_media_flags(t) -> DataFrame:
     )
 
 
-def store_media_matrix(spark: SparkSession, tables) -> DataFrame:
+def store_media_matrix(spark: SparkSession, tables: Tables) -> DataFrame:
     """Distinct customers per store and standard medium, one column per medium.
 
     Media are first folded into one row of flags per customer, so the join with store
@@ -156,7 +159,7 @@ def store_media_matrix(spark: SparkSession, tables) -> DataFrame:
     )
 
 
-def media_mix_per_income_band(spark: SparkSession, tables) -> DataFrame:
+def media_mix_per_income_band(spark: SparkSession, tables: Tables) -> DataFrame:
     """Distinct customers per income band and medium, and each medium's share of its band.
 
     Both sides are distinct per customer before the join, so every joined row is a distinct

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.formatting import double_label, round2_half_even
-from shelfspark.sources.tables import as_tables
+from shelfspark.sources.tables import Tables, as_tables
 
 
 def _row_count(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
-def overview_counts(spark: SparkSession, tables) -> DataFrame:
+def overview_counts(spark: SparkSession, tables: Tables) -> DataFrame:
     """Rows of customer_info, store_info and food_info, as one row.
 
     Every row counts, repeats included. Each count reads only Parquet footers.
@@ -31,7 +31,7 @@ def _exact_mean(col: str) -> Column:
     return F.try_divide(F.sum(col), F.count(col)).cast("double")
 
 
-def avg_sales_costs(spark: SparkSession, tables) -> DataFrame:
+def avg_sales_costs(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mean store_sales and store_cost per sales row, rounded for display.
 
     Each mean skips only its own NULLs and counts every row, repeats and refunds included.
@@ -50,7 +50,7 @@ def avg_sales_costs(spark: SparkSession, tables) -> DataFrame:
     )
 
 
-def store_directory(spark: SparkSession, tables) -> DataFrame:
+def store_directory(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every store_info row, unchanged, ordered by store_id with NULL ids last."""
     t = as_tables(spark, tables)
     return t["store_info"].select(

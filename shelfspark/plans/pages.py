@@ -14,17 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfspark.plans import customers, overview, sales, stores
 from shelfspark.session import checkpoint_root, work_dir
 from shelfspark.sinks.publish import publish
-from shelfspark.sources.tables import as_tables
+from shelfspark.sources.tables import Tables, as_tables
 
 
-def overview_page(spark: SparkSession, tables) -> DataFrame:
+def overview_page(spark: SparkSession, tables: Tables) -> DataFrame:
     """Headline metrics: counts of customers, stores and foods, and mean sales and cost per
     sales row with display labels, as one row."""
     t = as_tables(spark, tables)
     return overview.overview_counts(spark, t).crossJoin(overview.avg_sales_costs(spark, t))
 
 
-def sales_costs_page(spark: SparkSession, tables, out: str | None = None) -> DataFrame:
+def sales_costs_page(spark: SparkSession, tables: Tables, out: str | None = None) -> DataFrame:
     """Totals of sales and of costs per store for side-by-side charts.
 
     Writes ``sales_by_store``, ``costs_by_store`` and ``sales_costs_long`` under ``out`` and
@@ -40,7 +40,7 @@ def sales_costs_page(spark: SparkSession, tables, out: str | None = None) -> Dat
     return merged
 
 
-def customer_segment_page(spark: SparkSession, tables, out: str | None = None) -> DataFrame:
+def customer_segment_page(spark: SparkSession, tables: Tables, out: str | None = None) -> DataFrame:
     """Share of customers per income band overall, and per store in long and wide form.
 
     Writes ``income_share``, ``store_income_share`` and ``store_income_matrix`` under
@@ -58,7 +58,7 @@ def customer_segment_page(spark: SparkSession, tables, out: str | None = None) -
     return overall
 
 
-def store_map_page(spark: SparkSession, tables, out: str | None = None) -> DataFrame:
+def store_map_page(spark: SparkSession, tables: Tables, out: str | None = None) -> DataFrame:
     """Store rows with the countries they sell in (written as ``store_locations``), and the
     number of such rows per city and state, which is returned."""
     out = out or work_dir(spark, "store_map_page")

@@ -9,7 +9,7 @@ from shelfspark.operators.links import skew_split_join
 from shelfspark.operators.topk import top_k_per_group
 from shelfspark.plans.media import SKETCH_LG_K, approx_distinct, customer_media_flags
 from shelfspark.schema import MEDIA_COLUMNS, MEDIA_TYPES
-from shelfspark.sources.tables import as_tables
+from shelfspark.sources.tables import Tables, as_tables
 
 
 def _promotion_links(t) -> DataFrame:
@@ -18,7 +18,7 @@ def _promotion_links(t) -> DataFrame:
     return t["customer_promo"].join(names, "promotion_id")
 
 
-def promotion_reach(spark: SparkSession, tables) -> DataFrame:
+def promotion_reach(spark: SparkSession, tables: Tables) -> DataFrame:
     """Distinct customers reached by each promotion name, most reached first; ids sharing a
     name merge and unused promotions are absent."""
     t = as_tables(spark, tables)
@@ -28,7 +28,11 @@ def promotion_reach(spark: SparkSession, tables) -> DataFrame:
     return reach.orderBy(F.col("count").desc(), F.col("promotion_name").asc_nulls_last())
 
 
-def approx_promotion_reach(spark: SparkSession, tables, lg_k: int = SKETCH_LG_K) -> DataFrame:
+def approx_promotion_reach(
+    spark: SparkSession,
+    tables: Tables,
+    lg_k: int = SKETCH_LG_K,
+) -> DataFrame:
     """Estimated distinct customers per promotion name from HyperLogLog sketches."""
     t = as_tables(spark, tables)
     reach = _promotion_links(t).groupBy("promotion_name").agg(
@@ -38,7 +42,10 @@ def approx_promotion_reach(spark: SparkSession, tables, lg_k: int = SKETCH_LG_K)
 
 
 def top_promotions_per_store(
-    spark: SparkSession, tables, k: int = 10, output_rows_per_bucket: int = 1_000_000
+    spark: SparkSession,
+    tables: Tables,
+    k: int = 10,
+    output_rows_per_bucket: int = 1_000_000,
 ) -> DataFrame:
     """The ``k`` promotion names reaching most distinct customers of each store.
 
@@ -65,7 +72,7 @@ def top_promotions_per_store(
     )
 
 
-def promotion_media_overlap(spark: SparkSession, tables) -> DataFrame:
+def promotion_media_overlap(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each promotion name and standard medium: the promotion's reached customers who
     use the medium, and their share of all customers the promotion reached.
 

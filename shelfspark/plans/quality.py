@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfspark.schema import CLOSED_LISTS, DIMENSIONS, REFERENCES, TABLE_SCHEMAS
 from shelfspark.session import work_dir
 from shelfspark.sinks.publish import publish
-from shelfspark.sources.tables import as_tables
+from shelfspark.sources.tables import Tables, as_tables
 
 def applicable_rules(table: str, columns: list[str]) -> list[str]:
     rules = ["null_key"]
@@ -105,7 +105,10 @@ def quarantine_rows(flagged: DataFrame, rules: list[str], table: str) -> DataFra
 
 
 def validate_retail_tables(
-    spark: SparkSession, tables, out: str | None = None, concurrent_jobs: int = 4
+    spark: SparkSession,
+    tables: Tables,
+    out: str | None = None,
+    concurrent_jobs: int = 4,
 ) -> DataFrame:
     """Report rule violations per table and rule, and set violating rows aside.
 

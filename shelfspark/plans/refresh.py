@@ -13,10 +13,12 @@ from shelfspark.plans import customers, sales, stores
 from shelfspark.plans.catalog import DASHBOARD_ANALYSES, run_analysis
 from shelfspark.session import checkpoint_root, work_dir
 from shelfspark.sinks.publish import is_published, publish
-from shelfspark.sources.tables import as_tables
+from shelfspark.sources.tables import Tables, as_tables
 
 
-def _shared_builders(spark: SparkSession, t, missing: set[str]) -> dict[str, Callable[[], DataFrame]]:
+def _shared_builders(
+    spark: SparkSession, t, missing: set[str]
+) -> dict[str, Callable[[], DataFrame]]:
     """Builders for the analyses that share an intermediate result.
 
     The per-store sales totals feed three tables and the per-store income-band counts three
@@ -39,7 +41,7 @@ def _shared_builders(spark: SparkSession, t, missing: set[str]) -> dict[str, Cal
 
 def dashboard_refresh(
     spark: SparkSession,
-    tables,
+    tables: Tables,
     out: str | None = None,
     names=DASHBOARD_ANALYSES,
     concurrent_jobs: int = 4,

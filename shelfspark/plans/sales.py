@@ -15,7 +15,7 @@ from shelfspark.functions.ordering import nulls_last
 from shelfspark.functions.time import delay_micros, hours_micros, month_start
 from shelfspark.operators.reshape import to_long
 from shelfspark.operators.shares import share_of_total
-from shelfspark.sources.tables import as_tables
+from shelfspark.sources.tables import Tables, as_tables
 
 MONEY = "decimal(28,4)"
 
@@ -24,7 +24,7 @@ def _known_store_sales(t) -> DataFrame:
     return t["sales_fact"].where(F.col("store_id").isNotNull())
 
 
-def store_totals(spark: SparkSession, tables) -> DataFrame:
+def store_totals(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per non-NULL store_id: sales rows and exact sums of store_sales and store_cost."""
     t = as_tables(spark, tables)
     return _known_store_sales(t).groupBy("store_id").agg(
@@ -66,7 +66,7 @@ def long_view(merged: DataFrame) -> DataFrame:
     return long.orderBy(block, F.col("store_id"))
 
 
-def sales_by_store(spark: SparkSession, tables) -> DataFrame:
+def sales_by_store(spark: SparkSession, tables: Tables) -> DataFrame:
     """Total sales per store for a bar chart; the id is text, NULL ids and totals dropped.
 
     Only the sales sum is computed: the optimizer prunes the unused aggregates.
@@ -74,12 +74,12 @@ def sales_by_store(spark: SparkSession, tables) -> DataFrame:
     return sales_view(store_totals(spark, tables))
 
 
-def costs_by_store(spark: SparkSession, tables) -> DataFrame:
+def costs_by_store(spark: SparkSession, tables: Tables) -> DataFrame:
     """Total cost of goods per store for a bar chart; the id is text, NULLs dropped."""
     return costs_view(store_totals(spark, tables))
 
 
-def sales_and_costs_by_store(spark: SparkSession, tables) -> DataFrame:
+def sales_and_costs_by_store(spark: SparkSession, tables: Tables) -> DataFrame:
     """Stores with both totals non-NULL: (store_id text, total_sales, total_costs).
 
     One scan and one aggregate produce both totals, where joining the two per-store
@@ -88,13 +88,13 @@ def sales_and_costs_by_store(spark: SparkSession, tables) -> DataFrame:
     return merged_view(store_totals(spark, tables))
 
 
-def sales_costs_long(spark: SparkSession, tables) -> DataFrame:
+def sales_costs_long(spark: SparkSession, tables: Tables) -> DataFrame:
     """Sales and cost totals in long form, for a grouped bar chart: two rows per store with
     both totals, all ``total_sales`` rows first."""
     return long_view(sales_and_costs_by_store(spark, tables))
 
 
-def store_sales_share(spark: SparkSession, tables) -> DataFrame:
+def store_sales_share(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each store's total sales and its share of the chain's total, largest first.
 
     The grand total is a one-row aggregate broadcast to every row; it is taken over the
@@ -113,7 +113,7 @@ def store_sales_share(spark: SparkSession, tables) -> DataFrame:
     )
 
 
-def sales_by_country(spark: SparkSession, tables) -> DataFrame:
+def sales_by_country(spark: SparkSession, tables: Tables) -> DataFrame:
     """Sales, costs, rows and selling stores per recorded sales_country (exact text)."""
     t = as_tables(spark, tables)
     per_store = t["sales_fact"].groupBy("sales_country", "store_id").agg(
@@ -130,7 +130,7 @@ def sales_by_country(spark: SparkSession, tables) -> DataFrame:
     return per_country.orderBy(F.col("sales_rows").desc(), *nulls_last("sales_country"))
 
 
-def sales_by_store_type_state(spark: SparkSession, tables) -> DataFrame:
+def sales_by_store_type_state(spark: SparkSession, tables: Tables) -> DataFrame:
     """Sales, costs and rows per store type and state, joining sales to the directory.
 
     Sales are first reduced to one row per store, so the join to store_info moves one row
@@ -153,7 +153,7 @@ def sales_by_store_type_state(spark: SparkSession, tables) -> DataFrame:
     )
 
 
-def monthly_store_sales(spark: SparkSession, tables) -> DataFrame:
+def monthly_store_sales(spark: SparkSession, tables: Tables) -> DataFrame:
     """Sales and cost totals per store and UTC calendar month of sale, for trend charts."""
     t = as_tables(spark, tables)
     monthly = (
@@ -169,7 +169,11 @@ def monthly_store_sales(spark: SparkSession, tables) -> DataFrame:
     return monthly.orderBy("store_id", "sale_month")
 
 
-def late_arrivals_by_store(spark: SparkSession, tables, lateness_hours: float = 48) -> DataFrame:
+def late_arrivals_by_store(
+    spark: SparkSession,
+    tables: Tables,
+    lateness_hours: float = 48,
+) -> DataFrame:
     """Feed monitor: per store, rows that reached the warehouse more than ``lateness_hours``
     after the sale, all rows, and the longest delay in whole seconds."""
     t = as_tables(spark, tables)
@@ -195,7 +199,7 @@ def late_arrivals_by_store(spark: SparkSession, tables, lateness_hours: float =
     ).orderBy(F.col("late_rows").desc(), F.col("store_id").asc_nulls_last())
 
 
-def store_margin(spark: SparkSession, tables) -> DataFrame:
+def store_margin(spark: SparkSession, tables: Tables) -> DataFrame:
     """Gross margin per store: sales minus cost of goods, and the margin as a fraction of
     sales, for stores whose sales and cost totals are both known. Largest margin first."""
     totals = store_totals(spark, tables).where(
@@ -213,7 +217,7 @@ def store_margin(spark: SparkSession, tables) -> DataFrame:
     ).orderBy(F.col("gross_margin").desc(), F.col("store_id").asc())
 
 
-def refunds_by_store(spark: SparkSession, tables) -> DataFrame:
+def refunds_by_store(spark: SparkSession, tables: Tables) -> DataFrame:
     """Refund lines (negative store_sales) per store: their number, the amount refunded, all
     lines of the store and the refunds' share of them. Stores without refunds are absent."""
     t = as_tables(spark, tables)
@@ -237,7 +241,7 @@ def refunds_by_store(spark: SparkSession, tables) -> DataFrame:
     ).orderBy(F.col("refunded_amount").desc(), F.col("store_id").asc())
 
 
-def redelivered_sales_by_store(spark: SparkSession, tables) -> DataFrame:
+def redelivered_sales_by_store(spark: SparkSession, tables: Tables) -> DataFrame:
     """Feed monitor: per store (NULL being one), the till lines delivered more than once
     and the surplus rows they add. A repeated sale_id is an exact copy, so its store is
     the same on every delivery."""
@@ -252,7 +256,7 @@ def redelivered_sales_by_store(spark: SparkSession, tables) -> DataFrame:
     return repeated.orderBy(F.col("extra_rows").desc(), F.col("store_id").asc_nulls_last())
 
 
-def store_margin_trend(spark: SparkSession, tables) -> DataFrame:
+def store_margin_trend(spark: SparkSession, tables: Tables) -> DataFrame:
     """Gross margin per store and UTC calendar month of sale, for months whose sales and
     cost totals are both known: whether a store's margin is eroding over the year."""
     t = as_tables(spark, tables)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.plans.media import SKETCH_LG_K, approx_distinct
 from shelfspark.plans.sales import MONEY
-from shelfspark.sources.tables import as_tables
+from shelfspark.sources.tables import Tables, as_tables
 
 LOCATION_COLUMNS = (
     "store_id",
@@ -19,7 +19,7 @@ LOCATION_COLUMNS = (
 )
 
 
-def store_locations(spark: SparkSession, tables) -> DataFrame:
+def store_locations(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each store's directory row with every country it sells in; stores without sales
     appear once with a NULL country.
 
@@ -43,13 +43,13 @@ def cities_view(locations: DataFrame) -> DataFrame:
     return located.groupBy("store_city", "store_state").agg(F.count(F.lit(1)).alias("count"))
 
 
-def stores_per_city(spark: SparkSession, tables) -> DataFrame:
+def stores_per_city(spark: SparkSession, tables: Tables) -> DataFrame:
     """Store-and-country rows per (city, state) for placing stores on a map; rows with a
     NULL city or state are left out."""
     return cities_view(store_locations(spark, tables))
 
 
-def store_scorecard(spark: SparkSession, tables) -> DataFrame:
+def store_scorecard(spark: SparkSession, tables: Tables) -> DataFrame:
     """One row per store_info row: sales rows, sales and cost totals, distinct linked
     customers and distinct stocked foods.
 
@@ -98,7 +98,11 @@ def store_scorecard(spark: SparkSession, tables) -> DataFrame:
     )
 
 
-def approx_store_customers(spark: SparkSession, tables, lg_k: int = SKETCH_LG_K) -> DataFrame:
+def approx_store_customers(
+    spark: SparkSession,
+    tables: Tables,
+    lg_k: int = SKETCH_LG_K,
+) -> DataFrame:
     """Estimated distinct linked customers per store (NULL store included)."""
     t = as_tables(spark, tables)
     return t["customer_store"].groupBy("store_id").agg(

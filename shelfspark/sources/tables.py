@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.schema import TABLE_SCHEMAS
 
+# What every analysis accepts as its tables: a folder of ``<table>.parquet`` datasets, or a
+# mapping from table name to DataFrame (such as ``RetailTables``).
+Tables = str | Mapping[str, DataFrame]
+
 
 def table_path(folder: str, name: str, suffix: str = ".parquet") -> str:
     """Where a table lives inside a data folder: ``<folder>/<name><suffix>``."""
@@ -70,7 +74,7 @@ def load_tables(spark: SparkSession, folder: str) -> RetailTables:
     return RetailTables(spark, folder=folder)
 
 
-def as_tables(spark: SparkSession, tables: str | Mapping[str, DataFrame]) -> RetailTables:
+def as_tables(spark: SparkSession, tables: Tables) -> RetailTables:
     """Accept a folder path, a :class:`RetailTables` or a plain ``{name: DataFrame}`` dict."""
     if isinstance(tables, RetailTables):
         return tables
@@ -79,7 +83,7 @@ def as_tables(spark: SparkSession, tables: str | Mapping[str, DataFrame]) -> Ret
     return RetailTables(spark, frames=tables)
 
 
-def register_views(spark: SparkSession, tables: str | Mapping[str, DataFrame]) -> RetailTables:
+def register_views(spark: SparkSession, tables: Tables) -> RetailTables:
     """Expose every retail table as a temporary view under its own name."""
     t = as_tables(spark, tables)
     for name in TABLE_SCHEMAS:

@@ -18,11 +18,14 @@ from pyspark.sql import types as T
 
 from shelfspark.schema import TABLE_SCHEMAS
 from shelfspark.sinks.publish import _fs, path_exists, publish
-from shelfspark.sources.tables import as_tables
+from shelfspark.sources.tables import Tables, as_tables
 
 
 def stream_table(
-    spark: SparkSession, tables, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    tables: Tables,
+    name: str,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Read retail table ``name`` of a folder-backed table set as a stream of its files.
 

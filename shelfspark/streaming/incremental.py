@@ -10,6 +10,7 @@ from shelfspark.functions.time import utc_date
 from shelfspark.schema import SALES_FACT
 from shelfspark.session import work_dir
 from shelfspark.sinks.publish import path_exists
+from shelfspark.sources.tables import Tables
 from shelfspark.streaming.feeds import stream_table
 
 SALE_COLUMNS = [f.name for f in SALES_FACT.fields]
@@ -46,7 +47,7 @@ def merge_new_sales(spark: SparkSession, batch: DataFrame, target: str) -> None:
 
 def start_incremental_sales_load(
     spark: SparkSession,
-    tables,
+    tables: Tables,
     out: str,
     trigger_interval: str = "5 minutes",
     max_files_per_trigger: int | None = None,
@@ -65,7 +66,7 @@ def start_incremental_sales_load(
 
 def incremental_sales_load(
     spark: SparkSession,
-    tables,
+    tables: Tables,
     out: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfspark.session import work_dir
-from shelfspark.sources.tables import as_tables
+from shelfspark.sources.tables import Tables, as_tables
 from shelfspark.streaming.feeds import latest_per_key, run_available, stream_table
 
 MEDIA_REACH_SCHEMA = T.StructType(
@@ -19,8 +19,7 @@ PROMOTION_REACH_SCHEMA = T.StructType(
 )
 
 
-def media_reach_stream(
-    spark: SparkSession, tables, max_files_per_trigger: int | None = None
+def media_reach_stream(spark: SparkSession, tables: Tables, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The streaming aggregate behind ``stream_media_reach``."""
     links = stream_table(spark, tables, "customer_media", max_files_per_trigger)
@@ -29,7 +28,9 @@ def media_reach_stream(
 
 
 def promotion_reach_stream(
-    spark: SparkSession, tables, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    tables: Tables,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The streaming aggregate behind ``stream_promotion_reach``."""
     t = as_tables(spark, tables)
@@ -40,7 +41,10 @@ def promotion_reach_stream(
 
 
 def stream_media_reach(
-    spark: SparkSession, tables, out: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    tables: Tables,
+    out: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Distinct customers per medium over customer_media read as a stream.
 
@@ -53,7 +57,10 @@ def stream_media_reach(
 
 
 def stream_promotion_reach(
-    spark: SparkSession, tables, out: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    tables: Tables,
+    out: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Distinct customers per promotion name over customer_promo read as a stream, joined to
     the promotion table (a small fixed table, broadcast to the stream)."""

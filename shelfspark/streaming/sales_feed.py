@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from shelfspark.functions.time import delay_micros, delay_seconds, hours_micros, utc_date
 from shelfspark.plans.sales import MONEY
 from shelfspark.session import work_dir
+from shelfspark.sources.tables import Tables
 from shelfspark.streaming.feeds import latest_per_key, run_available, stream_table
 
 STORE_SALES_SCHEMA = T.StructType(
@@ -40,7 +41,7 @@ def _totals(df: DataFrame, *keys) -> DataFrame:
 
 def store_totals_stream(
     spark: SparkSession,
-    tables,
+    tables: Tables,
     max_files_per_trigger: int | None = None,
     redelivery_window: str | None = None,
 ) -> DataFrame:
@@ -60,7 +61,7 @@ def store_totals_stream(
 
 def stream_sales_by_store(
     spark: SparkSession,
-    tables,
+    tables: Tables,
     out: str | None = None,
     max_files_per_trigger: int | None = None,
     redelivery_window: str | None = None,
@@ -84,7 +85,7 @@ def stream_sales_by_store(
 
 def daily_totals_stream(
     spark: SparkSession,
-    tables,
+    tables: Tables,
     lateness_hours: float = 48,
     max_files_per_trigger: int | None = None,
     feed_disorder_seconds: int = 0,
@@ -118,7 +119,7 @@ def daily_totals_stream(
 
 def stream_daily_store_sales(
     spark: SparkSession,
-    tables,
+    tables: Tables,
     out: str | None = None,
     lateness_hours: float = 48,
     max_files_per_trigger: int | None = None,
