@@ -272,3 +272,12 @@ def test_export_renders_nulls_empty(spark, odd, scratch):
     ]
     assert got[1:] == expected
     assert any(r.brand_name is None for r in rows) and any(",," in line for line in got)
+
+
+def test_bounds_of_an_empty_table(spark):
+    url = f"jdbc:derby:memory:empty_{uuid.uuid4().hex[:10]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    spark.createDataFrame([], SALES_FACT).write.jdbc(url, "SALES_FACT", properties=props)
+    assert jdbc.partition_bounds(spark, url, "SALES_FACT", '"sale_id"', props) == (0, 0)
+    got = jdbc.load_jdbc_table(spark, url, "SALES_FACT", "sale_id", 0, 0, 1, properties=props)
+    assert got.count() == 0 and got.schema == SALES_FACT

@@ -164,3 +164,11 @@ def test_continuous_incremental_load(spark, sf001, scratch, duck):
         query.stop()
     stored = spark.read.parquet(os.path.join(out, "sales")).select(*incremental.SALE_COLUMNS)
     assert_same_rows(spark_rows(stored), duck_rows(duck, sql_statement("distinct_sales")))
+
+
+def test_compacting_an_empty_changelog(spark, scratch):
+    from shelfspark.streaming.feeds import compact_changelog, latest_per_key
+
+    changes = os.path.join(scratch, "changes")
+    assert compact_changelog(spark, changes, ["store_id"], sales_feed.STORE_SALES_SCHEMA) is None
+    assert latest_per_key(spark, changes, ["store_id"], sales_feed.STORE_SALES_SCHEMA).count() == 0
