@@ -6,6 +6,6 @@ folder holding one Parquet dataset per retail table (``<folder>/<table>.parquet`
 DataFrames; nothing is collected to the driver by the library.
 """
 
-from shelfspark.sources.tables import RetailTables, as_tables, load_tables
+from shelfspark.sources.tables import RetailTables, Tables, as_tables, load_tables
 
-__all__ = ["RetailTables", "as_tables", "load_tables"]
+__all__ = ["RetailTables", "Tables", "as_tables", "load_tables"]

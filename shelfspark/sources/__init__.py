@@ -2,6 +2,7 @@
 
 from shelfspark.sources.tables import (
     RetailTables,
+    Tables,
     as_tables,
     load_tables,
     read_table,
@@ -9,4 +10,4 @@ from shelfspark.sources.tables import (
     table_path,
 )
 
-__all__ = ["RetailTables", "as_tables", "load_tables", "read_table", "register_views", "table_path"]
+__all__ = ["RetailTables", "Tables", "as_tables", "load_tables", "read_table", "register_views", "table_path"]
