@@ -10,4 +10,12 @@ from shelfspark.sources.tables import (
     table_path,
 )
 
-__all__ = ["RetailTables", "Tables", "as_tables", "load_tables", "read_table", "register_views", "table_path"]
+__all__ = [
+    "RetailTables",
+    "Tables",
+    "as_tables",
+    "load_tables",
+    "read_table",
+    "register_views",
+    "table_path",
+]
