@@ -22,7 +22,7 @@ SHARE = 1.5
 # Times that a document may be repeated.
 EPOCHS = 2
 # Documents in one hash range of a source.
-RANGE_ROWS = 50_000
+RANGE_ROWS = 2_000
 
 WORD = r"[^\x20\x09-\x0D]+"
 

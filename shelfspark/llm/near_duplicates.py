@@ -8,13 +8,14 @@ similarity closely, so most pairs that meet in a band by accident are refused by
 What is left is decided on the full sets.
 
 Groups of copies cost time in proportion to their size. Equal sets count as one; in every band
-bucket the members are first compared with one hub, the member that meets most others, and
-only members still in different groups after that are compared with each other.
+bucket the members are first compared with one hub, the member that meets most others, then
+with a few that are drawn at random. Only members still in different groups after that are
+compared with each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ from shelfspark.sources.tables import table_path
 
 BANDS, ROWS = 40, 5
 SKETCH_BITS = 512
+# Members that each member of an undecided bucket is compared with before all others.
+DRAWS = 4
 SKETCH_SCHEMA = "doc_id long, n_shingles long, set_hash binary, bands array<long>, odd array<long>"
 
 _rng = np.random.default_rng(20)
@@ -135,10 +138,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 2, percent: int = 80)
         .where("a <> b")
     )
     groups = connected_components(_confirmed(tested, docs, shingle_words, percent).unionByName(copies))
-    rest = _pairs_between_groups(members, groups, nodes, percent).join(tested, ["a", "b"], "left_anti")
-    rest, found = measured(rest, "pairs")
-    if found["rows"]:
-        groups = _merged(groups, _confirmed(rest, docs, shingle_words, percent))
+    for pairs_of in (_drawn_pairs, _all_pairs):
+        pairs = pairs_of(_open_buckets(members, groups, nodes), percent).join(tested, ["a", "b"], "left_anti")
+        pairs, found = measured(pairs, "pairs")
+        if not found["rows"]:
+            break
+        groups = written(_merged(groups, _confirmed(pairs, docs, shingle_words, percent)), "groups")
+        tested = tested.unionByName(pairs)
     return (
         sketches.select("doc_id", "n_shingles")
         .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -178,8 +184,8 @@ def _ordered(pairs: DataFrame, x: str, y: str) -> DataFrame:
     return pairs.where(F.col(x) != F.col(y)).select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
 
 
-def _pairs_between_groups(members: DataFrame, groups: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a bucket, are in different groups and look similar by their sketches."""
+def _open_buckets(members: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Members of buckets that still hold different groups, with their sketches."""
     labelled = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
@@ -190,18 +196,38 @@ def _pairs_between_groups(members: DataFrame, groups: DataFrame, nodes: DataFram
         .select("key")
     )
     rows = labelled.join(open_keys, "key").join(nodes.select("doc_id", "n_shingles", "odd"), "doc_id")
-    rows = written(rows, "open-buckets")
+    return written(rows, "open-buckets")
+
+
+def _drawn_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """Similar pairs of members with a few others that are drawn anew for each bucket.
+
+    A document that is too far from a hub meets many members of its group this way, at a cost in
+    proportion to the members.
+    """
+    member = F.struct("doc_id", "component", "n_shingles", "odd")
+    draws = [F.min_by(member, F.xxhash64("key", "doc_id", F.lit(i))) for i in range(DRAWS)]
+    drawn = rows.groupBy("key").agg(F.array_distinct(F.array(*draws)).alias("drawn"))
+    near = F.filter("drawn", lambda other: _similar(lambda name: F.col(name), lambda name: other[name], percent))
+    pairs = rows.join(drawn, "key").select("doc_id", F.explode(near).alias("other"))
+    return _ordered(pairs.select("doc_id", F.col("other.doc_id").alias("other")), "doc_id", "other")
+
+
+def _all_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """All similar pairs that share a bucket and are in different groups."""
     x, y = rows.alias("x"), rows.alias("y")
-    # Sampling and folding err by 0.3 once in a billion pairs at the least similarity asked for.
-    most = differing_bits(max(percent / 100 - 0.3, 0))
-    similar = (
-        (F.col("x.key") == F.col("y.key"))
-        & (F.col("x.doc_id") < F.col("y.doc_id"))
-        & (F.col("x.component") != F.col("y.component"))
-        & _sizes_allow(F.col("x.n_shingles"), F.col("y.n_shingles"), percent)
-        & (sum(F.bit_count(F.col("x.odd")[i].bitwiseXOR(F.col("y.odd")[i])) for i in range(SKETCH_BITS // 64)) <= most)
-    )
-    return x.join(y, similar).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+    similar = _similar(lambda name: F.col(f"x.{name}"), lambda name: F.col(f"y.{name}"), percent)
+    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.doc_id") < F.col("y.doc_id")) & similar)
+    return pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+
+
+def _similar(x: Callable[[str], Column], y: Callable[[str], Column], percent: int) -> Column:
+    """Whether two members of different groups may be similar, by their sizes and sketches."""
+    # Sampling and folding err by 0.04 on average, so by 0.2 once in some million pairs.
+    most = differing_bits(max(percent / 100 - 0.2, 0))
+    differing = sum(F.bit_count(x("odd")[i].bitwiseXOR(y("odd")[i])) for i in range(SKETCH_BITS // 64))
+    sizes = _sizes_allow(x("n_shingles"), y("n_shingles"), percent)
+    return (x("component") != y("component")) & sizes & (differing <= most)
 
 
 def _sizes_allow(n: Column, m: Column, percent: int) -> Column:
