@@ -81,6 +81,8 @@ def codewords(languages: int) -> np.ndarray:
     Up to six languages get every way of parting them in two as a bit. For more, the bits
     are the most spread out of many random choices.
     """
+    if not languages:
+        return np.zeros((0, 0), int)
     if languages <= 6:
         splits = [{0, *rest} for n in range(languages - 1) for rest in combinations(range(1, languages), n)]
         return np.array([[1 if row in split else -1 for split in splits] for row in range(languages)]).reshape(languages, -1)

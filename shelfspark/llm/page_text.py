@@ -37,6 +37,8 @@ BOILERPLATE_NAME = re.compile(
     re.I,
 )
 BOILERPLATE_ROLE = re.compile(r"\brole\s*=\s*[\"']?(?:navigation|banner|contentinfo|complementary|search|alert|dialog)\b", re.I)
+# An article of its own that answers the main one.
+COMMENT_NAME = re.compile(r"(?:^|\s)(?:comment|reply)(?:\s|$)", re.I)
 _NAMES = re.compile(r"\b(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 ARTICLE = frozenset(("article", "main"))
 # Siblings with this share of the container's points are part of the article.
@@ -85,9 +87,9 @@ class Page:
         if tag in VOID:
             return
         names = " ".join("".join(name) for name in _NAMES.findall(attributes)) if attributes.strip() else ""
-        boilerplate = tag in BOILERPLATE or tag not in ARTICLE and tag != "body" and bool(
-            names and BOILERPLATE_NAME.search(names) or attributes and BOILERPLATE_ROLE.search(attributes)
-        )
+        # Themes name a whole page after its sidebar or menu, so few names count on its main elements.
+        unwanted = COMMENT_NAME if tag in ARTICLE or tag == "body" else BOILERPLATE_NAME
+        boilerplate = tag in BOILERPLATE or bool(unwanted.search(names)) or bool(BOILERPLATE_ROLE.search(attributes))
         self.parents.append(self._open[-1])
         self.tags.append(tag)
         self.skipped.append(self.skipped[self._open[-1]] or boilerplate)
@@ -119,13 +121,13 @@ class Page:
     def article(self) -> set[int]:
         """The elements whose text is the article."""
         scores = self.scores()
-        best = max(range(len(scores)), key=lambda i: (scores[i], -i))
         # A page that marks its article says where it begins and ends.
-        above = best
-        while above > 0:
-            if self.tags[above] in ARTICLE:
-                return {above}
-            above = self.parents[above]
+        marked = [tag in ARTICLE and i for i, tag in enumerate(self.tags)]
+        for i in range(1, len(marked)):
+            marked[i] = marked[i] or marked[self.parents[i]]
+        best = max(range(len(scores)), key=lambda i: (bool(marked[i]) and scores[i] > 0, scores[i], -i))
+        if marked[best]:
+            return {marked[best]}
         enough = SIBLING_SHARE * scores[best]
         return {best} | {i for i, parent in enumerate(self.parents) if parent == self.parents[best] and scores[i] >= enough > 0}
 
