@@ -36,7 +36,13 @@ def _parser() -> argparse.ArgumentParser:
     for cmd in sub.choices.values():
         if cmd.prog.endswith(" list"):
             continue
-        cmd.add_argument("--tables", required=True, help="folder holding <table>.parquet")
+        source = cmd.add_mutually_exclusive_group(required=True)
+        source.add_argument("--tables", help="folder holding <table>.parquet")
+        if not cmd.prog.endswith(" ingest"):
+            source.add_argument("--database", metavar="URL", help="JDBC URL of the retail database")
+            cmd.add_argument(
+                "--property", action="append", default=[], metavar="NAME=VALUE", help="a JDBC connection property"
+            )
         cmd.add_argument("--out", required=True, help="output folder (or file folder for export)")
         cmd.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"])
     return p
@@ -50,6 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     from shelfspark.session import build_session
     from shelfspark.sinks.publish import publish
     from shelfspark.sources import ingest
+    from shelfspark.sources.jdbc import database_tables
 
     args = _parser().parse_args(argv)
     if args.command == "list":
@@ -58,18 +65,22 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     # Batch runs are headless: no web UI; stage and task times go to the event log if enabled.
     spark = build_session("shelfspark", conf={"spark.ui.enabled": "false"})
+    tables = args.tables
+    if tables is None:
+        properties = dict(item.split("=", 1) for item in args.property)
+        tables = database_tables(spark, args.database, properties)
     if args.command == "run":
-        df = catalog.run_analysis(spark, args.tables, args.name)
+        df = catalog.run_analysis(spark, tables, args.name)
         options = {"header": "true"} if args.format == "csv" else {}
-        publish(spark, df, args.out, fmt=args.format, options=options)
+        publish(spark, df, args.out, fmt=args.format, options=options, replace=True)
     elif args.command == "sql":
-        publish(spark, adhoc.run_readonly_sql(spark, args.tables, args.text), args.out, fmt=args.format)
+        publish(spark, adhoc.run_readonly_sql(spark, tables, args.text), args.out, fmt=args.format, replace=True)
     elif args.command == "export":
-        catalog.export_query_csv(spark, args.tables, args.name, args.out)
+        catalog.export_query_csv(spark, tables, args.name, args.out)
     elif args.command == "refresh":
-        refresh.dashboard_refresh(spark, args.tables, args.out).show(100, truncate=False)
+        refresh.dashboard_refresh(spark, tables, args.out).show(100, truncate=False)
     elif args.command == "validate":
-        quality.validate_retail_tables(spark, args.tables, args.out).show(100, truncate=False)
+        quality.validate_retail_tables(spark, tables, args.out).show(100, truncate=False)
     elif args.command == "ingest":
         ingest.ingest_retail_tables(spark, args.tables, args.out).show(100, truncate=False)
     return 0

@@ -1,7 +1,7 @@
 """Reusable DataFrame operators behind the analyses."""
 
 from shelfspark.operators.dominant import dominant_label, majority_of_two
-from shelfspark.operators.links import hot_keys, link_weights, skew_split_join
+from shelfspark.operators.links import join_folded, link_weights
 from shelfspark.operators.pairs import pairs_within_groups
 from shelfspark.operators.reshape import conditional_sums, other_sum, to_long
 from shelfspark.operators.shares import share_of_total, share_within, with_grand_total
@@ -10,14 +10,13 @@ from shelfspark.operators.topk import top_k_per_group
 __all__ = [
     "conditional_sums",
     "dominant_label",
-    "hot_keys",
+    "join_folded",
     "link_weights",
     "majority_of_two",
     "other_sum",
     "pairs_within_groups",
     "share_of_total",
     "share_within",
-    "skew_split_join",
     "to_long",
     "top_k_per_group",
     "with_grand_total",

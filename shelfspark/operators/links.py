@@ -20,69 +20,24 @@ def link_weights(df: DataFrame, cols: Sequence[str], weight: str = "w") -> DataF
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(weight))
 
 
-def hot_keys(df: DataFrame, key: str, hot_share: float) -> DataFrame:
-    """Keys that hold more than ``hot_share`` of the rows of ``df``, with their row counts
-    (``_key_rows``).
-
-    There can be at most ``1 / hot_share`` such keys, which bounds the result's size and
-    makes it safe to broadcast. Built lazily from two aggregates; nothing is collected.
-    """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_key_rows"))
-    total = counts.agg(F.sum("_key_rows").alias("_all_rows"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("_key_rows") > F.col("_all_rows") * F.lit(float(hot_share)))
-        .select(key, "_key_rows")
-    )
-
-
-def skew_split_join(
-    big: DataFrame,
-    small: DataFrame,
-    key: str,
-    spread_cols: Sequence[str],
-    output_rows_per_bucket: int = 1_000_000,
-    max_buckets: int = 4096,
-    hot_share: float = 0.001,
-) -> DataFrame:
-    """Inner equi-join on ``key`` that spreads each hot key over several tasks.
-
-    A key is hot when it holds more than ``hot_share`` of ``big``'s rows. The key's join
-    output (its rows in ``big`` times its rows in ``small``) is split into
-    ``ceil(output / output_rows_per_bucket)`` buckets, at most ``max_buckets``: its rows in
-    ``big`` are dealt to the buckets by a hash of ``spread_cols`` (deterministic, so a task
-    re-run after an executor loss rebuilds the same buckets) and its rows in ``small`` are
-    copied into every bucket. Other keys stay in bucket 0 and join as usual. The output
-    equals ``big.join(small, key)``; only the work per task changes. Use it where one key's
-    matches multiply: a customer linked to many stores and many media makes stores x media
-    joined rows, all in one task without the split.
+def join_folded(links: DataFrame, key: str, *attributes: DataFrame) -> DataFrame:
+    """Inner join of ``links`` with tables of few rows per ``key``, however hot a key is.
+
+    Each attribute table is folded into one array row per key, so the joins on ``key`` add no
+    rows. The joined links are then dealt out by all their columns before the arrays are
+    unfolded: the rows that a key multiplies into are made wherever its links lie, not in
+    one task. An attribute table should have a bounded number of rows per key, such as the
+    media a customer uses.
     """
-    if output_rows_per_bucket < 1 or max_buckets < 1:
-        raise ValueError("output_rows_per_bucket and max_buckets must be at least 1")
-    hot = hot_keys(big, key, hot_share)
-    # Only the hot keys' rows of ``small`` are counted: a semi-join with the bounded hot list
-    # drops every other row before the aggregate's shuffle.
-    small_rows = (
-        small.join(F.broadcast(hot.select(key)), key, "left_semi")
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_small_rows"))
-    )
-    sized = F.broadcast(hot).join(small_rows, key, "left")
-    output = F.col("_key_rows") * F.coalesce(F.col("_small_rows"), F.lit(1))
-    buckets = F.least(F.ceil(output / F.lit(output_rows_per_bucket)), F.lit(max_buckets))
-    plan = F.broadcast(sized.select(key, buckets.cast("int").alias("_buckets")))
-    n = F.coalesce(F.col("_buckets"), F.lit(1))
-    big_tagged = (
-        big.join(plan, key, "left")
-        .withColumn(
-            "_salt",
-            F.pmod(F.xxhash64(*[F.col(c) for c in spread_cols]), n.cast("long")).cast("int"),
-        )
-        .drop("_buckets")
-    )
-    small_tagged = (
-        small.join(plan, key, "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), n - F.lit(1))))
-        .drop("_buckets")
-    )
-    return big_tagged.join(small_tagged, [key, "_salt"], "inner").drop("_salt")
+    joined = links
+    for i, table in enumerate(attributes):
+        columns = [c for c in table.columns if c != key]
+        folded = table.groupBy(key).agg(F.collect_list(F.struct(*columns)).alias(f"_folded_{i}"))
+        joined = joined.join(folded, key)
+    # A given number of partitions keeps them from being merged for the little they hold yet.
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    joined = joined.repartition(parts, *links.columns)
+    for i, table in enumerate(attributes):
+        columns = [c for c in joined.columns if c != f"_folded_{i}"]
+        joined = joined.select(*columns, F.inline(f"_folded_{i}"))
+    return joined

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 
+from py4j.java_gateway import is_instance_of
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,8 +33,9 @@ ORDER BY total_sales DESC NULLS LAST, si.store_type NULLS LAST
 
 _TRAILING_END = re.compile(r";\s*(--[^\n]*)?\s*$")
 
-# Plan fragments of queries that reach outside the tables: external scripts and reflection.
-_FORBIDDEN_IN_PLAN = ("ScriptTransformation", "reflect(", "java_method(", "try_reflect(")
+# Plan nodes of queries that reach outside the tables: external scripts and reflection.
+_FORBIDDEN_NODES = ("ScriptTransformation", "Reflect")
+_PLAN_CLASS = "org.apache.spark.sql.catalyst.plans.QueryPlan"
 
 # Session settings applied while the user's text is parsed and analysed.
 _QUERY_SETTINGS = {
@@ -54,6 +56,20 @@ def _body(text: str) -> str:
     return body
 
 
+def _reaches_outside(spark: SparkSession, plan) -> bool:
+    """Walk an analysed plan with its expressions and subqueries, looking for forbidden nodes."""
+    nodes = [plan]
+    while nodes:
+        node = nodes.pop()
+        if any(name in node.getClass().getSimpleName() for name in _FORBIDDEN_NODES):
+            return True
+        parts = [node.children()]
+        if is_instance_of(spark.sparkContext._gateway, node, _PLAN_CLASS):
+            parts += [node.expressions(), node.subqueries()]
+        nodes += [part.apply(i) for part in parts for i in range(part.size())]
+    return False
+
+
 def run_readonly_sql(spark: SparkSession, tables: Tables, text: str) -> DataFrame:
     """Run one user query over the retail tables (registered as views) and return its rows
     as a lazy DataFrame; refuse anything that is not a single query.
@@ -68,7 +84,7 @@ def run_readonly_sql(spark: SparkSession, tables: Tables, text: str) -> DataFram
         spark.conf.set(key, value)
     try:
         df = spark.sql(wrapped)
-        plan = df._jdf.queryExecution().analyzed().toString()
+        forbidden = _reaches_outside(spark, df._jdf.queryExecution().analyzed())
     except ParseException as e:
         raise NotAQueryError(f"only a single read-only query is accepted: {e}") from None
     finally:
@@ -77,7 +93,7 @@ def run_readonly_sql(spark: SparkSession, tables: Tables, text: str) -> DataFram
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
-    if any(fragment in plan for fragment in _FORBIDDEN_IN_PLAN):
+    if forbidden:
         raise NotAQueryError("queries may not run external scripts or Java methods")
     return df
 

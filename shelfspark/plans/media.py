@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.operators.links import link_weights, skew_split_join
+from shelfspark.operators.links import join_folded, link_weights
 from shelfspark.operators.shares import share_within
 from shelfspark.operators.topk import top_k_per_group
 from shelfspark.schema import MEDIA_COLUMNS, MEDIA_TYPES
@@ -57,18 +57,22 @@ def media_usage(spark: SparkSession, tables: Tables) -> DataFrame:
     )
 
 
-def customer_media_promo_weights(t) -> DataFrame:
-    """(customer_id, media_type, promotion_name, w): for each customer, its media rows
-    times its promotion rows of each name (ids sharing a name merge).
+def _media_and_promo_weights(t) -> tuple[DataFrame, DataFrame]:
+    """Each customer's media rows per medium (``_wm``) and promotion rows per name (``_wp``).
 
-    A customer contributes at most (distinct media) x (distinct promotion names) rows, both
-    small closed sets, so even the house account stays a small group here.
+    Media and promotion names are small closed sets, so even the house account has few rows.
     """
     media = link_weights(t["customer_media"], ["customer_id", "media_type"], "_wm")
     promos = t["customer_promo"].join(
         t["promotion"].select("promotion_id", "promotion_name"), "promotion_id"
     )
-    names = link_weights(promos, ["customer_id", "promotion_name"], "_wp")
+    return media, link_weights(promos, ["customer_id", "promotion_name"], "_wp")
+
+
+def customer_media_promo_weights(t) -> DataFrame:
+    """(customer_id, media_type, promotion_name, w): for each customer, its media rows
+    times its promotion rows of each name (ids sharing a name merge)."""
+    media, names = _media_and_promo_weights(t)
     return media.join(names, "customer_id").select(
         "customer_id",
         "media_type",
@@ -77,32 +81,19 @@ def customer_media_promo_weights(t) -> DataFrame:
     )
 
 
-def top_media_promos_per_store(
-    spark: SparkSession,
-    tables: Tables,
-    k: int = 10,
-    output_rows_per_bucket: int = 1_000_000,
-) -> DataFrame:
+def top_media_promos_per_store(spark: SparkSession, tables: Tables, k: int = 10) -> DataFrame:
     """The ``k`` most frequent (medium, promotion name) pairs per store, counting joined
     customer_media x customer_promo x customer_store rows.
 
-    Each link is collapsed to weights and the media-promotion pairs are formed per customer
-    before the store links join in, so the counts are exact products of weights. The store
-    join is split for hot customers (``skew_split_join``): a customer linked to a large
-    share of all stores has its store links dealt over many tasks, each producing about
-    ``output_rows_per_bucket`` joined rows.
+    Each link is collapsed to weights first, so the counts are exact sums of weight
+    products. A customer's media and promotions ride along its store links as arrays and
+    are multiplied out only after the links are spread over all tasks (``join_folded``).
     """
     t = as_tables(spark, tables)
     stores = link_weights(t["customer_store"], ["customer_id", "store_id"], "_ws")
-    joined = skew_split_join(
-        stores,
-        customer_media_promo_weights(t),
-        "customer_id",
-        ["store_id"],
-        output_rows_per_bucket=output_rows_per_bucket,
-    )
+    joined = join_folded(stores, "customer_id", *_media_and_promo_weights(t))
     counts = joined.groupBy("store_id", "media_type", "promotion_name").agg(
-        F.sum(F.col("_ws") * F.col("w")).alias("customer_count")
+        F.sum(F.col("_ws") * F.col("_wm") * F.col("_wp")).alias("customer_count")
     )
     top = top_k_per_group(
         counts,

@@ -34,9 +34,9 @@ def sales_costs_page(spark: SparkSession, tables: Tables, out: str | None = None
     checkpoint_root(spark)
     totals = sales.store_totals(spark, tables).checkpoint(eager=True)
     merged = sales.merged_view(totals)
-    publish(spark, sales.sales_view(totals), f"{out}/sales_by_store")
-    publish(spark, sales.costs_view(totals), f"{out}/costs_by_store")
-    publish(spark, sales.long_view(merged), f"{out}/sales_costs_long")
+    publish(spark, sales.sales_view(totals), f"{out}/sales_by_store", replace=True)
+    publish(spark, sales.costs_view(totals), f"{out}/costs_by_store", replace=True)
+    publish(spark, sales.long_view(merged), f"{out}/sales_costs_long", replace=True)
     return merged
 
 
@@ -52,9 +52,9 @@ def customer_segment_page(spark: SparkSession, tables: Tables, out: str | None =
     t = as_tables(spark, tables)
     overall = customers.income_share(spark, t)
     band_counts = customers.store_band_counts(t).checkpoint(eager=True)
-    publish(spark, overall, f"{out}/income_share")
-    publish(spark, customers.share_view(band_counts), f"{out}/store_income_share")
-    publish(spark, customers.matrix_view(band_counts, shares=True), f"{out}/store_income_matrix")
+    publish(spark, overall, f"{out}/income_share", replace=True)
+    publish(spark, customers.share_view(band_counts), f"{out}/store_income_share", replace=True)
+    publish(spark, customers.matrix_view(band_counts, shares=True), f"{out}/store_income_matrix", replace=True)
     return overall
 
 
@@ -63,6 +63,6 @@ def store_map_page(spark: SparkSession, tables: Tables, out: str | None = None)
     number of such rows per city and state, which is returned."""
     out = out or work_dir(spark, "store_map_page")
     path = f"{out}/store_locations"
-    publish(spark, stores.store_locations(spark, tables), path)
+    publish(spark, stores.store_locations(spark, tables), path, replace=True)
     return stores.cities_view(spark.read.parquet(path))
 

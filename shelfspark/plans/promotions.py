@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.operators.links import skew_split_join
+from shelfspark.operators.links import join_folded
 from shelfspark.operators.topk import top_k_per_group
 from shelfspark.plans.media import SKETCH_LG_K, approx_distinct, customer_media_flags
 from shelfspark.schema import MEDIA_COLUMNS, MEDIA_TYPES
@@ -41,23 +41,16 @@ def approx_promotion_reach(
     return reach.orderBy(F.col("count").desc(), F.col("promotion_name").asc_nulls_last())
 
 
-def top_promotions_per_store(
-    spark: SparkSession,
-    tables: Tables,
-    k: int = 10,
-    output_rows_per_bucket: int = 1_000_000,
-) -> DataFrame:
+def top_promotions_per_store(spark: SparkSession, tables: Tables, k: int = 10) -> DataFrame:
     """The ``k`` promotion names reaching most distinct customers of each store.
 
-    Store links and promotion names are made distinct per customer and joined with hot
-    customers split over several tasks (``skew_split_join``).
+    Store links and promotion names are made distinct per customer and multiplied out
+    only after the links are spread over all tasks (``join_folded``).
     """
     t = as_tables(spark, tables)
     names = _promotion_links(t).select("customer_id", "promotion_name").distinct()
     stores = t["customer_store"].select("customer_id", "store_id").distinct()
-    joined = skew_split_join(
-        stores, names, "customer_id", ["store_id"], output_rows_per_bucket=output_rows_per_bucket
-    )
+    joined = join_folded(stores, "customer_id", names)
     counts = joined.groupBy("store_id", "promotion_name").agg(
         F.count(F.lit(1)).alias("customers")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.schema import CLOSED_LISTS, DIMENSIONS, REFERENCES, TABLE_SCHEMAS
 from shelfspark.session import work_dir
-from shelfspark.sinks.publish import publish
+from shelfspark.sinks.publish import JobRun
 from shelfspark.sources.tables import Tables, as_tables
 
 def applicable_rules(table: str, columns: list[str]) -> list[str]:
@@ -120,13 +120,12 @@ def validate_retail_tables(
     violating_rows (rows breaking the rule, each counted once) and total_rows.
     """
     out = out or work_dir(spark, "validate_retail_tables")
+    run = JobRun(spark, out)
     t = as_tables(spark, tables)
     checks = {table: rule_flags(t, table) for table in TABLE_SCHEMAS}
     with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
         done = [
-            pool.submit(
-                publish, spark, quarantine_rows(flagged, rules, table), f"{out}/quarantine/{table}"
-            )
+            pool.submit(run.publish, quarantine_rows(flagged, rules, table), f"quarantine/{table}")
             for table, (flagged, rules) in checks.items()
         ]
         for future in done:
@@ -150,5 +149,6 @@ def validate_retail_tables(
             )
         )
     report_path = f"{out}/report"
-    publish(spark, reduce(DataFrame.unionByName, reports), report_path)
+    run.publish(reduce(DataFrame.unionByName, reports), "report")
+    run.finish()
     return spark.read.parquet(report_path)

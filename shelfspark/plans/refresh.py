@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfspark.plans import customers, sales, stores
 from shelfspark.plans.catalog import DASHBOARD_ANALYSES, run_analysis
 from shelfspark.session import checkpoint_root, work_dir
-from shelfspark.sinks.publish import is_published, publish
+from shelfspark.sinks.publish import JobRun
 from shelfspark.sources.tables import Tables, as_tables
 
 
@@ -48,9 +48,9 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Write each analysis to ``<out>/<name>`` and return ``(analysis_name, row_count)``.
 
-    A table appears under its final name only once completely written, and a table already
-    published is left alone, so rerunning with the same ``out`` after a stop finishes the
-    missing tables without doubling finished ones. Analyses that share an intermediate
+    A table appears under its final name only once completely written. Rerunning with the
+    same ``out`` after a stop finishes the missing tables; after a finished run it replaces
+    them all from the current input. Analyses that share an intermediate
     result are cut from one computation of it, so the sales feed is not scanned once per
     table; ``stores_per_city`` is counted from the published ``store_locations`` table,
     which is therefore written whenever it is needed. The remaining work is independent, so up to ``concurrent_jobs`` tables are
@@ -61,11 +61,12 @@ def dashboard_refresh(
     checkpoint_root(spark)
     t = as_tables(spark, tables)
     names = list(names)
-    missing = {n for n in names if not is_published(spark, f"{out}/{n}")}
+    run = JobRun(spark, out)
+    missing = {n for n in names if not run.has(n)}
     builders = _shared_builders(spark, t, missing)
     if "stores_per_city" in missing:
         locations = f"{out}/store_locations"
-        publish(spark, run_analysis(spark, t, "store_locations"), locations)
+        run.publish(run_analysis(spark, t, "store_locations"), "store_locations")
         builders["stores_per_city"] = lambda: stores.cities_view(spark.read.parquet(locations))
 
     def build(name: str) -> DataFrame:
@@ -73,12 +74,13 @@ def dashboard_refresh(
 
     with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
         done = [
-            pool.submit(lambda n: publish(spark, build(n), f"{out}/{n}"), n)
+            pool.submit(lambda n: run.has(n) or run.publish(build(n), n), n)
             for n in names
             if n in missing
         ]
         for future in done:
             future.result()
+    run.finish()
     counts = [
         spark.read.parquet(f"{out}/{name}")
         .agg(F.count(F.lit(1)).alias("row_count"))

@@ -199,22 +199,31 @@ def late_arrivals_by_store(
     ).orderBy(F.col("late_rows").desc(), F.col("store_id").asc_nulls_last())
 
 
-def store_margin(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Gross margin per store: sales minus cost of goods, and the margin as a fraction of
-    sales, for stores whose sales and cost totals are both known. Largest margin first."""
-    totals = store_totals(spark, tables).where(
-        F.col("total_sales").isNotNull() & F.col("total_costs").isNotNull()
+def _margin(t, *keys: str) -> DataFrame:
+    """Sales, cost of goods and their difference per ``keys``, over till lines whose sales and
+    cost are both known. A line delivered more than once counts once: its copies are equal."""
+    lines = (
+        _known_store_sales(t)
+        .where(F.col("store_sales").isNotNull() & F.col("store_cost").isNotNull())
+        .dropDuplicates(["sale_id"])
+        .withColumn("sale_month", month_start("sold_at"))
+    )
+    totals = lines.groupBy(*keys).agg(
+        F.sum("store_sales").cast(MONEY).alias("total_sales"),
+        F.sum("store_cost").cast(MONEY).alias("total_costs"),
     )
     margin = (F.col("total_sales") - F.col("total_costs")).cast(MONEY)
+    ratio = F.try_divide(margin.cast("double"), F.col("total_sales").cast("double"))
     return totals.select(
-        "store_id",
-        "total_sales",
-        "total_costs",
-        margin.alias("gross_margin"),
-        F.try_divide(margin.cast("double"), F.col("total_sales").cast("double")).alias(
-            "margin_ratio"
-        ),
-    ).orderBy(F.col("gross_margin").desc(), F.col("store_id").asc())
+        *keys, "total_sales", "total_costs", margin.alias("gross_margin"), ratio.alias("margin_ratio")
+    )
+
+
+def store_margin(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Gross margin per store and its share of sales, over lines with a known cost, largest
+    margin first."""
+    margins = _margin(as_tables(spark, tables), "store_id")
+    return margins.orderBy(F.col("gross_margin").desc(), F.col("store_id").asc())
 
 
 def refunds_by_store(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -257,27 +266,6 @@ def redelivered_sales_by_store(spark: SparkSession, tables: Tables) -> DataFrame
 
 
 def store_margin_trend(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Gross margin per store and UTC calendar month of sale, for months whose sales and
-    cost totals are both known: whether a store's margin is eroding over the year."""
-    t = as_tables(spark, tables)
-    monthly = (
-        _known_store_sales(t)
-        .withColumn("sale_month", month_start("sold_at"))
-        .groupBy("store_id", "sale_month")
-        .agg(
-            F.sum("store_sales").cast(MONEY).alias("total_sales"),
-            F.sum("store_cost").cast(MONEY).alias("total_costs"),
-        )
-        .where(F.col("total_sales").isNotNull() & F.col("total_costs").isNotNull())
-    )
-    margin = (F.col("total_sales") - F.col("total_costs")).cast(MONEY)
-    return monthly.select(
-        "store_id",
-        "sale_month",
-        "total_sales",
-        "total_costs",
-        margin.alias("gross_margin"),
-        F.try_divide(margin.cast("double"), F.col("total_sales").cast("double")).alias(
-            "margin_ratio"
-        ),
-    ).orderBy("store_id", "sale_month")
+    """Gross margin per store and UTC calendar month of sale, over lines with a known cost:
+    whether a store's margin is eroding over the year."""
+    return _margin(as_tables(spark, tables), "store_id", "sale_month").orderBy("store_id", "sale_month")

@@ -3,7 +3,7 @@ WITH totals AS (
     SELECT store_id,
            CAST(SUM(store_sales) AS DECIMAL(28,4)) AS total_sales,
            CAST(SUM(store_cost) AS DECIMAL(28,4)) AS total_costs
-    FROM sales_fact WHERE store_id IS NOT NULL
+    FROM (SELECT DISTINCT ON (sale_id) * FROM sales_fact WHERE store_sales IS NOT NULL AND store_cost IS NOT NULL) WHERE store_id IS NOT NULL
     GROUP BY store_id
     HAVING SUM(store_sales) IS NOT NULL AND SUM(store_cost) IS NOT NULL
 )

@@ -78,3 +78,32 @@ def publish(
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), final):
         raise RuntimeError(f"could not publish {path}")
     return True
+
+
+class JobRun:
+    """Progress of a job that publishes several tables under ``out``.
+
+    A table published in this run is skipped when a stopped run is started again. Once a run
+    is finished, the next one replaces every table, so it always reflects the current input.
+    """
+
+    def __init__(self, spark: SparkSession, out: str):
+        self.spark, self.out = spark, out.rstrip("/")
+        self.progress = f"{self.out}/_running"
+
+    def has(self, name: str) -> bool:
+        return path_exists(self.spark, f"{self.progress}/{name}")
+
+    def publish(self, df: DataFrame, name: str) -> None:
+        if not self.has(name):
+            publish(self.spark, df, f"{self.out}/{name}", replace=True)
+            fs, marker = _fs(self.spark, f"{self.progress}/{name}")
+            fs.mkdirs(marker)
+
+    def finish(self) -> None:
+        """Move the progress marks aside, so that the next run starts anew."""
+        fs, marks = _fs(self.spark, self.progress)
+        aside = _fs(self.spark, f"{self.out}/_replaced/_running-{uuid.uuid4().hex}")[1]
+        fs.mkdirs(aside.getParent())
+        if fs.exists(marks) and not fs.rename(marks, aside):
+            raise RuntimeError(f"could not move {self.progress} aside")

@@ -57,6 +57,13 @@ def schema_problems(actual: T.StructType, declared: T.StructType) -> list[str]:
     return problems
 
 
+def _file_problems(spark: SparkSession, files: list[str], declared: T.StructType) -> list[str]:
+    """The problems of every file of a table. Only footers are read, many at a time."""
+    with ThreadPoolExecutor(max_workers=32) as pool:
+        schemas = pool.map(lambda file: spark.read.parquet(file).schema, files)
+        return sorted({problem for schema in schemas for problem in schema_problems(schema, declared)})
+
+
 def conform(df: DataFrame, declared: T.StructType) -> DataFrame:
     """Declared columns in declared order and types, then any extra columns unchanged."""
     names = {f.name for f in declared.fields}
@@ -75,7 +82,7 @@ def ingest_retail_tables(
 ) -> DataFrame:
     """Load each table's Parquet files from ``source``, refuse a table whose files lack a
     declared column or hold one in an unreadable type, and publish accepted tables whole to
-    ``<target>/<table>``. A rerun replaces each target table whole (the previous one is moved
+    ``<target>/<table>.parquet``, where the analyses look for it. A rerun replaces each target table whole (the previous one is moved
     aside), so no row is doubled or lost. Tables are independent, so up to
     ``concurrent_jobs`` of them are written at once.
 
@@ -87,14 +94,14 @@ def ingest_retail_tables(
     for name, declared in schemas.items():
         try:
             raw = spark.read.parquet(table_path(source, name))
-            checked[name] = (raw, schema_problems(raw.schema, declared))
+            checked[name] = (raw, _file_problems(spark, raw.inputFiles(), declared))
         except AnalysisException as e:
             checked[name] = (None, [str(e).splitlines()[0]])
     accepted = [n for n, (_, problems) in checked.items() if not problems]
     with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
         done = [
             pool.submit(
-                publish, spark, conform(checked[n][0], schemas[n]), f"{target}/{n}", "parquet", True
+                publish, spark, conform(checked[n][0], schemas[n]), table_path(target, n), "parquet", True
             )
             for n in accepted
         ]
@@ -109,7 +116,7 @@ def ingest_retail_tables(
         if problems:
             written = spark.range(1).select(F.lit(0).cast("long").alias("rows_written"))
         else:
-            written = spark.read.parquet(f"{target}/{name}").agg(
+            written = spark.read.parquet(table_path(target, name)).agg(
                 F.count(F.lit(1)).alias("rows_written")
             )
         reports.append(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfspark.functions.time import utc_date
 from shelfspark.schema import SALES_FACT
@@ -14,6 +15,13 @@ from shelfspark.sources.tables import Tables
 from shelfspark.streaming.feeds import stream_table
 
 SALE_COLUMNS = [f.name for f in SALES_FACT.fields]
+STORED_SALES = T.StructType([*SALES_FACT.fields, T.StructField("sale_date", T.DateType())])
+
+
+def _stored_sales(spark: SparkSession, target: str) -> DataFrame:
+    """The target table. Its schema is given, so it is readable, and empty, even if a first
+    write stopped before any file was committed."""
+    return spark.read.schema(STORED_SALES).parquet(target)
 
 
 def merge_new_sales(spark: SparkSession, batch: DataFrame, target: str) -> None:
@@ -26,23 +34,20 @@ def merge_new_sales(spark: SparkSession, batch: DataFrame, target: str) -> None:
     attempt was partly written, neither loses nor doubles a row.
     """
     fresh = batch.dropDuplicates(["sale_id"]).withColumn("sale_date", utc_date("sold_at"))
-    fresh = fresh.persist()
-    try:
-        if path_exists(spark, target):
-            dates = [r.sale_date for r in fresh.select("sale_date").distinct().collect()]
-            stored = (
-                spark.read.parquet(target)
-                .where(F.col("sale_date").isin(dates))
-                .select("sale_date", "sale_id")
-            )
-            fresh = fresh.join(stored, ["sale_date", "sale_id"], "left_anti")
-        # Cluster rows by date so each date folder gets few files; adaptive execution still
-        # splits a date that holds most of the batch (a rebalance, unlike a repartition).
-        fresh.select(*SALE_COLUMNS, "sale_date").hint("rebalance", "sale_date").write.mode(
-            "append"
-        ).partitionBy("sale_date").parquet(target)
-    finally:
-        fresh.unpersist()
+    if path_exists(spark, target):
+        # The batch is read again for its dates, from one column, rather than kept in memory.
+        dates = [r[0] for r in batch.select(utc_date("sold_at")).distinct().collect()]
+        stored = (
+            _stored_sales(spark, target)
+            .where(F.col("sale_date").isin(dates))
+            .select("sale_date", "sale_id")
+        )
+        fresh = fresh.join(stored, ["sale_date", "sale_id"], "left_anti")
+    # Cluster rows by date so each date folder gets few files; adaptive execution still
+    # splits a date that holds most of the batch (a rebalance, unlike a repartition).
+    fresh.select(*SALE_COLUMNS, "sale_date").hint("rebalance", "sale_date").write.mode(
+        "append"
+    ).partitionBy("sale_date").parquet(target)
 
 
 def start_incremental_sales_load(
@@ -88,4 +93,4 @@ def incremental_sales_load(
     query.awaitTermination()
     if not path_exists(spark, target):
         return spark.createDataFrame([], SALES_FACT)
-    return spark.read.parquet(target).select(*SALE_COLUMNS)
+    return _stored_sales(spark, target).select(*SALE_COLUMNS)

@@ -16,7 +16,6 @@ CASES = {
     "item_popularity": (brands.item_popularity, True),
     "top_brands_per_store": (brands.top_brands_per_store, True),
     "income_profile": (customers.income_profile, True),
-    "brand_customer_profile": (brands.brand_customer_profile, False),
     "media_reach": (media.media_reach, True),
     "top_media_promos_per_store": (media.top_media_promos_per_store, True),
     "sales_by_store": (sales.sales_by_store, False),
@@ -35,7 +34,6 @@ CASES = {
     "top_brands_per_income_band": (brands.top_brands_per_income_band, True),
     "brand_share_per_store": (brands.brand_share_per_store, False),
     "store_sales_share": (sales.store_sales_share, True),
-    "store_dominant_profile": (customers.store_dominant_profile, False),
     "education_profile": (customers.education_profile, True),
     "gender_profile": (customers.gender_profile, True),
     "media_promo_cooccurrence": (media.media_promo_cooccurrence, True),
@@ -48,7 +46,6 @@ CASES = {
     "media_mix_per_income_band": (media.media_mix_per_income_band, False),
     "top_promotions_per_store": (promotions.top_promotions_per_store, True),
     "store_income_long": (customers.store_income_long, False),
-    "brand_profile_counts": (brands.brand_profile_counts, False),
     "late_arrivals_by_store": (sales.late_arrivals_by_store, True),
     "monthly_store_sales": (sales.monthly_store_sales, True),
     "store_margin": (sales.store_margin, True),

@@ -27,7 +27,7 @@ def test_jobs_from_the_command_line(spark, sf0001, scratch):
         assert os.listdir(out)
     out = os.path.join(scratch, "ingested")
     assert cli.main(["ingest", "--tables", sf0001, "--out", out]) == 0
-    assert spark.read.parquet(os.path.join(out, "sales_fact")).count() > 0
+    assert spark.read.parquet(os.path.join(out, "sales_fact.parquet")).count() > 0
     out = os.path.join(scratch, "top.csv")
     assert cli.main(["export", "top_brands_per_store", "--tables", sf0001, "--out", out]) == 0
     parts = sorted(p for p in os.listdir(out) if p.startswith("part-"))

@@ -15,6 +15,7 @@ from shelfspark.schema import SALES_FACT, TABLE_SCHEMAS
 from shelfspark.sinks.csv import write_csv_lines
 from shelfspark.sinks.publish import is_published, publish
 from shelfspark.sources import ingest, jdbc
+from shelfspark.streaming.incremental import incremental_sales_load
 
 
 def test_named_query_catalog(spark, sf001):
@@ -120,14 +121,54 @@ def test_publish_never_shows_partial_tables(spark, scratch):
     assert os.listdir(os.path.join(scratch, "_replaced"))
 
 
-def test_dashboard_refresh_resumes(spark, sf001, scratch):
-    names = ["overview_counts", "store_directory", "top_brands_per_store"]
-    first = {r.analysis_name: r.row_count for r in refresh.dashboard_refresh(spark, sf001, scratch, names[:2]).collect()}
-    assert first == {"overview_counts": 1, "store_directory": 50}
+def test_dashboard_refresh_resumes_and_replaces(spark, sf001, sf0001, scratch):
+    names = ["overview_counts", "store_directory"]
+    with pytest.raises(KeyError):
+        refresh.dashboard_refresh(spark, sf001, scratch, [*names, "no such analysis"])
     stamp = os.path.getmtime(os.path.join(scratch, "store_directory", "_SUCCESS"))
-    again = {r.analysis_name: r.row_count for r in refresh.dashboard_refresh(spark, sf001, scratch, names).collect()}
-    assert again["top_brands_per_store"] == catalog.run_analysis(spark, sf001, "top_brands_per_store").count()
+    done = {r.analysis_name: r.row_count for r in refresh.dashboard_refresh(spark, sf001, scratch, names).collect()}
+    assert done == {"overview_counts": 1, "store_directory": 50}
     assert os.path.getmtime(os.path.join(scratch, "store_directory", "_SUCCESS")) == stamp
+    refresh.dashboard_refresh(spark, sf0001, scratch, names)
+    customers = spark.read.parquet(os.path.join(scratch, "overview_counts")).first().total_customer
+    assert customers == spark.read.parquet(os.path.join(sf0001, "customer_info.parquet")).count()
+
+
+def test_pages_and_checks_follow_the_tables(spark, sf001, sf0001, scratch):
+    for job in (pages.store_map_page, quality.validate_retail_tables):
+        out = os.path.join(scratch, job.__name__)
+        job(spark, sf001, out).collect()
+        again, fresh = job(spark, sf0001, out), job(spark, sf0001, out + "-fresh")
+        assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, fresh.collect()), key=str)
+
+
+def test_reflection_is_found_in_any_column(spark, tiny_tables):
+    many = ", ".join(f"{i} AS c{i}" for i in range(60))
+    with pytest.raises(adhoc.NotAQueryError):
+        adhoc.run_readonly_sql(spark, tiny_tables, f"SELECT {many}, reflect('java.lang.Math', 'abs', 1) AS x")
+    with pytest.raises(adhoc.NotAQueryError):
+        adhoc.run_readonly_sql(spark, tiny_tables, "SELECT (SELECT java_method('java.lang.Math', 'abs', 1)) AS x")
+    text = "SELECT COUNT(*) FROM store_info WHERE store_city LIKE '%reflect(%'"
+    assert adhoc.run_readonly_sql(spark, tiny_tables, text).first()[0] == 0
+
+
+def test_sales_load_resumes_after_a_stop_in_its_first_write(spark, sf0001, scratch):
+    os.makedirs(os.path.join(scratch, "sales", "_temporary", "0"))
+    loaded = incremental_sales_load(spark, sf0001, scratch)
+    sales = spark.read.parquet(os.path.join(sf0001, "sales_fact.parquet"))
+    assert loaded.count() == sales.select("sale_id").distinct().count()
+
+
+def test_one_bad_file_refuses_a_table(spark, sf0001, scratch):
+    source, target = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    stores = spark.read.parquet(os.path.join(sf0001, "store_info.parquet"))
+    promotion = spark.read.parquet(os.path.join(sf0001, "promotion.parquet"))
+    stores.write.parquet(os.path.join(source, "store_info.parquet"))
+    promotion.write.parquet(os.path.join(source, "promotion.parquet"))
+    promotion.drop("promotion_name").write.mode("append").parquet(os.path.join(source, "promotion.parquet"))
+    report = {r.table_name: r.accepted for r in ingest.ingest_retail_tables(spark, source, target).collect()}
+    assert report["store_info"] and not report["promotion"]
+    assert catalog.run_analysis(spark, target, "store_directory").count() == stores.count()
 
 
 def test_pages_write_their_tables(spark, sf001, scratch):

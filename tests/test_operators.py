@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from shelfspark.operators.dominant import dominant_label, majority_of_two
-from shelfspark.operators.links import hot_keys, link_weights, skew_split_join
+from shelfspark.operators.links import join_folded, link_weights
 from shelfspark.operators.pairs import pairs_within_groups
 from shelfspark.operators.shares import share_of_total, share_within
 from shelfspark.operators.topk import top_k_per_group
@@ -23,28 +23,14 @@ def _hot_links(seed=7):
     return rows
 
 
-def test_skew_split_join_equals_plain_join(spark):
+def test_join_folded_equals_plain_join(spark):
     big_rows = _hot_links()
     small_rows = [(c, m) for c in range(0, 60) for m in range(c % 4)] + [(1, 9), (1, 9), (None, 1)]
     big = spark.createDataFrame(big_rows, "customer_id long, store_id long")
     small = spark.createDataFrame(small_rows, "customer_id long, media long")
-    got = Counter(
-        tuple(r) for r in skew_split_join(
-            big, small, "customer_id", ["store_id"], output_rows_per_bucket=20, hot_share=0.05
-        )
-        .select("customer_id", "store_id", "media").collect()
-    )
-    want = Counter(
-        (c, s, m) for c, s in big_rows for c2, m in small_rows if c is not None and c == c2
-    )
-    assert got == want
-
-
-def test_hot_keys_are_bounded(spark):
-    df = spark.createDataFrame(_hot_links(), "customer_id long, store_id long")
-    hot = [(r.customer_id, r._key_rows) for r in hot_keys(df, "customer_id", 0.2).collect()]
-    assert hot == [(1, 300)]
-    assert hot_keys(df, "customer_id", 0.5).count() <= 2
+    joined = join_folded(big, "customer_id", small).select("customer_id", "store_id", "media")
+    want = Counter((c, s, m) for c, s in big_rows for c2, m in small_rows if c is not None and c == c2)
+    assert Counter(map(tuple, joined.collect())) == want
 
 
 def test_pairs_within_groups_matches_brute_force(spark):

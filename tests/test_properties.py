@@ -1,9 +1,13 @@
 """Relations that must hold between analyses, on the standard tables and the odd copy."""
 
+from datetime import date, datetime
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.plans import brands, customers, media, sales, stores
+from shelfspark.schema import TABLE_SCHEMAS
 from shelfspark.sources.tables import as_tables
 
 
@@ -60,6 +64,12 @@ def test_scorecard_agrees_with_sales(spark, folder):
             assert card[r.store_id].total_sales == r.total_sales
 
 
-def test_margin_is_sales_minus_costs(spark, folder):
-    for r in sales.store_margin(spark, folder).collect():
-        assert r.gross_margin == r.total_sales - r.total_costs
+def test_margin_leaves_out_lines_without_a_cost_and_counts_a_line_once(spark):
+    day = datetime(2026, 3, 5)
+    lines = [(1, 7, "10", "6"), (1, 7, "10", "6"), (2, 7, "5", None), (3, 7, None, "1"), (4, 7, "20", "9"), (5, 8, "3", None)]
+    rows = [(i, store, sales and Decimal(sales), cost and Decimal(cost), "USA", day, day) for i, store, sales, cost in lines]
+    tables = {"sales_fact": spark.createDataFrame(rows, TABLE_SCHEMAS["sales_fact"])}
+    [total] = sales.store_margin(spark, tables).collect()
+    assert (total.store_id, total.total_sales, total.total_costs, total.gross_margin) == (7, 30, 15, 15)
+    [month] = sales.store_margin_trend(spark, tables).collect()
+    assert (month.sale_month, month.gross_margin, month.margin_ratio) == (date(2026, 3, 1), 15, 0.5)
\ No newline at end of file

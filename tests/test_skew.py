@@ -5,6 +5,9 @@ foods, media and promotions) and on the odd copy."""
 import pytest
 from compare import assert_same_rows, duck_rows, duckdb_views, spark_rows
 
+from pyspark.sql import functions as F
+
+from shelfspark.operators.links import join_folded
 from shelfspark.plans import brands, media, promotions
 from shelfspark.plans.statements import sql_statement
 
@@ -15,13 +18,13 @@ def folder(request, sf001, odd):
 
 
 def test_split_media_promo_join(spark, folder):
-    df = media.top_media_promos_per_store(spark, folder, output_rows_per_bucket=50)
+    df = media.top_media_promos_per_store(spark, folder)
     want = duck_rows(duckdb_views(folder), sql_statement("top_media_promos_per_store"))
     assert_same_rows(spark_rows(df), want, ordered=True)
 
 
 def test_split_promotion_join(spark, folder):
-    df = promotions.top_promotions_per_store(spark, folder, output_rows_per_bucket=50)
+    df = promotions.top_promotions_per_store(spark, folder)
     want = duck_rows(duckdb_views(folder), sql_statement("top_promotions_per_store"))
     assert_same_rows(spark_rows(df), want, ordered=True)
 
@@ -32,10 +35,12 @@ def test_blocked_brand_pairs(spark, folder):
     assert_same_rows(spark_rows(df), want, ordered=True)
 
 
-def test_split_really_happens(spark, sf001):
-    from shelfspark.operators.links import hot_keys
-    from shelfspark.sources.tables import as_tables
-
-    links = as_tables(spark, sf001)["customer_store"].select("customer_id", "store_id").distinct()
-    hot = {r.customer_id: r._key_rows for r in hot_keys(links, "customer_id", 0.001).collect()}
-    assert 1 in hot and hot[1] > 10
+def test_a_hot_customers_links_spread_over_tasks(spark):
+    """Holds at any share of the links: here the customer has less than a thousandth."""
+    links = spark.range(300_000).select((F.col("id") + 2).alias("customer_id"), F.lit(0).cast("long").alias("store_id"))
+    hot = spark.range(200).select(F.lit(1).cast("long").alias("customer_id"), F.col("id").alias("store_id"))
+    media = spark.createDataFrame([(1, m) for m in range(10)], "customer_id long, media long")
+    joined = join_folded(links.unionByName(hot), "customer_id", media)
+    per_task = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2000
+    assert len(per_task) > 1 and max(per_task) < 1000
