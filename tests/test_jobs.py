@@ -225,10 +225,10 @@ def test_ingest_refuses_mismatched_table(spark, sf0001, scratch):
     report = {r.table_name: r for r in ingest.ingest_retail_tables(spark, source, target).collect()}
     assert not report["store_info"].accepted and report["store_info"].rows_written == 0
     assert not report["promotion"].accepted
-    assert not os.path.exists(os.path.join(target, "store_info"))
+    assert not os.path.exists(os.path.join(target, "store_info.parquet"))
     assert report["sales_fact"].accepted
     assert report["sales_fact"].rows_read == report["sales_fact"].rows_written
-    assert "note" in spark.read.parquet(os.path.join(target, "customer_media")).columns
+    assert "note" in spark.read.parquet(os.path.join(target, "customer_media.parquet")).columns
     again = {r.table_name: r for r in ingest.ingest_retail_tables(spark, source, target).collect()}
     assert again["sales_fact"].rows_written == report["sales_fact"].rows_read
 
