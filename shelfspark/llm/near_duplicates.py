@@ -7,15 +7,16 @@ falling on each bit. The number of bits in which two sketches differ estimates a
 similarity closely, so most pairs that meet in a band by accident are refused by one XOR.
 What is left is decided on the full sets.
 
-Groups of copies cost time in proportion to their size. Equal sets count as one; in every band
-bucket the members are first compared with one hub, the member that meets most others, then
-with a few that are drawn at random. Only members still in different groups after that are
-compared with each other.
+Large groups of copies are never paired out. Equal sets count as one, and in every band bucket the
+members are first compared with one hub, the member that meets most others. That finds nearly
+all groups. Groups that still share a bucket are then compared as wholes: the larger one is held in
+pages of many members, each document of the smaller one meets a page in a single row, and the
+row says whether any member of the page is similar.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,8 @@ from shelfspark.sources.tables import table_path
 
 BANDS, ROWS = 40, 5
 SKETCH_BITS = 512
-# Members that each member of an undecided bucket is compared with before all others.
-DRAWS = 4
+# A page holds members of one group with about this many shingles together, a quarter of a MB.
+PAGE_SHINGLES = 32_768
 SKETCH_SCHEMA = "doc_id long, n_shingles long, set_hash binary, bands array<long>, odd array<long>"
 
 _rng = np.random.default_rng(20)
@@ -131,20 +132,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 2, percent: int = 80)
         "sets",
     )
     members = _shared_buckets(nodes)
-    tested = _hub_pairs(members)
     copies = (
         filled.join(nodes.where("copies > 1").select("set_hash", F.col("doc_id").alias("first")), "set_hash")
         .select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
         .where("a <> b")
     )
-    groups = connected_components(_confirmed(tested, docs, shingle_words, percent).unionByName(copies))
-    for pairs_of in (_drawn_pairs, _all_pairs):
-        pairs = pairs_of(_open_buckets(members, groups, nodes), percent).join(tested, ["a", "b"], "left_anti")
-        pairs, found = measured(pairs, "pairs")
-        if not found["rows"]:
-            break
-        groups = written(_merged(groups, _confirmed(pairs, docs, shingle_words, percent)), "groups")
-        tested = tested.unionByName(pairs)
+    groups = connected_components(_confirmed(_hub_pairs(members), docs, shingle_words, percent).unionByName(copies))
+    joined = connected_components(_links_of_groups(members, groups, nodes, docs, shingle_words, percent))
+    groups = _merged(groups, joined.toDF("component", "least"))
     return (
         sketches.select("doc_id", "n_shingles")
         .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -153,12 +148,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 2, percent: int = 80)
     )
 
 
-def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """Join groups that further links connect."""
-    for end in ("a", "b"):
-        named = groups.toDF(end, "group")
-        links = links.join(named, end, "left").withColumn(end, F.coalesce("group", end)).drop("group")
-    joined = connected_components(links).toDF("component", "least")
+def _merged(groups: DataFrame, joined: DataFrame) -> DataFrame:
+    """Groups renamed after the least group (``least``) that they are joined with."""
     moved = groups.join(joined, "component", "left").select("node", F.coalesce("least", "component").alias("component"))
     # Documents that had no link before are groups of their own.
     return moved.unionByName(joined.toDF("node", "component").join(groups, "node", "left_anti"))
@@ -176,16 +167,31 @@ def _hub_pairs(members: DataFrame) -> DataFrame:
     meets = members.groupBy("doc_id").agg(F.sum("others").alias("meets"))
     members = members.join(meets, "doc_id")
     hubs = members.groupBy("key").agg(F.max(F.struct("meets", "doc_id")).alias("hub"))
-    pairs = members.join(hubs, "key").select("doc_id", F.col("hub.doc_id").alias("hub"))
-    return written(_ordered(pairs, "doc_id", "hub"), "pairs")
-
-
-def _ordered(pairs: DataFrame, x: str, y: str) -> DataFrame:
-    return pairs.where(F.col(x) != F.col(y)).select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
+    pairs = members.join(hubs, "key").select("doc_id", F.col("hub.doc_id").alias("hub")).where("doc_id <> hub")
+    ordered = pairs.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
+    return written(ordered.distinct(), "pairs")
+
+
+def _links_of_groups(
+    members: DataFrame, groups: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int
+) -> DataFrame:
+    """Pairs ``a``, ``b`` of groups that share a bucket and hold a similar pair of documents."""
+    rows = written(_open_buckets(members, groups, nodes), "open-buckets")
+    meetings = written(_meetings(rows, percent), "meetings")
+    paged = rows.select("doc_id", "component", "page").distinct()
+    paged = paged.join(meetings.select("component", "page").distinct(), ["component", "page"])
+    sets = _full_sets(paged.select("doc_id").union(meetings.select("doc_id")), docs, size)
+    pages = paged.join(sets, "doc_id").groupBy("component", "page").agg(F.collect_list("shingles").alias("held"))
+    return (
+        meetings.join(sets, "doc_id")
+        .join(pages, ["component", "page"])
+        .where(F.exists("held", lambda other: _sets_similar(F.col("shingles"), other, percent)))
+        .select(F.col("own").alias("a"), F.col("component").alias("b"))
+    )
 
 
 def _open_buckets(members: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Members of buckets that still hold different groups, with their sketches."""
+    """Members of buckets that still hold different groups, with sketches and pages."""
     labelled = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
@@ -195,57 +201,62 @@ def _open_buckets(members: DataFrame, groups: DataFrame, nodes: DataFrame) -> Da
         .where("low <> high")
         .select("key")
     )
-    rows = labelled.join(open_keys, "key").join(nodes.select("doc_id", "n_shingles", "odd"), "doc_id")
-    return written(rows, "open-buckets")
-
-
-def _drawn_pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """Similar pairs of members with a few others that are drawn anew for each bucket.
-
-    A document that is too far from a hub meets many members of its group this way, at a cost in
-    proportion to the members.
-    """
-    member = F.struct("doc_id", "component", "n_shingles", "odd")
-    draws = [F.min_by(member, F.xxhash64("key", "doc_id", F.lit(i))) for i in range(DRAWS)]
-    drawn = rows.groupBy("key").agg(F.array_distinct(F.array(*draws)).alias("drawn"))
-    near = F.filter("drawn", lambda other: _similar(lambda name: F.col(name), lambda name: other[name], percent))
-    pairs = rows.join(drawn, "key").select("doc_id", F.explode(near).alias("other"))
-    return _ordered(pairs.select("doc_id", F.col("other.doc_id").alias("other")), "doc_id", "other")
-
-
-def _all_pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """All similar pairs that share a bucket and are in different groups."""
-    x, y = rows.alias("x"), rows.alias("y")
-    similar = _similar(lambda name: F.col(f"x.{name}"), lambda name: F.col(f"y.{name}"), percent)
-    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.doc_id") < F.col("y.doc_id")) & similar)
-    return pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+    rows = labelled.join(open_keys, "key")
+    sketches = nodes.select("doc_id", "n_shingles", "odd")
+    documents = rows.select("doc_id", "component").distinct().join(sketches, "doc_id")
+    weights = documents.groupBy("component").agg(F.sum("n_shingles").alias("weight"))
+    page = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("weight") / PAGE_SHINGLES))
+    return rows.join(documents.join(weights, "component").withColumn("page", page).drop("component"), "doc_id")
+
+
+def _meetings(rows: DataFrame, percent: int) -> DataFrame:
+    """Documents (``doc_id`` of group ``own``) and the pages of larger groups that may hold a similar one."""
+    pages = rows.groupBy("key", "weight", "component", "page").agg(
+        F.collect_list(F.struct("n_shingles", "odd")).alias("held")
+    )
+    x, y = rows.alias("x"), pages.alias("y")
+    smaller = F.struct("x.weight", "x.component") < F.struct("y.weight", "y.component")
+    near = F.exists("y.held", lambda other: _sketches_similar(F.col("x.n_shingles"), F.col("x.odd"), other, percent))
+    return (
+        x.join(y, (F.col("x.key") == F.col("y.key")) & smaller & near)
+        .select("x.doc_id", F.col("x.component").alias("own"), "y.component", "y.page")
+        .distinct()
+    )
 
 
-def _similar(x: Callable[[str], Column], y: Callable[[str], Column], percent: int) -> Column:
-    """Whether two members of different groups may be similar, by their sizes and sketches."""
+def _sketches_similar(n_shingles: Column, odd: Column, other: Column, percent: int) -> Column:
+    """Whether two documents may be similar, by their sizes and sketches."""
     # Sampling and folding err by 0.04 on average, so by 0.2 once in some million pairs.
     most = differing_bits(max(percent / 100 - 0.2, 0))
-    differing = sum(F.bit_count(x("odd")[i].bitwiseXOR(y("odd")[i])) for i in range(SKETCH_BITS // 64))
-    sizes = _sizes_allow(x("n_shingles"), y("n_shingles"), percent)
-    return (x("component") != y("component")) & sizes & (differing <= most)
+    differing = sum(F.bit_count(odd[i].bitwiseXOR(other["odd"][i])) for i in range(SKETCH_BITS // 64))
+    return _sizes_allow(n_shingles, other["n_shingles"], percent) & (differing <= most)
+
+
+def _sets_similar(x: Column, y: Column, percent: int) -> Column:
+    common = F.size(F.array_intersect(x, y))
+    return _sizes_allow(F.size(x), F.size(y), percent) & (
+        100 * common >= percent * (F.size(x) + F.size(y) - common)
+    )
 
 
 def _sizes_allow(n: Column, m: Column, percent: int) -> Column:
     return F.least(n, m) * 100 >= F.greatest(n, m) * percent
 
 
+def _full_sets(ids: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """The whole shingle sets of some documents."""
+    ids, found = measured(ids.distinct(), "set-ids")
+    chosen = docs.join(broadcast_if_small(ids, found["rows"]), "doc_id", "left_semi")
+    return written(chosen.mapInArrow(_sets(size), "doc_id long, shingles array<long>"), "full-sets")
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    ids, found = measured(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "pair-ids")
-    sets = docs.join(broadcast_if_small(ids, found["rows"]), "doc_id", "left_semi").mapInArrow(
-        _sets(size), "doc_id long, shingles array<long>"
-    )
-    sets = written(sets, "pair-sets")
-    common = F.size(F.array_intersect("left_set", "right_set"))
+    sets = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), docs, size)
     return (
         pairs.join(sets.toDF("a", "left_set"), "a")
         .join(sets.toDF("b", "right_set"), "b")
-        .where(100 * common >= percent * (F.size("left_set") + F.size("right_set") - common))
+        .where(_sets_similar(F.col("left_set"), F.col("right_set"), percent))
         .select("a", "b")
     )
 
