@@ -9,9 +9,9 @@ What is left is decided on the full sets.
 
 Large groups of copies are never paired out. Equal sets count as one, and in every band bucket the
 members are first compared with one hub, the member that meets most others. That finds nearly
-all groups. Groups that still share a bucket are then compared as wholes: the larger one is held in
-pages of many members, each document of the smaller one meets a page in a single row, and the
-row says whether any member of the page is similar.
+all groups. Where different groups still share a bucket, their documents are held in pages of many
+documents that mostly lie in the same buckets. A document meets a page in a single row, and
+only the similar groups found in the page leave that row.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from shelfspark.sources.tables import table_path
 
 BANDS, ROWS = 40, 5
 SKETCH_BITS = 512
-# A page holds members of one group with about this many shingles together, a quarter of a MB.
+# The documents of a page have about this many shingles together, a quarter of a MB.
 PAGE_SHINGLES = 32_768
 SKETCH_SCHEMA = "doc_id long, n_shingles long, set_hash binary, bands array<long>, odd array<long>"
 
@@ -178,22 +178,30 @@ def _links_of_groups(
     """Pairs ``a``, ``b`` of groups that share a bucket and hold a similar pair of documents."""
     rows = written(_open_buckets(members, groups, nodes), "open-buckets")
     meetings = written(_meetings(rows, percent), "meetings")
-    paged = rows.select("doc_id", "component", "page").distinct()
-    paged = paged.join(meetings.select("component", "page").distinct(), ["component", "page"])
+    paged = rows.select("doc_id", "component", "home", "page").distinct()
+    paged = paged.join(meetings.select("home", "page").distinct(), ["home", "page"])
     sets = _full_sets(paged.select("doc_id").union(meetings.select("doc_id")), docs, size)
-    pages = paged.join(sets, "doc_id").groupBy("component", "page").agg(F.collect_list("shingles").alias("held"))
+    held = F.collect_list(F.struct("component", "shingles")).alias("held")
+    pages = paged.join(sets, "doc_id").groupBy("home", "page").agg(held)
+    similar = F.filter(
+        "held",
+        lambda other: (other["component"] < F.col("component"))
+        & _sets_similar(F.col("shingles"), other["shingles"], percent),
+    )
     return (
         meetings.join(sets, "doc_id")
-        .join(pages, ["component", "page"])
-        .where(F.exists("held", lambda other: _sets_similar(F.col("shingles"), other, percent)))
-        .select(F.col("own").alias("a"), F.col("component").alias("b"))
+        .join(pages, ["home", "page"])
+        .select(F.col("component").alias("a"), F.explode(F.array_distinct(similar["component"])).alias("b"))
     )
 
 
 def _open_buckets(members: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Members of buckets that still hold different groups, with sketches and pages."""
+    """Members of buckets that still hold different groups, with sketches and pages.
+
+    A document's page belongs to its fullest bucket, its ``home``.
+    """
     labelled = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
+        "key", "others", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
     open_keys = (
         labelled.groupBy("key")
@@ -202,26 +210,28 @@ def _open_buckets(members: DataFrame, groups: DataFrame, nodes: DataFrame) -> Da
         .select("key")
     )
     rows = labelled.join(open_keys, "key")
-    sketches = nodes.select("doc_id", "n_shingles", "odd")
-    documents = rows.select("doc_id", "component").distinct().join(sketches, "doc_id")
-    weights = documents.groupBy("component").agg(F.sum("n_shingles").alias("weight"))
+    homes = rows.groupBy("doc_id").agg(F.max(F.struct("others", "key"))["key"].alias("home"))
+    documents = homes.join(nodes.select("doc_id", "n_shingles", "odd"), "doc_id")
+    weights = documents.groupBy("home").agg(F.sum("n_shingles").alias("weight"))
     page = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("weight") / PAGE_SHINGLES))
-    return rows.join(documents.join(weights, "component").withColumn("page", page).drop("component"), "doc_id")
+    paged = documents.join(weights, "home").withColumn("page", page).drop("weight")
+    return rows.drop("others").join(paged, "doc_id")
 
 
 def _meetings(rows: DataFrame, percent: int) -> DataFrame:
-    """Documents (``doc_id`` of group ``own``) and the pages of larger groups that may hold a similar one."""
-    pages = rows.groupBy("key", "weight", "component", "page").agg(
-        F.collect_list(F.struct("n_shingles", "odd")).alias("held")
-    )
-    x, y = rows.alias("x"), pages.alias("y")
-    smaller = F.struct("x.weight", "x.component") < F.struct("y.weight", "y.component")
-    near = F.exists("y.held", lambda other: _sketches_similar(F.col("x.n_shingles"), F.col("x.odd"), other, percent))
-    return (
-        x.join(y, (F.col("x.key") == F.col("y.key")) & smaller & near)
-        .select("x.doc_id", F.col("x.component").alias("own"), "y.component", "y.page")
-        .distinct()
+    """Documents with the pages that may hold a similar document of another group.
+
+    Of two groups, the one with the larger name looks for the other.
+    """
+    held = F.collect_list(F.struct("component", "n_shingles", "odd")).alias("held")
+    pages = rows.groupBy("key", "home", "page").agg(held)
+    near = F.exists(
+        "held",
+        lambda other: (other["component"] < F.col("component"))
+        & _sketches_similar(F.col("n_shingles"), F.col("odd"), other, percent),
     )
+    found = rows.drop("home", "page").join(pages, "key").where(near)
+    return found.select("doc_id", "component", "home", "page").distinct()
 
 
 def _sketches_similar(n_shingles: Column, odd: Column, other: Column, percent: int) -> Column:
