@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspark.session import checkpoint_root
+from shelfspark.sinks.publish import publish
 
 # Characters that force a field to be quoted.
 _NEEDS_QUOTES = r'[,"\r\n]'
@@ -69,23 +70,25 @@ def write_csv_lines(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     the written lines as ``(line_no, line)``.
 
     The rendered lines are checkpointed first, so the files and the returned numbering come
-    from the same materialized partitions.
+    from the same materialized partitions. The files appear under ``path`` only when all are
+    written; an earlier export there is moved aside.
     """
     checkpoint_root(spark)
     lines = csv_lines(spark, df).checkpoint(eager=True)
-    lines.write.text(path)
+    publish(spark, lines, path, fmt="text", replace=True)
     return number_lines(lines).select("line_no", "line")
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Spark's own CSV writer with settings that keep text faithful: quotes escaped by
     doubling, empty strings written empty, surrounding spaces kept. Each part file has its
-    own header."""
-    (
-        df.write.option("header", True)
-        .option("escape", '"')
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    own header. The files appear under ``path`` only when all are written; an earlier export
+    there is moved aside."""
+    options = {
+        "header": "true",
+        "escape": '"',
+        "emptyValue": "",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    }
+    publish(df.sparkSession, df, path, fmt="csv", replace=True, options=options)

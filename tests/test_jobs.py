@@ -12,7 +12,7 @@ from test_golden import ROWS, make_tables
 from shelfspark.plans import adhoc, catalog, pages, quality, refresh
 from shelfspark.plans.statements import sql_statement
 from shelfspark.schema import SALES_FACT, TABLE_SCHEMAS
-from shelfspark.sinks.csv import write_csv_lines
+from shelfspark.sinks.csv import write_csv, write_csv_lines
 from shelfspark.sinks.publish import is_published, publish
 from shelfspark.sources import ingest, jdbc
 from shelfspark.streaming.incremental import incremental_sales_load
@@ -49,6 +49,17 @@ def test_csv_lines_quote_and_order(spark, scratch):
     assert text == "\n".join(got) + "\n"
 
 
+def test_csv_export_again_replaces_the_files(spark, scratch):
+    lines, table = os.path.join(scratch, "lines.csv"), os.path.join(scratch, "table.csv")
+    for text in ("old", ' a "new", longer text '):
+        df = spark.createDataFrame([(1, text), (2, "")], "id int, text string").coalesce(1)
+        write_csv_lines(spark, df, lines)
+        write_csv(df, table)
+    written = [r.value for r in spark.read.text(lines).collect()]
+    assert sorted(written) == ['1," a ""new"", longer text "', "2,", "id,text"]
+    assert [r.value for r in spark.read.text(table).collect()] == ["id,text", '1," a ""new"", longer text "', "2,"]
+
+
 def test_export_query_csv(spark, sf001, scratch):
     lines = catalog.export_query_csv(spark, sf001, "top_brands_per_store", os.path.join(scratch, "x.csv"))
     got = [r.line for r in lines.orderBy("line_no").collect()]
