@@ -18,12 +18,26 @@ SALE_COLUMNS = [f.name for f in SALES_FACT.fields]
 STORED_SALES = T.StructType([*SALES_FACT.fields, T.StructField("sale_date", T.DateType())])
 
 
-def _stored_sales(spark: SparkSession, target: str) -> DataFrame:
-    """The target table. Its schema is given, so it is readable, and empty, even if a first
-    write stopped before any file was committed."""
+def stored_sales(spark: SparkSession, target: str) -> DataFrame:
+    """The target table, empty before the first load. Its schema is given, so it is readable,
+    and empty, even if a first write stopped before any file was committed."""
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], STORED_SALES)
     return spark.read.schema(STORED_SALES).parquet(target)
 
 
+def merge_available(spark: SparkSession, feed: DataFrame, target: str, checkpoint: str) -> None:
+    """Merge what a stream of sales rows holds now into ``target`` and stop. Progress is kept
+    in ``checkpoint`` and committed only after a batch is written."""
+    query = (
+        feed.writeStream.foreachBatch(lambda batch, _: merge_new_sales(spark, batch, target))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
 def merge_new_sales(spark: SparkSession, batch: DataFrame, target: str) -> None:
     """Append the batch's sale_ids that the target does not hold yet.
 
@@ -38,7 +52,7 @@ def merge_new_sales(spark: SparkSession, batch: DataFrame, target: str) -> None:
         # The batch is read again for its dates, from one column, rather than kept in memory.
         dates = [r[0] for r in batch.select(utc_date("sold_at")).distinct().collect()]
         stored = (
-            _stored_sales(spark, target)
+            stored_sales(spark, target)
             .where(F.col("sale_date").isin(dates))
             .select("sale_date", "sale_id")
         )
@@ -84,13 +98,5 @@ def incremental_sales_load(
     out = out or work_dir(spark, "incremental_sales_load")
     target = f"{out}/sales"
     feed = stream_table(spark, tables, "sales_fact", max_files_per_trigger)
-    query = (
-        feed.writeStream.foreachBatch(lambda batch, _: merge_new_sales(spark, batch, target))
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if not path_exists(spark, target):
-        return spark.createDataFrame([], SALES_FACT)
-    return _stored_sales(spark, target).select(*SALE_COLUMNS)
+    merge_available(spark, feed, target, f"{out}/checkpoint")
+    return stored_sales(spark, target).select(*SALE_COLUMNS)

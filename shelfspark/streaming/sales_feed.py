@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfspark.functions.time import delay_micros, delay_seconds, hours_micros, utc_date
+from shelfspark.functions.time import delay_micros, delay_seconds, hours_micros
 from shelfspark.plans.sales import MONEY
 from shelfspark.session import work_dir
 from shelfspark.sources.tables import Tables
 from shelfspark.streaming.feeds import latest_per_key, run_available, stream_table
+from shelfspark.streaming.incremental import merge_available, stored_sales
 
 STORE_SALES_SCHEMA = T.StructType(
     [
@@ -20,15 +21,6 @@ STORE_SALES_SCHEMA = T.StructType(
         T.StructField("total_costs", T.DecimalType(28, 4)),
     ]
 )
-DAILY_SALES_SCHEMA = T.StructType(
-    [
-        T.StructField("store_id", T.LongType()),
-        T.StructField("sale_date", T.DateType()),
-        T.StructField("sale_rows", T.LongType()),
-        T.StructField("total_sales", T.DecimalType(28, 4)),
-        T.StructField("total_costs", T.DecimalType(28, 4)),
-    ]
-)
 
 
 def _totals(df: DataFrame, *keys) -> DataFrame:
@@ -83,62 +75,34 @@ def stream_sales_by_store(
     return latest_per_key(spark, f"{out}/changes", ["store_id"], STORE_SALES_SCHEMA)
 
 
-def daily_totals_stream(
-    spark: SparkSession,
-    tables: Tables,
-    lateness_hours: float = 48,
-    max_files_per_trigger: int | None = None,
-    feed_disorder_seconds: int = 0,
-) -> tuple[DataFrame, DataFrame]:
-    """The two streams behind ``stream_daily_store_sales``: the daily totals of rows within
-    the allowance, and the too-late rows with their store and delay in seconds."""
-    feed = stream_table(spark, tables, "sales_fact", max_files_per_trigger)
-    too_late = delay_micros("ingested_at", "sold_at") > F.lit(hours_micros(lateness_hours))
-    late_rows = feed.where(too_late).select(
-        "sale_id",
-        "store_id",
-        "sold_at",
-        "ingested_at",
-        delay_seconds("ingested_at", "sold_at").alias("delay_seconds"),
-    )
-    allowance = f"{int(lateness_hours * 3600) + int(feed_disorder_seconds)} seconds"
-    on_time = (
-        feed.where(~too_late & F.col("store_id").isNotNull())
-        .withWatermark("sold_at", allowance)
-        .dropDuplicates(["sale_id", "sold_at"])
-    )
-    daily = _totals(on_time, "store_id", F.window("sold_at", "1 day").alias("day")).select(
-        "store_id",
-        utc_date(F.col("day.start")).alias("sale_date"),
-        "sale_rows",
-        "total_sales",
-        "total_costs",
-    )
-    return daily, late_rows
-
-
 def stream_daily_store_sales(
     spark: SparkSession,
     tables: Tables,
     out: str | None = None,
     lateness_hours: float = 48,
     max_files_per_trigger: int | None = None,
-    feed_disorder_seconds: int = 0,
 ) -> DataFrame:
-    """Daily sales per store and UTC date of sale from the sales feed, closing each day
+    """Daily sales per store and UTC date of sale from the sales feed, final for each day
     ``lateness_hours`` after it ends.
 
     A row is too late when it reached the warehouse more than ``lateness_hours`` after the
     sale; such rows are left out of the totals and written with their store and delay to
-    ``<out>/too_late``. The event-time watermark on sold_at uses the same allowance, so the
-    state of a day and of its sale ids is dropped once the day is closed. When the feed
-    arrives in ingest order a row within the allowance is never behind the watermark; for a
-    feed whose rows can arrive up to ``feed_disorder_seconds`` out of ingest order, the
-    watermark waits that much longer (days close later, the totals stay the same).
+    ``<out>/too_late``. All others are merged into ``<out>/sales``, one row per sale_id and
+    partitioned by sale date, and the totals are taken from there. Each row is judged by its
+    own times alone, so files may arrive in any order and in batches of any size.
+
+    The stream runs until the data available now is consumed; a rerun with the same ``out``
+    resumes from its checkpoints. Returns the current totals.
     """
     out = out or work_dir(spark, "stream_daily_store_sales")
-    daily, late_rows = daily_totals_stream(
-        spark, tables, lateness_hours, max_files_per_trigger, feed_disorder_seconds
+    feed = stream_table(spark, tables, "sales_fact", max_files_per_trigger)
+    too_late = delay_micros("ingested_at", "sold_at") > F.lit(hours_micros(lateness_hours))
+    late_rows = feed.where(too_late).select(
+        "sale_id",
+        "store_id",
+        "sold_at",
+        "ingested_at",
+        delay_seconds("ingested_at", "sold_at").alias("delay_seconds"),
     )
     late_query = (
         late_rows.writeStream.format("parquet")
@@ -147,8 +111,7 @@ def stream_daily_store_sales(
         .trigger(availableNow=True)
         .start()
     )
-    run_available(daily, spark, out)
+    on_time = feed.where(~too_late & F.col("store_id").isNotNull())
+    merge_available(spark, on_time, f"{out}/sales", f"{out}/checkpoint-sales")
     late_query.awaitTermination()
-    return latest_per_key(
-        spark, f"{out}/changes", ["store_id", "sale_date"], DAILY_SALES_SCHEMA
-    )
+    return _totals(stored_sales(spark, f"{out}/sales"), "store_id", "sale_date")

@@ -73,6 +73,17 @@ def test_stream_daily_store_sales(spark, sf001, scratch, duck):
     assert too_late.where("delay_seconds <= 172800").count() == 0
 
 
+def test_daily_sales_of_files_in_reverse_order(spark, sf001, scratch, duck):
+    folder = feed_folder(sf001, os.path.join(scratch, "in"), "sales_fact", 6)
+    for i in range(6):
+        stamp = 1_700_000_000 - i
+        os.utime(os.path.join(folder, "sales_fact.parquet", f"part-{i:04d}.parquet"), (stamp, stamp))
+    out = os.path.join(scratch, "out")
+    for _ in range(2):
+        got = sales_feed.stream_daily_store_sales(spark, folder, out, 48, 1)
+        assert_same_rows(spark_rows(got), duck_rows(duck, sql_statement("daily_store_sales_on_time")))
+
+
 @pytest.mark.parametrize("per_trigger", [1, 4])
 def test_stream_reach_matches_batch(spark, sf001, scratch, duck, per_trigger):
     media_in = feed_folder(sf001, os.path.join(scratch, "media"), "customer_media", 4)
