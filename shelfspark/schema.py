@@ -40,6 +40,7 @@ SALES_FACT = _schema(
     "sale_id BIGINT, store_id BIGINT, store_sales DECIMAL(18,4), store_cost DECIMAL(18,4), "
     "sales_country STRING, sold_at TIMESTAMP, ingested_at TIMESTAMP"
 )
+SALE_FOOD = _schema("sale_id BIGINT, food_id BIGINT")
 CUSTOMER_FOOD = _schema("customer_id BIGINT, food_id BIGINT")
 FOOD_STORE = _schema("food_id BIGINT, store_id BIGINT")
 CUSTOMER_STORE = _schema("customer_id BIGINT, store_id BIGINT")
@@ -58,6 +59,8 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "customer_promo": CUSTOMER_PROMO,
     "customer_media": CUSTOMER_MEDIA,
 }
+# Tables that analyses can read beside the ten that are ingested and validated.
+READABLE_SCHEMAS: dict[str, T.StructType] = {**TABLE_SCHEMAS, "sale_food": SALE_FOOD}
 TABLE_NAMES: tuple[str, ...] = tuple(TABLE_SCHEMAS)
 DIMENSIONS = ("customer_info", "store_info", "food_info", "promotion")
 

@@ -1,4 +1,4 @@
-"""Access to the ten retail tables, from Parquet folders or from existing DataFrames."""
+"""Access to the retail tables, from Parquet folders or from existing DataFrames."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.schema import TABLE_SCHEMAS
+from shelfspark.schema import READABLE_SCHEMAS, TABLE_SCHEMAS
 
 # What every analysis accepts as its tables: a folder of ``<table>.parquet`` datasets, or a
 # mapping from table name to DataFrame (such as ``RetailTables``).
@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, folder: str, name: str, suffix: str = ".parq
     Giving the schema up front spares Spark a footer-inference pass and makes a file whose
     column types differ from the declaration fail loudly instead of drifting.
     """
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name, suffix))
+    return spark.read.schema(READABLE_SCHEMAS[name]).parquet(table_path(folder, name, suffix))
 
 
 class RetailTables(Mapping):
@@ -49,7 +49,7 @@ class RetailTables(Mapping):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if self.folder is None or name not in TABLE_SCHEMAS:
+            if self.folder is None or name not in READABLE_SCHEMAS:
                 raise KeyError(name)
             self._frames[name] = read_table(self.spark, self.folder, name, self.suffix)
         return self._frames[name]
@@ -57,7 +57,7 @@ class RetailTables(Mapping):
     def __iter__(self) -> Iterator[str]:
         names = set(self._frames)
         if self.folder is not None:
-            names |= set(TABLE_SCHEMAS)
+            names |= set(READABLE_SCHEMAS)
         return iter(sorted(names))
 
     def __len__(self) -> int:
