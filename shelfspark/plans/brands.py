@@ -23,6 +23,9 @@ from shelfspark.plans.customers import (
 from shelfspark.schema import INCOME_BANDS
 from shelfspark.sources.tables import Tables, as_tables
 
+# Brands of one customer that travel together when they meet the customer's stores.
+BRANDS_PER_ARRAY = 1000
+
 
 def _purchases_with_brand(t) -> DataFrame:
     """customer_food rows of known foods, with the food's brand (which may be NULL)."""
@@ -194,3 +197,69 @@ def brand_store_coverage(spark: SparkSession, tables: Tables) -> DataFrame:
         )
         .orderBy(F.col("stores").desc(), F.col("brand_name").asc())
     )
+
+
+def brand_margin(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Sales, cost of goods and gross margin per brand, over till lines whose sales and cost
+    are both known.
+
+    A line or its food delivered more than once counts once. Lines whose food is missing,
+    unknown or without a brand make up the NULL brand. Lines are totalled per food before
+    food_info joins, so a food sold very often does not weigh on one task.
+    """
+    t = as_tables(spark, tables)
+    lines = (
+        t["sales_fact"]
+        .where(F.col("store_sales").isNotNull() & F.col("store_cost").isNotNull())
+        .dropDuplicates(["sale_id"])
+        .select("sale_id", "store_sales", "store_cost")
+    )
+    foods = t["sale_food"].dropDuplicates(["sale_id"])
+    per_food = lines.join(foods, "sale_id", "left").groupBy("food_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("store_sales").alias("sales"), F.sum("store_cost").alias("costs")
+    )
+    totals = (
+        per_food.join(t["food_info"].select("food_id", "brand_name"), "food_id", "left")
+        .groupBy("brand_name")
+        .agg(
+            F.sum("lines").alias("sale_rows"),
+            F.sum("sales").cast("decimal(28,4)").alias("total_sales"),
+            F.sum("costs").cast("decimal(28,4)").alias("total_costs"),
+        )
+    )
+    margin = (F.col("total_sales") - F.col("total_costs")).cast("decimal(28,4)")
+    ratio = F.try_divide(margin.cast("double"), F.col("total_sales").cast("double"))
+    return totals.select("*", margin.alias("gross_margin"), ratio.alias("margin_ratio"))
+
+
+def brand_gaps_per_store(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Brands that a store's customers buy but the store does not stock, with the number of
+    those customers.
+
+    A customer's brands are folded into arrays of about ``BRANDS_PER_ARRAY``, and the store
+    links are dealt out before the arrays unfold, so a customer with very many stores and
+    brands is spread over all tasks.
+    """
+    t = as_tables(spark, tables)
+    bought = (
+        _purchases_with_brand(t).where(F.col("brand_name").isNotNull()).select("customer_id", "brand_name").distinct()
+    )
+    arrays = bought.groupBy("customer_id").agg(F.ceil(F.count("*") / BRANDS_PER_ARRAY).alias("arrays"))
+    folded = (
+        bought.join(arrays, "customer_id")
+        .groupBy("customer_id", F.pmod(F.xxhash64("brand_name"), F.col("arrays")).alias("array_no"))
+        .agg(F.collect_list("brand_name").alias("brands"))
+    )
+    stores = t["store_info"].select("store_id").distinct()
+    links = t["customer_store"].select("customer_id", "store_id").distinct().join(stores, "store_id", "left_semi")
+    # A given number of partitions keeps them from being merged for the little they hold yet.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = (
+        links.join(folded, "customer_id")
+        .repartition(parts, "store_id", "customer_id", "array_no")
+        .select("store_id", F.explode("brands").alias("brand_name"))
+        .groupBy("store_id", "brand_name")
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+    stocked = _stocking_with_brand(t).select("store_id", "brand_name").distinct()
+    return wanted.join(stocked, ["store_id", "brand_name"], "left_anti")

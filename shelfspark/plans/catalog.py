@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.plans import brands, customers, media, overview, promotions, sales, stores
+from shelfspark.plans import brands, customers, forecast, media, overview, promotions, sales, stores
 from shelfspark.plans.statements import available as available_sql
 from shelfspark.plans.statements import sql_statement
 from shelfspark.session import work_dir
@@ -118,6 +118,10 @@ def _entries() -> list[Analysis]:
             promotions.promotion_media_overlap,
             "Media used by each promotion's customers",
         ),
+        a("brand_margin", brands.brand_margin, "Gross margin per brand"),
+        a("brand_gaps_per_store", brands.brand_gaps_per_store, "Brands bought by a store's customers but not stocked"),
+        a("promotion_response", promotions.promotion_response, "Purchases of customers reached and not reached"),
+        a("forecast_store_sales", forecast.forecast_store_sales, "Daily sales per store for the next 28 days"),
         a("approx_media_reach", media.approx_media_reach, "Estimated customers per medium"),
         a(
             "approx_promotion_reach",

@@ -87,3 +87,44 @@ def promotion_media_overlap(spark: SparkSession, tables: Tables) -> DataFrame:
         "customers",
         (F.col("customers") / F.col("_reached")).alias("share"),
     )
+
+
+def promotion_response(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Mean purchases of the customers that each promotion name reached, beside those of all
+    other customers.
+
+    Customers are those on record; one without purchases counts as zero. The others' figures
+    are the overall ones less those of the reached, so no pass per promotion is needed.
+    """
+    t = as_tables(spark, tables)
+    counts = t["customer_food"].groupBy("customer_id").agg(F.count(F.lit(1)).alias("bought"))
+    customers = (
+        t["customer_info"]
+        .select("customer_id")
+        .distinct()
+        .join(counts, "customer_id", "left")
+        .select("customer_id", F.coalesce("bought", F.lit(0)).alias("bought"))
+    )
+    overall = customers.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("bought"), F.lit(0)).alias("all_bought"))
+    reached = (
+        _promotion_links(t)
+        .select("promotion_name", "customer_id")
+        .distinct()
+        .join(customers, "customer_id")
+        .groupBy(F.col("promotion_name").alias("reached_name"))
+        .agg(F.count(F.lit(1)).alias("reached_n"), F.sum("bought").alias("reached_bought"))
+    )
+    names = t["promotion"].select("promotion_name").distinct()
+    n = F.coalesce("reached_n", F.lit(0))
+    bought = F.coalesce("reached_bought", F.lit(0))
+    return (
+        names.join(reached, F.col("promotion_name").eqNullSafe(F.col("reached_name")), "left")
+        .crossJoin(F.broadcast(overall))
+        .select(
+            "promotion_name",
+            n.alias("reached_customers"),
+            F.try_divide(bought, n).alias("reached_mean_purchases"),
+            (F.col("n") - n).alias("other_customers"),
+            F.try_divide(F.col("all_bought") - bought, F.col("n") - n).alias("other_mean_purchases"),
+        )
+    )

@@ -7,7 +7,7 @@ import math
 import os
 from decimal import Decimal
 
-from shelfspark.schema import TABLE_NAMES
+from shelfspark.schema import READABLE_SCHEMAS
 
 
 def norm_value(v):
@@ -61,7 +61,7 @@ def duckdb_views(folder: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
+    for name in READABLE_SCHEMAS:
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

@@ -54,6 +54,9 @@ CASES = {
     "brand_store_coverage": (brands.brand_store_coverage, True),
     "store_margin_trend": (sales.store_margin_trend, True),
     "promotion_media_overlap": (promotions.promotion_media_overlap, False),
+    "brand_margin": (brands.brand_margin, False),
+    "brand_gaps_per_store": (brands.brand_gaps_per_store, False),
+    "promotion_response": (promotions.promotion_response, False),
 }
 
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from shelfspark.plans import brands, customers, media, overview, promotions, sales, stores
-from shelfspark.schema import TABLE_SCHEMAS
+from shelfspark.schema import READABLE_SCHEMAS
 from shelfspark.sources.tables import RetailTables
 
 D = Decimal
@@ -58,7 +58,7 @@ ROWS = {
 def make_tables(spark, rows):
     return RetailTables(
         spark,
-        frames={n: spark.createDataFrame(r, TABLE_SCHEMAS[n]) for n, r in rows.items()},
+        frames={n: spark.createDataFrame(r, READABLE_SCHEMAS[n]) for n, r in rows.items()},
     )
 
 
@@ -250,3 +250,27 @@ def test_unknown_band_goes_to_other_and_never_wins(spark):
     assert rows(customers.store_income_count_matrix(spark, tables)) == [
         (7, 0, 0, 0, 0, 0, 0, 0, 1, 2)
     ]
+
+
+def test_brand_margin_gaps_and_promotion_response(spark):
+    # Line 101 is delivered twice, as is its food; 103 has no cost; 102's food is unknown.
+    tables = make_tables(
+        spark,
+        {
+            **ROWS,
+            "sales_fact": ROWS["sales_fact"] + ROWS["sales_fact"][:1],
+            "sale_food": [(101, 1), (101, 1), (102, 99), (103, 1), (104, 2), (999, 3)],
+        },
+    )
+    assert set(rows(brands.brand_margin(spark, tables))) == {
+        ("Acme", 2, D("13.0000"), D("5.0000"), D("8.0000"), 8 / 13),
+        (None, 2, D("7.5000"), D("3.0000"), D("4.5000"), 0.6),
+    }
+    # Store 1 stocks Acme and Bolt, store 2 Bolt and Cove.
+    assert set(rows(brands.brand_gaps_per_store(spark, tables))) == {(1, "Cove", 1), (2, "Acme", 1)}
+    # Purchases: customer 1 three, 2 two, 3, 4 and 5 one each, the other three none.
+    assert set(rows(promotions.promotion_response(spark, tables))) == {
+        ("Spring", 3, 5 / 3, 5, 3 / 5),
+        ("Winter", 2, 1.5, 6, 5 / 6),
+        ("Unused", 0, None, 8, 1.0),
+    }
