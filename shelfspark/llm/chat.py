@@ -11,6 +11,8 @@ no row ever holds a whole path until the chosen ones are written out.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,13 +76,16 @@ def format_reply_trees(messages: DataFrame, paths: int = 1) -> DataFrame:
         .where(F.col("rank") <= paths)
         .select("tree_id", "rank", "mean", F.col("node").alias("at"), F.col("length").alias("depth"))
     )
-    steps = chosen
+    # Each round is written, or the plan would double with every jump as the paths do.
+    found = [written(chosen, "path-ends")]
     for distance, table in jumps:
+        steps = reduce(DataFrame.unionByName, found)
         table = table.select(F.col("tree_id").alias("_tree"), F.col("node").alias("_node"), "above")
         further = steps.join(table, steps.tree_id.eqNullSafe(F.col("_tree")) & (F.col("at") == F.col("_node"))).select(
             "tree_id", "rank", "mean", F.col("above").alias("at"), (F.col("depth") - distance).alias("depth")
         )
-        steps = steps.unionByName(further)
+        found.append(written(further, "path-steps"))
+    steps = reduce(DataFrame.unionByName, found)
     texts = nodes.select(F.col("tree_id").alias("_tree"), F.col("node").alias("_node"), "role", "text")
     turns = steps.join(texts, steps.tree_id.eqNullSafe(F.col("_tree")) & (F.col("at") == F.col("_node")))
     return (
