@@ -111,23 +111,27 @@ def _follow(nodes: DataFrame) -> tuple[list[tuple[int, DataFrame]], DataFrame]:
     jumps, distance = [], 1
     open_paths = F.count("above").alias("open")
     state, seen = measured(state, "paths", open_paths)
+    done, messages = [state.where("above is null")], seen["rows"]
     # A path without a circle is at most as long as there are messages.
-    while seen.get("open") and distance <= seen["rows"]:
-        jumps.append((distance, state.where("above is not null")))
-        upper = state.select(
+    while seen.get("open") and distance <= messages:
+        # Only paths that have not reached their first message go on.
+        going = state.where("above is not null")
+        jumps.append((distance, going))
+        upper = reduce(DataFrame.unionByName, done, going).select(
             F.col("tree_id").alias("_tree"), F.col("node").alias("_node"), F.col("above").alias("_above"),
             F.col("length").alias("_length"), F.col("sum").alias("_sum"),
         )
-        state = state.join(upper, state.tree_id.eqNullSafe(F.col("_tree")) & (F.col("above") == F.col("_node")), "left").select(
+        state = going.join(upper, going.tree_id.eqNullSafe(F.col("_tree")) & (F.col("above") == F.col("_node"))).select(
             "tree_id",
             "node",
             F.col("_above").alias("above"),
-            (F.col("length") + F.coalesce("_length", F.lit(0))).alias("length"),
-            (F.col("sum") + F.coalesce("_sum", F.lit(0.0))).alias("sum"),
+            (F.col("length") + F.col("_length")).alias("length"),
+            (F.col("sum") + F.col("_sum")).alias("sum"),
         )
         state, seen = measured(state, "paths", open_paths)
+        done.append(state.where("above is null"))
         distance *= 2
-    return jumps, state.where("above is null")
+    return jumps, reduce(DataFrame.unionByName, done)
 
 
 def _turn_segments(turn: Column) -> Column:
