@@ -3,13 +3,14 @@
 Every paragraph earns points for its length and its commas and passes them to its parent and,
 halved, to its grandparent. An element's points are cut by the share of its text that is links.
 The element with the most points is the article's container; siblings that score well
-belong to it too.
+belong to it too. An ``article`` or ``main`` tag adds points and shows how far the text reaches.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,6 +44,9 @@ _NAMES = re.compile(r"\b(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+
 ARTICLE = frozenset(("article", "main"))
 # Siblings with this share of the container's points are part of the article.
 SIBLING_SHARE = 0.2
+# Points for a mark that only one element carries, as much as two paragraphs earn.
+MARK_POINTS = 6
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 
 
 class Page:
@@ -121,15 +125,52 @@ class Page:
     def article(self) -> set[int]:
         """The elements whose text is the article."""
         scores = self.scores()
-        # A page that marks its article says where it begins and ends.
-        marked = [tag in ARTICLE and i for i, tag in enumerate(self.tags)]
-        for i in range(1, len(marked)):
-            marked[i] = marked[i] or marked[self.parents[i]]
-        best = max(range(len(scores)), key=lambda i: (bool(marked[i]) and scores[i] > 0, scores[i], -i))
-        if marked[best]:
-            return {marked[best]}
+        # The more elements carry a mark, the less it says.
+        extra = {tag: MARK_POINTS / max(self.tags.count(tag), 1) for tag in ARTICLE}
+        best = max(range(len(scores)), key=lambda i: (scores[i] + (extra.get(self.tags[i], 0) if scores[i] > 0 else 0), -i))
         enough = SIBLING_SHARE * scores[best]
-        return {best} | {i for i, parent in enumerate(self.parents) if parent == self.parents[best] and scores[i] >= enough > 0}
+        best = self._marked_around(best)
+        parent, marked = self.parents[best], self.tags[best] in ARTICLE
+        # In the page's body, a marked article ends where its element does.
+        closed = marked and self.tags[parent] in ("html", "body")
+        beside = [i for i, above in enumerate(self.parents) if above == parent >= 0 and i != best]
+        linked = self._with_ancestors(element for element, _, links in self.blocks if links)
+        articles = self._with_ancestors(i for i, tag in enumerate(self.tags) if tag == "article")
+        kept = {best}
+        for i in beside:
+            if self.tags[i] == "article":
+                # Beside a plain container it is a text of its own. Teasers link to theirs, parts of one text need not.
+                part = marked and (scores[i] >= enough or i not in linked)
+            else:
+                part = not closed and scores[i] >= enough and (marked or i not in articles)
+            if part and scores[i] > 0:
+                kept.add(i)
+        if not closed:
+            end, near = max(kept), set(beside)
+            kept |= {element for element, text, links in self.blocks if element in near and self._is_loose(element, text, links, end)}
+        return kept
+
+    def _with_ancestors(self, elements: Iterable[int]) -> set[int]:
+        found = set(elements)
+        for i in range(len(self.tags) - 1, 0, -1):
+            if i in found:
+                found.add(self.parents[i])
+        return found
+
+    def _marked_around(self, element: int) -> int:
+        """The outermost article around an element, or else the main element, or else itself."""
+        around = [element]
+        while around[-1] > 0:
+            around.append(self.parents[around[-1]])
+        return next((i for tag in ("article", "main") for i in reversed(around) if self.tags[i] == tag), element)
+
+    def _is_loose(self, element: int, text: str, links: int, end: int) -> bool:
+        """Whether a block beside the container is a heading before ``end`` or a paragraph of sentences."""
+        if 4 * links >= len(text):
+            return False
+        if self.tags[element] in HEADINGS:
+            return element < end
+        return self.tags[element] in ("p", "pre", "blockquote") and (len(text) > 80 or text[-1] in ".!?:")
 
 
 def main_text(source: str | None) -> str:

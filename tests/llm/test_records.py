@@ -72,6 +72,32 @@ def test_main_text():
     assert [main_text(page) for page in (None, "", "<p>", "plain text", "<!-- open", "a < b")] == ["", "", "", "plain text", "", "a < b"]
 
 
+SENTENCE = "A plain sentence, with a comma, that tells a part of the story at some length."
+
+
+def paragraphs(name, n):
+    return "".join(f"<p>{name}{i} {SENTENCE}</p>" for i in range(n))
+
+
+def first_words(page):
+    return [line.split()[0] for line in main_text(page).split("\n")]
+
+
+def test_main_text_with_and_without_marked_articles():
+    teaser = "<article><h3><a href=x>Other news</a></h3><p>Teaser text, short and plain, of another story.</p></article>"
+    story = f"<div class=story><h1>Title</h1>{paragraphs('s', 3)}</div>"
+    whole = ["Title", "s0", "s1", "s2"]
+    assert first_words(f"<body>{story}</body>") == whole
+    assert first_words(f"<body>{story}{teaser}</body>") == whole
+    assert first_words(f"<body>{teaser * 3}{story}<section>{teaser * 3}</section></body>") == whole
+    parts = "".join(f"<article>{paragraphs(name, n)}</article>" for name, n in (("a", 4), ("b", 2), ("c", 1)))
+    assert first_words(f"<body><div><h1>Title</h1>{parts}</div></body>") == ["Title", "a0", "a1", "a2", "a3", "b0", "b1", "c0"]
+    page = f"<body><main><h1>Title</h1><p>Introduction to it.</p><article>{paragraphs('a', 5)}</article></main></body>"
+    assert first_words(page) == ["Title", "Introduction", "a0", "a1", "a2", "a3", "a4"]
+    page = f"<article><div>{paragraphs('a', 9)}</div><div>{paragraphs('b', 1)}</div></article>"
+    assert len(first_words(page)) == 10
+
+
 def test_pages_table(spark):
     pages = spark.createDataFrame([(1, None, "<p>é", "x"), (None, "u", None, "y")], "page_id long, url string, html string, text string")
     assert sorted((r.text, r.n_chars) for r in extract_pages(pages).collect()) == [("", 0), ("é", 1)]
