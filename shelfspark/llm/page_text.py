@@ -32,16 +32,20 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # A new one of these ends the open one.
 CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 BOILERPLATE = frozenset("nav header footer aside form button dialog menu head".split())
+# Names like "no-sidebar" tell what stands beside a text, not what it is.
 BOILERPLATE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav\w*|"
+    r"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav\w*|"
     r"newsletter|notice|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
 BOILERPLATE_ROLE = re.compile(r"\brole\s*=\s*[\"']?(?:navigation|banner|contentinfo|complementary|search|alert|dialog)\b", re.I)
 # An article of its own that answers the main one.
 COMMENT_NAME = re.compile(r"(?:^|\s)(?:comment|reply)(?:\s|$)", re.I)
+DISCUSSION = re.compile(r"comment|disqus|repl(?:y|ies)|respond", re.I)
 _NAMES = re.compile(r"\b(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 ARTICLE = frozenset(("article", "main"))
+# An element named like boilerplate is a wrapper of the page if this share of its text is all that stands outside.
+OUTSIDE_SHARE = 0.1
 # Siblings with this share of the container's points are part of the article.
 SIBLING_SHARE = 0.2
 # Points for a mark that only one element carries, as much as two paragraphs earn.
@@ -56,7 +60,7 @@ class Page:
     """
 
     def __init__(self, source: str):
-        self.parents, self.tags, self.skipped = [-1], ["html"], [False]
+        self.parents, self.tags, self.skipped, self._names = [-1], ["html"], [False], [""]
         self.blocks: list[tuple[int, str, int]] = []
         self._open, self._pieces, self._linked, self._in_link = [0], [], 0, 0
         at = 0
@@ -67,6 +71,8 @@ class Page:
                 self._tag(found["tag"].lower(), bool(found["end"]), found["attributes"])
         self._text(source[at:])
         self._end_block()
+        if any(self._names):
+            self._skip_named()
 
     def _text(self, text: str) -> None:
         if text and not self.skipped[self._open[-1]]:
@@ -93,10 +99,11 @@ class Page:
         names = " ".join("".join(name) for name in _NAMES.findall(attributes)) if attributes.strip() else ""
         # Themes name a whole page after its sidebar or menu, so few names count on its main elements.
         unwanted = COMMENT_NAME if tag in ARTICLE or tag == "body" else BOILERPLATE_NAME
-        boilerplate = tag in BOILERPLATE or bool(unwanted.search(names)) or bool(BOILERPLATE_ROLE.search(attributes))
+        boilerplate = tag in BOILERPLATE or bool(BOILERPLATE_ROLE.search(attributes))
         self.parents.append(self._open[-1])
         self.tags.append(tag)
         self.skipped.append(self.skipped[self._open[-1]] or boilerplate)
+        self._names.append(names if unwanted.search(names) else "")
         self._open.append(len(self.tags) - 1)
 
     def _end_block(self) -> None:
@@ -105,6 +112,41 @@ class Page:
             self.blocks.append((self._open[-1], text, self._linked))
         self._pieces, self._linked, self._in_link = [], 0, 0
 
+    def _skip_named(self) -> None:
+        """Skip elements named like boilerplate, except those that wrap the page's text.
+
+        A wrapper holds most of the unlinked paragraphs, and either hardly any stand outside
+        or it has the page's marked article. Comments can outweigh an article, so only the mark
+        counts for them, and without it their text is no part of the whole.
+        """
+        text = [0] * len(self.tags)
+        for element, block, links in self.blocks:
+            if self.tags[element] not in HEADINGS:
+                text[element] += max(len(block) - links, 0)
+        marks = [tag in ARTICLE and self.tags.count(tag) == 1 for tag in self.tags]
+        comments = [bool(DISCUSSION.search(name)) for name in self._names]
+        # What stands in an element and under no other named one in it.
+        plain, plain_marks = text.copy(), marks.copy()
+        for i in range(len(self.tags) - 1, 0, -1):
+            parent = self.parents[i]
+            marks[i], plain_marks[i] = marks[i] and text[i] > 0, plain_marks[i] and plain[i] > 0
+            text[parent] += text[i] if marks[i] or not comments[i] else 0
+            marks[parent] |= marks[i]
+            if not self._names[i]:
+                plain[parent] += plain[i]
+                plain_marks[parent] |= plain_marks[i]
+        outside, outside_marked = plain[0], plain_marks[0]
+        for i in range(1, len(self.tags)):
+            self.skipped[i] |= self.skipped[self.parents[i]]
+            if self._names[i] and not self.skipped[i]:
+                few = not comments[i] and outside < OUTSIDE_SHARE * text[i]
+                if 2 * text[i] > text[0] and (few or marks[i] and not outside_marked):
+                    outside += plain[i]
+                    outside_marked |= plain_marks[i]
+                else:
+                    self.skipped[i] = True
+        self.blocks = [block for block in self.blocks if not self.skipped[block[0]]]
+
     def scores(self) -> list[float]:
         """Points of every element, cut by its share of link text."""
         points, size, linked = ([0.0] * len(self.tags) for _ in range(3))

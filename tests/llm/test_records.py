@@ -98,6 +98,16 @@ def test_main_text_with_and_without_marked_articles():
     assert len(first_words(page)) == 10
 
 
+@pytest.mark.parametrize("name", ["site has-sidebar", "content no-sidebar", "page sidebar-right", "menu", "post no-comments"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_main_text_within_a_wrapper_named_like_boilerplate(name, tag):
+    text = f"<{tag}>{paragraphs('a', 3)}</{tag}>"
+    notice = "<div class=cookie-notice><p>We use cookies, and say so.</p></div>"
+    comments = f"<div id=comments>{paragraphs('c', 30)}</div>"
+    assert first_words(f'<body>{notice}<div class="{name}">{text}</div><p>2020</p></body>') == ["a0", "a1", "a2"]
+    assert first_words(f'<body>{notice}<div class="site has-sidebar"><div class="{name}">{text}</div>{comments}</div></body>') == ["a0", "a1", "a2"]
+
+
 def test_pages_table(spark):
     pages = spark.createDataFrame([(1, None, "<p>é", "x"), (None, "u", None, "y")], "page_id long, url string, html string, text string")
     assert sorted((r.text, r.n_chars) for r in extract_pages(pages).collect()) == [("", 0), ("é", 1)]
