@@ -21,11 +21,18 @@ ROUNDS = 10
 EMAIL = r"[\p{L}\p{N}._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 TOKEN = r"(?<=(?i:token|key|secret|password) {0,2}[=:] {0,2}[\"']{0,1})[0-9A-Za-z]{20,64}"
 PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3}[ .-]?\d{3,4}"
-DATE = r"\d{4}-\d\d-\d\d|\d\d([./])\d\d\1\d{4}"
+DATE = r"\d{4}-\d\d-\d\d|\d\d(?<dot>[./])\d\d\k<dot>\d{4}"
 ADDRESS = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}"
 NATIONAL_ID = r"\d{3}-\d\d-\d{4}"
 CARD = r"\d(?:[ -]?\d){12,18}"
-PERSONAL = rf"(?<![\p{{L}}\p{{N}}])(?:{TOKEN}|{PHONE}|{DATE}|{ADDRESS}|{NATIONAL_ID}|{CARD}|{EMAIL})(?![\p{{L}}\p{{N}}])"
+# Card numbers as they are usually grouped, also where other numbers stand beside them, and any other grouping that stands alone.
+CARDS = (
+    r"\d{4}(?<gap>[ -])\d{4}\k<gap>\d{4}\k<gap>\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19}",
+    r"\d{4}(?<gap>[ -])\d{4}\k<gap>\d{4}\k<gap>(?:\d{4}\k<gap>)?\d{1,3}",
+    rf"(?<!\d[ -]){CARD}(?![ -]?\d)",
+)
+BEFORE, AFTER = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+OTHERS = rf"{TOKEN}|{PHONE}|{DATE}|{ADDRESS}|{NATIONAL_ID}|{EMAIL}"
 
 # Dates from 1900 to 2099 are 17 * 4297 days.
 FIRST_DAY, DAY_PARTS = "1900-01-01", (17, 4297)
@@ -114,11 +121,27 @@ def _refill(value: Column, digits: Column) -> Column:
     return F.aggregate(F.split(F.reverse(value), ""), start, put, lambda state: state["out"])
 
 
+def _card_body(value: Column) -> Column:
+    return F.substring(_digits(value), F.lit(1), F.length(_digits(value)) - 1)
+
+
+def card_numbers(text: Column) -> Column:
+    """The valid card numbers in a text, as they are written there."""
+    # A lookahead takes no text, so a number is tried from each of its groups.
+    found = [F.regexp_extract_all(text, F.lit(rf"{BEFORE}(?=({card}){AFTER})"), F.lit(1)) for card in CARDS]
+    valid = F.filter(F.array_distinct(F.concat(*found)), lambda card: check_digit(_card_body(card)) == F.right(card, F.lit(1)))
+    return F.when(text.rlike(CARD), valid).otherwise(F.array().cast("array<string>"))
+
+
+def personal(cards: Column) -> Column:
+    """The pattern of personal data in a text that holds these card numbers."""
+    known = F.concat(F.lit(f"{BEFORE}(?:"), F.array_join(cards, "|"), F.lit(f"|{OTHERS}){AFTER}"))
+    return F.when(F.size(cards) > 0, known).otherwise(F.lit(f"{BEFORE}(?:{OTHERS}){AFTER}"))
+
+
 def _card(value: Column, key: str) -> Column:
-    digits = _digits(value)
-    body = F.substring(digits, F.lit(1), F.length(digits) - 1)
-    new = permute_digits(body, key, "card")
-    return F.when(check_digit(body) == F.right(digits, F.lit(1)), _refill(value, F.concat(new, check_digit(new))))
+    new = permute_digits(_card_body(value), key, "card")
+    return _refill(value, F.concat(new, check_digit(new)))
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -152,7 +175,7 @@ def _date(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of a value that :data:`PERSONAL` matches, or null if it is not valid."""
+    """The pseudonym of a value that :func:`personal` matches, or null if it is not valid."""
     kind = lambda pattern: value.rlike(f"^(?:{pattern})$")
     name, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     return (
@@ -177,10 +200,10 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """
     columns = [name for name in docs.columns if name != "n_replaced"]
     # Most texts hold nothing of the kind and are only searched once.
-    found = F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0))
-    rows = docs.select(*columns, found.alias("_found"))
+    rows = docs.select(*columns, personal(card_numbers(F.col("text"))).alias("_personal"))
+    rows = rows.withColumn("_found", F.regexp_extract_all("text", F.col("_personal"), F.lit(0)))
     rows = rows.withColumn("_new", F.transform("_found", lambda value: pseudonym(value, key)))
-    between = F.split("text", PERSONAL, -1)
+    between = F.split("text", F.col("_personal"), -1)
     values = F.zip_with("_found", "_new", lambda old, new: F.coalesce(new, old))
     text = F.array_join(F.flatten(F.zip_with(between, values, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     replaced = F.size(F.filter("_new", lambda new: new.isNotNull()))

@@ -53,6 +53,24 @@ def test_pseudonyms(spark):
     assert found[200].text == found[0].text.split(",")[0]
 
 
+def test_card_numbers_beside_other_numbers(spark):
+    # Made up for the test.
+    card = "4111 1111 1111 1111"
+    forms = [card, card.replace(" ", ""), card.replace(" ", "-"), "3782 822463 10005", "41 11 11 11 11 11 11 11"]
+    texts = [f"{form}{after}" for form in forms[:4] for after in (" 12/27", " 123", " 2027-01-31", "")] + forms[4:]
+    texts += [f"{before} {form}" for form in forms[:4] for before in ("12", "1234", "no. 7-")]
+    found = pseudonymise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "secret").collect()
+    for r in found:
+        form = next(form for form in forms if form in texts[r.doc_id])
+        assert form not in r.text and len(r.text) == len(texts[r.doc_id])
+        assert r.n_replaced == 1 + ("2027-01-31" in texts[r.doc_id])
+        start = texts[r.doc_id].index(form)
+        assert r.text[:start] == texts[r.doc_id][:start]
+    # Without its separators, each form of a number has the same pseudonym.
+    new = {r.text[:-6].replace(" ", "").replace("-", "") for r in found if texts[r.doc_id].endswith(" 12/27") and texts[r.doc_id][0] == "4"}
+    assert len(new) == 1
+
+
 def test_pseudonyms_are_one_to_one(spark):
     days = spark.range(5000).select("id", F.date_format(F.date_add(F.lit("1990-01-01").cast("date"), F.col("id").cast("int")), "yyyy-MM-dd").alias("text"))
     phones = spark.range(5000).select("id", F.format_string("+1 (555) 010-%04d", "id").alias("text"))
