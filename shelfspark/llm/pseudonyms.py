@@ -20,7 +20,14 @@ ROUNDS = 10
 
 EMAIL = r"[\p{L}\p{N}._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 TOKEN = r"(?<=(?i:token|key|secret|password) {0,2}[=:] {0,2}[\"']{0,1})[0-9A-Za-z]{20,64}"
-PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3}[ .-]?\d{3,4}"
+# International numbers after a plus sign or 00, and national ones with an area code: in brackets, of three digits before three and
+# four, or after a 0. Without a plus sign, only separators tell a phone number from other numbers.
+PHONE = (
+    r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3}[ .-]?\d{3,4}"
+    r"|(?:\+|00)[1-9]\d{0,2}[ .-]?(?:\(0\))?(?:(?<=[ .)-])\(?\d{1,4}\)?[ ./-]?\d{3,4}[ .-]?\d{3,5}|\d(?:[ .-]\d\d){4})"
+    r"|(?<!\d[.-])(?:(?:1[ .-])?(?:\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}|\d{3}(?<dash>[.-])\d{3}\k<dash>\d{4}|[2-9]\d\d [2-9]\d\d[ -]\d{4})"
+    r"|\(0\d{1,4}\) ?\d{3,4}[ -]?\d{2,5}|0[1-9]\d{0,3}(?:[ /]\d{6,8}|-\d{6,8}|[ /-]\d{3,4}[ -]\d{3,4})|0[1-9](?:[ .]\d\d){4})(?![.-]\d)"
+)
 DATE = r"\d{4}-\d\d-\d\d|\d\d(?<dot>[./])\d\d\k<dot>\d{4}"
 ADDRESS = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}"
 NATIONAL_ID = r"\d{3}-\d\d-\d{4}"
@@ -145,8 +152,8 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    # The country code stays: it is all before the first separator, or the first digit.
-    country = F.regexp_extract(value, r"^\+(?:\d{1,3}(?=[ .(-])|\d)", 0)
+    # The country code stays: it is all before the first separator, or the first digit. So does the 0 or 1 before an area code.
+    country = F.regexp_extract(value, r"^(?:(?:\+|00)(?:\d{1,3}(?=[ .(-])|\d)|\(?0|1(?=[ .-]))", 0)
     local = F.substring(value, F.length(country) + 1, F.length(value))
     return F.concat(country, _refill(local, permute_digits(_digits(local), key, "phone")))
 

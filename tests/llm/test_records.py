@@ -71,6 +71,19 @@ def test_card_numbers_beside_other_numbers(spark):
     assert len(new) == 1
 
 
+def test_phone_numbers_without_a_plus_sign(spark):
+    # Made up for the test.
+    phones = ["(212) 555-0199", "212-555-0199", "212.555.0199", "212 555 0199", "1-212-555-0199", "0049 30 1234567", "0049 151 12345678"]
+    phones += ["030 1234567", "(030) 1234567", "030/1234567", "020 7946 0958", "01 23 45 67 89", "0033 1 23 45 67 89", "+33 1 23 45 67 89"]
+    other = ["100 200 3000", "978-3-16-148410-0", "1999-2004", "3.14159265", "10,000,000", "0000123456", "12 (2001) 123-456", "7 of 1200 in 2020", "1.212.555.01999"]
+    rows = list(enumerate([f"Call {phone}, or {phone}." for phone in phones] + other))
+    found = {r.doc_id: r for r in pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "secret").collect()}
+    for i, phone in enumerate(phones):
+        assert found[i].n_replaced == 2 and phone not in found[i].text, phone
+        assert [c for c in found[i].text if not c.isdigit()] == [c for c in rows[i][1] if not c.isdigit()]
+    assert [found[len(phones) + i].text for i in range(len(other))] == other
+
+
 def test_pseudonyms_are_one_to_one(spark):
     days = spark.range(5000).select("id", F.date_format(F.date_add(F.lit("1990-01-01").cast("date"), F.col("id").cast("int")), "yyyy-MM-dd").alias("text"))
     phones = spark.range(5000).select("id", F.format_string("+1 (555) 010-%04d", "id").alias("text"))
