@@ -13,7 +13,7 @@ from shelfspark.llm.language import UNDETERMINED, held_out, identify, train
 from shelfspark.llm.mixing import mixed_documents
 from shelfspark.llm.near_duplicates import near_duplicates
 from shelfspark.llm.sharding import assign_shards
-from shelfspark.llm.steps import measured, written
+from shelfspark.llm.steps import numbered, written
 from shelfspark.sources.tables import table_path
 
 # Near copies share four fifths of their runs of five words.
@@ -31,27 +31,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every group of near copies.
+    """Keep one document of every group of near copies, the one with the smallest doc_id.
 
-    Of rows that share a doc_id, one stays.
+    Different texts stay, whether or not they share a doc_id or have none.
     """
-    groups = written(near_duplicates(docs, SHINGLE_WORDS), "groups")
-    copies = groups.where("not kept").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti")
-    repeated, found = measured(
-        groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated"
-    )
-    if found["rows"]:
-        once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(once)
-    return kept.select(docs.columns)
+    rows = numbered(docs, "_row")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), SHINGLE_WORDS)
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     items = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    leaks = contamination(docs, items).where("contaminated").select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs, "_row")
+    found = contamination(rows.select(F.col("_row").alias("doc_id"), "text"), items)
+    leaks = found.where("contaminated").select(F.col("doc_id").alias("_row"))
+    return rows.join(leaks, "_row", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfspark.llm.steps import written
+from shelfspark.llm.steps import numbered, written
 from shelfspark.sources.tables import table_path
 
 # Weights given to the sources in turn, in the order of their names.
@@ -71,8 +71,21 @@ def mix_sources(
     its target, rounded down. A text that is null or has no words has size 0 and gives none.
     Rows with a null source are a source of their own. Repeated rows each count.
     """
+    return _taken(docs, weights, share, epochs, range_rows)
+
+
+def _taken(
+    docs: DataFrame,
+    weights: tuple[int, ...] = WEIGHTS,
+    share: float = SHARE,
+    epochs: int = EPOCHS,
+    range_rows: int = RANGE_ROWS,
+    carried: tuple[str, ...] = (),
+) -> DataFrame:
+    """As :func:`mix_sources`, with the columns ``carried`` of ``docs`` besides."""
     sized = written(
         docs.select(
+            *carried,
             "doc_id",
             "source",
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
@@ -92,7 +105,7 @@ def mix_sources(
         .agg(F.sum("size").alias("held"))
         .select(F.col("source").alias("of"), F.col("range").alias("at"), F.sum("held").over(before).alias("offset"))
     )
-    within = Window.partitionBy("source", "range").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "range").orderBy("key", "doc_id", "size", *carried).rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce("offset", F.lit(0)) + F.coalesce(F.sum("size").over(within), F.lit(0))
     budget = F.floor("target")
     rounds = F.floor(budget / F.greatest("words", F.lit(1)))
@@ -101,6 +114,7 @@ def mix_sources(
         placed.join(offsets, placed.source.eqNullSafe(F.col("of")) & (F.col("range") == F.col("at")))
         .withColumn("start", start)
         .select(
+            *carried,
             "doc_id",
             "source",
             "size",
@@ -116,13 +130,13 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
 
     The document that a source's cut falls into is taken whole if at least half of it is due.
     A document that has no words is not taken. Takes the settings of :func:`mix_sources`.
-    ``doc_id`` must be unique; a row without one cannot be placed and is left out.
+    Rows without a ``doc_id`` and rows that share one are each taken for themselves.
     """
-    taken = mix_sources(docs, **settings).where("taken > 0")
+    rows = numbered(docs, "_row")
+    taken = _taken(rows, carried=("_row",), **settings).where("taken > 0")
     times = F.round(F.col("taken") / F.col("size")).cast("int")
-    taken = taken.select("doc_id", F.array_repeat(F.lit(0), times).alias("_rounds"))
-    rows = docs.join(taken, "doc_id").select(*map(docs.__getitem__, docs.columns), F.explode("_rounds").alias("_round"))
-    return rows.drop("_round")
+    taken = taken.select("_row", F.array_repeat(F.lit(0), times).alias("_rounds"))
+    return rows.join(taken, "_row").select(*docs.columns, F.explode("_rounds").alias("_round")).drop("_round")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

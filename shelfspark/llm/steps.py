@@ -23,6 +23,14 @@ def written(df: DataFrame, step: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` with a number of its own for every row, in the column ``name``.
+
+    The numbers are in the written table, so every reader sees the same ones.
+    """
+    return written(df.withColumn(name, F.monotonically_increasing_id()), "numbered")
+
+
 def measured(df: DataFrame, step: str, *measures: Column) -> tuple[DataFrame, dict]:
     """As :func:`written`, with aggregates of ``df`` taken during the write.
 

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+import corpus_pipeline
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,6 +125,20 @@ def test_mix_takes_each_target(spark, rows):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_stages_keep_different_texts_without_or_with_shared_ids(spark, tmp_path):
+    texts = ["red fox runs over the hill at dawn", "a boat lies in the harbour all winter", "she reads the letter twice and smiles", "bread rises slowly in the cold kitchen"]
+    leak = "the secret question asks how many stars are seen"
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (3, texts[3]), (None, leak), (7, leak + " tonight")]
+    docs = make_docs(spark, [(i, text, None, "s") for i, text in rows])
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    once = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, once, str(tmp_path))
+    want = [(None, texts[0]), (None, texts[1]), (3, texts[3]), (7, texts[2])]
+    assert sorted(((r.doc_id, r.text) for r in clean.collect()), key=str) == sorted(want, key=str)
+    mixed = mixed_documents(clean, share=2.0)
+    assert sorted(((r.doc_id, r.text) for r in mixed.collect()), key=str) == sorted(want * 2, key=str)
+
+
 def test_shards_fit_and_split_only_where_needed(spark, rows):
     docs = make_docs(spark, rows + [(7, "same text", None, None)] * 50)
     placed = sharding.assign_shards(docs, limit=300).collect()
