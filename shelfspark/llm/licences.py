@@ -2,7 +2,7 @@
 
 A logistic regression over hashed words and word pairs tells licence families apart from each other and from other
 text. It learns from the templates below, varied at random, and from paragraphs of the corpus. A
-prediction counts only if the paragraph also holds most of a template's word pairs. A statement
+prediction counts only for words that hold most of a template's word pairs. A statement
 that looks like a licence but is of no known family is reported as unknown.
 """
 
@@ -34,6 +34,21 @@ TEMPLATES = {
     "CC-BY-NC": ["licensed under cc by nc 4.0", "licensed under a creative commons attribution noncommercial 4.0 international license"],
     "CC0": ["released under cc0 1.0 universal public domain dedication"],
 }
+# Short names, which also stand alone or in a list of licences.
+SHORT_NAMES = {
+    "Apache-2.0": ["apache license version 2.0", "apache license 2.0", "apache 2.0"],
+    "MIT": ["mit license", "mit licensed"],
+    "GPL": ["gnu general public license", "gnu gpl", "gplv2", "gplv3", "gpl 2.0", "gpl 3.0", "gpl v2", "gpl v3", "gpl version 3", "gpl license"],
+    "LGPL": ["gnu lesser general public license", "gnu lgpl", "lgplv2", "lgplv3", "lgpl 2.1", "lgpl 3.0", "lgpl v3"],
+    "AGPL": ["gnu affero general public license", "gnu agpl", "agplv3", "agpl 3.0", "agpl v3"],
+    "BSD": ["bsd 3 clause", "bsd 2 clause", "3 clause bsd", "2 clause bsd", "bsd license"],
+    "MPL-2.0": ["mozilla public license version 2.0", "mozilla public license 2.0", "mpl 2.0"],
+    "CC-BY": ["creative commons attribution 4.0", "creative commons attribution license", "cc by 4.0", "cc by 3.0"],
+    "CC-BY-SA": ["creative commons attribution sharealike", "creative commons attribution share alike", "cc by sa"],
+    "CC-BY-NC": ["creative commons attribution noncommercial", "creative commons attribution non commercial", "cc by nc"],
+    "CC0": ["cc0 1.0", "cc0"],
+}
+TEMPLATES = {family: texts + SHORT_NAMES[family] for family, texts in TEMPLATES.items()}
 # Names of no family, to learn what any licence statement looks like.
 OTHER_NAMES = "acme falcon northwind zebra harbour vendor proprietary community research custom".split()
 OTHER_FORMS = ["licensed under the {} license", "released under the {} public license version 1", "licensed under {} terms 2.0"]
@@ -47,8 +62,10 @@ VARIANTS = 60
 SAMPLE_ROWS = 2000
 # Share of a template's word pairs that a paragraph must hold.
 CONFIRMED = 0.7
-# A long paragraph is read in overlapping windows, so a statement within it stands out.
-WINDOW, STRIDE = 40, 20
+# Words of a paragraph that are learned from.
+WINDOW = 40
+# Words on each side of "license" that may tell an unknown licence.
+AROUND = 8
 
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
 
@@ -130,17 +147,44 @@ def train(paragraphs: list[str], seed: int = 3) -> LicenceModel:
     return LicenceModel(families, weights, max(float(np.quantile(wrong, 0.99)), 0.5) if wrong else model.least)
 
 
-def _statement(model: LicenceModel, tokens: list[str]) -> str | None:
-    """The licence that a window of words states, if any."""
-    likely = model.predict(tokens)
-    held = pairs(tokens)
-    best = int(np.argmax(likely[: len(TEMPLATES)]))
-    if likely[best] >= model.least:
-        for text in TEMPLATES[model.families[best]]:
-            template = pairs(words(text))
-            if len(template & held) >= CONFIRMED * len(template):
-                return model.families[best]
-    return UNKNOWN if likely[model.families.index(UNKNOWN)] >= model.least else None
+def _grams(tokens: list[str]) -> set[tuple[str, ...]]:
+    """The word pairs of a template, or its only word."""
+    return pairs(tokens) or {tuple(tokens)}
+
+
+PATTERNS = [(family, len(words(text)), _grams(words(text))) for family, texts in TEMPLATES.items() for text in texts]
+
+
+def _candidates(tokens: list[str]) -> list[tuple[int, int, int, str]]:
+    """Stretches that hold most of a template: word pairs held, start, end and family."""
+    places: dict[tuple[str, ...], list[int]] = {}
+    for at, token in enumerate(tokens):
+        places.setdefault((token,), []).append(at)
+        places.setdefault((token, *tokens[at + 1 : at + 2]), []).append(at)
+    found = []
+    for family, length, grams in PATTERNS:
+        needed = CONFIRMED * len(grams)
+        if sum(gram in places for gram in grams) < needed:
+            continue
+        hits = sorted((at, gram) for gram in grams for at in set(places.get(gram, ())))
+        for i, (start, _) in enumerate(hits):
+            near = [hit for hit in hits[i : i + 2 * length] if hit[0] <= start + length]
+            held = len({gram for _, gram in near})
+            if held >= needed:
+                found.append((held, start, near[-1][0] + min(length, 2), family))
+    return found
+
+
+def _known(tokens: list[str], model: LicenceModel) -> list[tuple[int, int, str]]:
+    """Statements of known families: start, end and family. Of those that overlap, the fullest counts."""
+    taken: list[tuple[int, int, str]] = []
+    for _, start, end, family in sorted(_candidates(tokens), key=lambda c: (-c[0], c[2] - c[1], c[1])):
+        if all(end <= a or start >= b for a, b, _ in taken):
+            likely = model.predict(tokens[start:end])[: len(TEMPLATES)]
+            # Against the other families only: that it is a licence is plain from the template.
+            if likely[model.families.index(family)] >= 0.5 * likely.sum():
+                taken.append((start, end, family))
+    return taken
 
 
 def statements(text: str | None, model: LicenceModel) -> list[str]:
@@ -150,11 +194,15 @@ def statements(text: str | None, model: LicenceModel) -> list[str]:
         if not re.search(MARKS, paragraph):
             continue
         tokens = words(paragraph)
-        for at in range(0, max(len(tokens) - STRIDE, 1), STRIDE):
-            found.add(_statement(model, tokens[at : at + WINDOW]))
-    known = found - {None, UNKNOWN}
-    # Windows that cut a known statement can look like an unknown one.
-    return sorted(known or found - {None})
+        known = _known(tokens, model)
+        found.update(family for _, _, family in known)
+        covered = {at for start, end, _ in known for at in range(start - 3, end + 3)}
+        for at, token in enumerate(tokens):
+            if token.startswith("licens") and at not in covered:
+                near = [tokens[i] for i in range(max(at - AROUND, 0), min(at + AROUND, len(tokens))) if i not in covered]
+                if model.predict(near)[model.families.index(UNKNOWN)] >= model.least:
+                    found.add(UNKNOWN)
+    return sorted(found)
 
 
 def scan_licences(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:

@@ -190,6 +190,9 @@ def test_licences(spark):
         ("LICENSED!! UNDER!! THE!! APACHE!! LICENSE,!! VERSION!! 2.0.", ["Apache-2.0"]),
         ("A story.\n" + "word " * 200 + "Licensed under CC BY-NC 4.0. " + "word " * 200, ["CC-BY-NC"]),
         ("Licensed under the Zircon License.", ["unknown"]),
+        ("Licensed under the MIT License or the Apache License, Version 2.0.", ["Apache-2.0", "MIT"]),
+        ("Released under the MIT License.\n" + "word " * 100 + "\nLicensed under the Zircon License.", ["MIT", "unknown"]),
+        ("Licensed under the GNU Lesser General Public License, version 3.", ["LGPL"]),
         ("My driver's license expired last week, so I walked.", []),
         (None, []),
         ("", []),
