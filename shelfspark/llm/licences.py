@@ -54,7 +54,7 @@ OTHER_NAMES = "acme falcon northwind zebra harbour vendor proprietary community
 OTHER_FORMS = ["licensed under the {} license", "released under the {} public license version 1", "licensed under {} terms 2.0"]
 UNKNOWN, NONE = "unknown", "none"
 # Every template and form has one of these, so a text without them needs no classifier.
-MARKS = r"(?i)licen[sc]e|permission is hereby|redistribution and use|apache|cc0"
+MARKS = r"(?i)licen[sc]e|permission\s+is\s+hereby|redistribution\s+and\s+use|apache|cc0|creative\s+commons|\bcc[\s-]by\b|gpl|\bgnu\b|\bbsd\b|mozilla|\bmpl\b"
 
 FEATURES = 1 << 14
 VARIANTS = 60
@@ -188,9 +188,9 @@ def _known(tokens: list[str], model: LicenceModel) -> list[tuple[int, int, str]]
 
 
 def statements(text: str | None, model: LicenceModel) -> list[str]:
-    """The licences stated in a text, sorted, each once."""
+    """The licences stated in a text, sorted, each once. A statement may run over line breaks, not over blank lines."""
     found = set()
-    for paragraph in (text or "").split("\n"):
+    for paragraph in re.split(r"\n\s*\n", text or ""):
         if not re.search(MARKS, paragraph):
             continue
         tokens = words(paragraph)

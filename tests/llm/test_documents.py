@@ -192,6 +192,10 @@ def test_licences(spark):
         ("Licensed under the Zircon License.", ["unknown"]),
         ("Licensed under the MIT License or the Apache License, Version 2.0.", ["Apache-2.0", "MIT"]),
         ("Released under the MIT License.\n" + "word " * 100 + "\nLicensed under the Zircon License.", ["MIT", "unknown"]),
+        ("This work is licensed under a Creative Commons\nAttribution 4.0 International License", ["CC-BY"]),
+        ("Creative Commons Attribution 4.0 International", ["CC-BY"]),
+        ("GPLv3", ["GPL"]),
+        ("BSD-3-Clause", ["BSD"]),
         ("Licensed under the GNU Lesser General Public License, version 3.", ["LGPL"]),
         ("My driver's license expired last week, so I walked.", []),
         (None, []),
