@@ -29,6 +29,13 @@ CODE_BITS = 31
 ROUNDS = 300
 # A text is ambiguous if the best language is less likely than this.
 SURE = 0.6
+# A text fits no language if its nearest codeword has more than this share of the loss that
+# classifiers without any opinion would have.
+UNFIT = 0.6
+# Characters of the passages by which a text that fits no language as a whole is judged again. A text
+# with fewer letters than SHORT says too little to be refused.
+PASSAGE = 200
+SHORT = 20
 # Characters turned into n-grams at a time.
 PIECE = 1 << 20
 _ROWS = 256
@@ -113,12 +120,21 @@ def fit(labels: list[str], profiles: np.ndarray) -> LanguageModel:
     return LanguageModel(languages, codes, weights[:-1], 0.1 * weights[-1] - mean @ weights[:-1])
 
 
-def decode(model: LanguageModel, profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index of the nearest codeword for each profile, and how likely it is against the others."""
+def decode(model: LanguageModel, profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Index of the nearest codeword for each profile, how likely it is against the others, and whether it fits."""
     margins = (profiles @ model.weights + model.offset)[:, None, :] * model.codes
     loss = np.logaddexp(0, -margins).sum(2)
-    likely = np.exp(loss.min(1, keepdims=True) - loss)
-    return loss.argmin(1), 1 / likely.sum(1)
+    least = loss.min(1, keepdims=True)
+    return loss.argmin(1), 1 / np.exp(least - loss).sum(1), least[:, 0] <= UNFIT * np.log(2) * model.codes.shape[1]
+
+
+def _fits_in_part(model: LanguageModel, text: str) -> bool:
+    """Whether a text is too short to be refused, or half of its passages are in some language each."""
+    if len(text) < PIECE and sum(map(str.isalpha, text)) < SHORT:
+        return True
+    passages = (ngram_profile(text[at : at + PASSAGE]) for at in range(0, len(text), PASSAGE))
+    fits = [decode(model, profile[None])[2][0] for profile in passages if profile is not None]
+    return 2 * sum(fits) >= len(fits)
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,11 +153,15 @@ def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     At most ``sample_rows`` documents are used, picked by a hash of their id, as many of
     each language. Rows with a null language or no letters in the text are passed over.
     """
-    ids = docs.where("lang is not null and text is not null").select("doc_id", "lang")
-    languages = max(ids.select("lang").distinct().count(), 1)
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    picked = ids.withColumn("_place", place).where(F.col("_place") <= max(sample_rows // languages, 1)).drop("_place")
-    sample = docs.select("doc_id", "lang", "text").join(F.broadcast(picked), ["doc_id", "lang"], "left_semi")
+    labelled = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    counts = labelled.groupBy("lang").count()
+    quota = max(sample_rows // max(counts.count(), 1), 1)
+    # Hashes are uniform, so this range holds about four times the quota; only that much is sorted.
+    near = counts.select("lang", (F.lit(4.0 * quota) / F.col("count")).alias("part"))
+    key = F.xxhash64("doc_id")
+    close = labelled.join(near, "lang").where(key / F.lit(2.0**64) + 0.5 <= F.col("part"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(key, "doc_id", F.xxhash64("text")))
+    sample = close.withColumn("place", place).where(F.col("place") <= quota)
     rows = sample.select("lang", "text").mapInArrow(_profiles, "lang string, profile binary").collect()
     rows = sorted((row.lang, bytes(row.profile)) for row in rows)
     profiles = np.frombuffer(b"".join(row[1] for row in rows), np.float32).reshape(-1, FEATURES)
@@ -149,24 +169,29 @@ def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
 
 
 def identify(text: Column, model: LanguageModel) -> Column:
-    """The language of a text as a struct of ``lang``, ``score`` (0 to 1) and ``ambiguous``.
+    """The language of a text as a struct of ``lang``, ``score`` (0 to 1), ``ambiguous`` and ``fits``.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the
-    model knows no language.
+    model knows no language. ``fits`` is false for them and for texts that resemble none of the languages,
+    as a whole and in passages, such as encoded data; these still get the nearest language.
     """
 
-    @F.pandas_udf("lang string, score double, ambiguous boolean")
+    @F.pandas_udf("lang string, score double, ambiguous boolean, fits boolean")
     def run(texts: pd.Series) -> pd.DataFrame:
         langs = np.full(len(texts), UNDETERMINED, object)
         scores = np.zeros(len(texts))
+        fits = np.zeros(len(texts), bool)
         for at in range(0, len(texts), _ROWS):
             profiles = [ngram_profile(text) for text in texts.iloc[at : at + _ROWS]]
             known = [i for i, profile in enumerate(profiles) if profile is not None]
             if known and model.languages:
-                best, likely = decode(model, np.stack([profiles[i] for i in known]))
+                best, likely, near = decode(model, np.stack([profiles[i] for i in known]))
                 langs[at + np.array(known)] = np.array(model.languages, object)[best]
                 scores[at + np.array(known)] = likely
-        return pd.DataFrame({"lang": langs, "score": scores, "ambiguous": scores < SURE})
+                fits[at + np.array(known)] = near
+                for i in np.array(known)[~near]:
+                    fits[at + i] = _fits_in_part(model, texts.iloc[at + i])
+        return pd.DataFrame({"lang": langs, "score": scores, "ambiguous": scores < SURE, "fits": fits})
 
     return run(text)
 

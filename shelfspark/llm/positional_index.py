@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -174,17 +174,23 @@ def search(index: DataFrame, phrases: DataFrame, window: int | None = None, with
         rows = part.select("phrase_id", "text").collect()
         listed = [(i, terms(row.text.encode())) for i, row in enumerate(rows) if row.text]
         names = spark.createDataFrame([(i, row.phrase_id) for i, row in enumerate(rows)], f"phrase int, phrase_id {dict(phrases.dtypes)['phrase_id']}")
-        matches = _search_block(index, listed, window, within).join(F.broadcast(names), "phrase").drop("phrase")
+        sent = spark.sparkContext.broadcast(listed)
+        matches = _search_block(index, listed, sent, window, within).join(F.broadcast(names), "phrase").drop("phrase")
+        if blocks > 1:
+            # Only one block's phrases are held at a time.
+            matches = written(matches, "matches")
+            sent.destroy()
         found = matches if found is None else found.unionByName(matches)
     return found
 
 
-def _search_block(index: DataFrame, phrases: list, window: int | None, within: int | None) -> DataFrame:
+def _search_block(
+    index: DataFrame, phrases: list, sent: Broadcast, window: int | None, within: int | None
+) -> DataFrame:
     spark = index.sparkSession
     wanted = np.unique(np.concatenate([np.array([], np.int64), *(words for _, words in phrases)]))
     wanted = spark.createDataFrame(pd.DataFrame({"term": wanted}), "term long")
     lists = index.join(F.broadcast(wanted), "term", "left_semi").unionByName(index.where("term is null"))
-    sent = spark.sparkContext.broadcast(phrases)
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         postings = Postings(rows)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from collections.abc import Callable
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.session import work_dir
@@ -10,6 +13,9 @@ from shelfspark.session import work_dir
 # A key table of this many rows takes a few dozen MB in every executor.
 BROADCAST_ROWS = 1_000_000
 
+# Folders written so far by the innermost :func:`distilled` that is running.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
 
 def written(df: DataFrame, step: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared work folder and read it back.
@@ -20,9 +26,33 @@ def written(df: DataFrame, step: str) -> DataFrame:
     spark = df.sparkSession
     path = work_dir(spark, step)
     df.write.parquet(path)
+    if (passing := _passing.get()) is not None:
+        passing.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def removed(spark: SparkSession, paths: list[str]) -> None:
+    """Remove folders that :func:`written` made in this run and that nothing reads any more."""
+    for path in paths:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def distilled(spark: SparkSession, step: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Write what ``build`` returns, then remove the tables that it wrote on the way."""
+    passing: list[str] = []
+    outside = _passing.set(passing)
+    try:
+        result = build()
+        _passing.reset(outside)
+        outside = None
+        return written(result, step)
+    finally:
+        if outside:
+            _passing.reset(outside)
+        removed(spark, passing)
+
+
 def numbered(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` with a number of its own for every row, in the column ``name``.
 

@@ -139,6 +139,47 @@ def test_stages_keep_different_texts_without_or_with_shared_ids(spark, tmp_path)
     assert sorted(((r.doc_id, r.text) for r in mixed.collect()), key=str) == sorted(want * 2, key=str)
 
 
+def test_pipeline_on_odd_rows(spark, tmp_path):
+    english = "the boat of the old man lies in the harbour and the sea is calm this morning "
+    german = "der alte Mann und das Boot liegen im Hafen und die See ist heute ruhig und klar "
+    spanish = "el barco del viejo pescador está en el puerto y la mañana es muy tranquila sobre las olas "
+    rng = random.Random(2)
+    mixed = lambda text: " ".join(rng.choices(text.split(), k=30))
+    made = [(i, mixed([german, english, spanish][i % 3]), ["de", "en", "es"][i % 3], "s") for i in range(300)]
+    made += [(901, None, None, None), (902, "", "en", "s"), (None, made[1][1], None, None), (903, made[0][1] + made[1][1], None, "s")]
+    # Columns named like those that the stages add.
+    docs = make_docs(spark, made).withColumns({name: F.lit(1) for name in ("_row", "_round", "kept", "first")})
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, made[3][1])], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    known = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()}
+    assert known == {i for i, *_ in made} - {901, 902}
+    result = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in result} <= known - {None, 3} and len({r.doc_id for r in result}) > 100
+    empty = tmp_path / "empty"
+    docs.limit(0).write.parquet(str(empty / "documents.parquet"))
+    spark.createDataFrame([], "item_id long, text string").write.parquet(str(empty / "benchmark.parquet"))
+    assert corpus_pipeline.run(spark, str(empty)).count() == 0
+
+
+def test_texts_in_no_learned_language_go(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    foreign = " ".join(random.Random(3).choices("привет как дела сегодня хорошая погода и мы идём домой".split(), k=300))
+    more = spark.createDataFrame([(-1, foreign, None, None, 1)], docs.schema)
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs.unionByName(more), sf001).select("doc_id").collect()}
+    assert -1 not in kept and len(kept) >= docs.count() - 1
+
+
+def test_phrases_in_several_blocks(spark, monkeypatch):
+    from shelfspark.llm import positional_index
+
+    index = build_index(spark.createDataFrame([(1, "a b c d"), (2, None), (3, "")], "doc_id long, text string"))
+    phrases = spark.createDataFrame([(i, text) for i, text in enumerate(["a b", "c d", "b d", "d"])], "phrase_id long, text string")
+    want = sorted(map(str, search(index, phrases).collect()))
+    monkeypatch.setattr(positional_index, "BLOCK_BYTES", 3)
+    assert sorted(map(str, search(index, phrases).collect())) == want and len(want) == 3
+    assert search(index, phrases.limit(0)).count() == 0
+
+
 def test_shards_fit_and_split_only_where_needed(spark, rows):
     docs = make_docs(spark, rows + [(7, "same text", None, None)] * 50)
     placed = sharding.assign_shards(docs, limit=300).collect()
