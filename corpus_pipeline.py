@@ -5,15 +5,15 @@ Every stage reads what the one before kept. Run all of them with :func:`run`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.llm.decontamination import contamination
-from shelfspark.llm.language import UNDETERMINED, held_out, identify, train
+from shelfspark.llm.language import held_out, identify, train
 from shelfspark.llm.mixing import mixed_documents
 from shelfspark.llm.near_duplicates import near_duplicates
 from shelfspark.llm.sharding import assign_shards
-from shelfspark.llm.steps import numbered, written
+from shelfspark.llm.steps import broadcast_if_small, distilled, measured, written
 from shelfspark.sources.tables import table_path
 
 # Near copies share four fifths of their runs of five words.
@@ -23,33 +23,55 @@ SHINGLE_WORDS = 5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text is in no language that the labelled documents teach.
 
-    Those are texts without any letter and null texts. A document whose language is in doubt stays.
+    Those are null texts, texts without any letter, and texts that resemble none of the languages, such as
+    encoded data. A document that may be in one of two languages stays.
     """
     model = train(docs.where(~held_out(F.col("doc_id"))))
-    found = docs.withColumn("_found", identify(F.col("text"), model))
-    return found.where(F.col("_found.lang") != UNDETERMINED).drop("_found")
+    return docs.withColumn("_found", identify(F.col("text"), model)).where("_found.fits").drop("_found")
+
+
+def text_key() -> Column:
+    """A text's hash. Stages join and sort these, not the texts."""
+    return F.xxhash64("text")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every group of near copies, the one with the smallest doc_id.
+    """Keep one document of every group of near copies.
 
-    Different texts stay, whether or not they share a doc_id or have none.
+    Of different texts, a hash decides which one stays; of equal texts, the smallest doc_id. Texts
+    that aren't similar stay, whether or not they share a doc_id or have none, and so do texts
+    without words.
     """
-    rows = numbered(docs, "_row")
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), SHINGLE_WORDS)
-    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
-    kept = members.groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+
+    def judged() -> DataFrame:
+        groups = near_duplicates(docs.select(text_key().alias("doc_id"), "text"), SHINGLE_WORDS).where("n_shingles > 0")
+        groups = groups.groupBy(F.col("doc_id").alias("_text")).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+        ids = docs.select(text_key().alias("_text"), "doc_id").groupBy("_text", "doc_id").count()
+        first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "count")).alias("first")
+        return groups.where("not kept or rows > 1").join(ids.groupBy("_text").agg(first), "_text")
+
+    repeated = F.count_if(F.col("kept") & (F.col("first.count") > 1)).alias("repeated")
+    judged, seen = measured(distilled(spark, "copies", judged), "copies", repeated)
+    judged = judged.select("_text", F.struct("kept", "first").alias("_copies"))
+    rows = docs.withColumn("_text", text_key()).join(broadcast_if_small(judged, seen["rows"]), "_text", "left")
+    rows = rows.where("_copies is null or (_copies.kept and doc_id <=> _copies.first.doc_id)")
+    if seen.get("repeated"):
+        again = F.coalesce(F.col("_copies.first.count") > 1, F.lit(False))
+        rows = rows.where(~again).unionByName(rows.where(again).dropDuplicates(["_text"]))
+    return rows.select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     items = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    rows = numbered(docs, "_row")
-    found = contamination(rows.select(F.col("_row").alias("doc_id"), "text"), items)
-    leaks = found.where("contaminated").select(F.col("doc_id").alias("_row"))
-    return rows.join(leaks, "_row", "left_anti").select(docs.columns)
+
+    def leaks() -> DataFrame:
+        found = contamination(docs.select(text_key().alias("doc_id"), "text"), items)
+        return found.where("contaminated").select(F.col("doc_id").alias("_text")).distinct()
+
+    leaks = distilled(spark, "leaks", leaks)
+    rows = docs.withColumn("_text", text_key())
+    return rows.join(broadcast_if_small(leaks, leaks.count()), "_text", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
