@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ BROADCAST_ROWS = 1_000_000
 
 # Folders written so far by the innermost :func:`distilled` that is running.
 _passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def written(df: DataFrame, step: str) -> DataFrame:
@@ -28,11 +30,17 @@ def written(df: DataFrame, step: str) -> DataFrame:
     df.write.parquet(path)
     if (passing := _passing.get()) is not None:
         passing.append(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
 
 
-def removed(spark: SparkSession, paths: list[str]) -> None:
-    """Remove folders that :func:`written` made in this run and that nothing reads any more."""
+def discard(table: DataFrame) -> None:
+    """Remove a table that :func:`written` returned and that nothing reads any more."""
+    _remove(table.sparkSession, [_folders.pop(table)])
+
+
+def _remove(spark: SparkSession, paths: list[str]) -> None:
     for path in paths:
         folder = spark._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
@@ -50,7 +58,7 @@ def distilled(spark: SparkSession, step: str, build: Callable[[], DataFrame]) ->
     finally:
         if outside:
             _passing.reset(outside)
-        removed(spark, passing)
+        _remove(spark, passing)
 
 
 def numbered(df: DataFrame, name: str) -> DataFrame:
