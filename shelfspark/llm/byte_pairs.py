@@ -25,14 +25,15 @@ from shelfspark.sources.tables import table_path
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
 
-# Longest rows of each matrix, in bytes. Longer pieces are merged one by one.
-WIDTHS = (8, 16, 32, 64, 128, 256)
+# Each matrix holds pieces of the same number of bytes, rounded up to eights. Longer pieces than this are merged one by one.
+LONGEST = 256
 _MATRIX_CELLS = 1 << 20
 # Characters of a text that are split at a time, and pieces that a worker remembers.
 _SLICE = 1 << 20
-_REMEMBERED = 1 << 18
+_REMEMBERED = 1 << 19
 
 _NONE = np.int32(2**31 - 1)
+_EMPTY = np.uint64(2**64 - 1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BREAK = regex.compile(r"(?<=\S)\s")
 
@@ -51,7 +52,7 @@ class PairTable:
         merged = np.array([rank for _, rank in pairs], np.int32)
         self.bits = np.uint64(64 - max(4 * len(pairs), 16).bit_length())
         size = 1 << (64 - int(self.bits))
-        self.keys, self.merged = np.full(size, 2**64 - 1, np.uint64), np.full(size, _NONE)
+        self.keys, self.merged = np.full(size, _EMPTY), np.full(size, _NONE)
         self.probes = 0
         while len(keys):
             # The first key that asks for a free slot gets it, the others try the next slot.
@@ -67,12 +68,18 @@ class PairTable:
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank that each pair merges to, or the largest integer if it doesn't. Padding is -1."""
-        keys = left.astype(np.uint64) << np.uint64(32) | right.astype(np.uint64) & np.uint64(2**32 - 1)
-        found = np.full(keys.shape, _NONE)
-        for probe in range(self.probes):
-            slots = self._slots(keys, probe)
-            found = np.where(self.keys[slots] == keys, self.merged[slots], found)
-        return found
+        keys = (left.astype(np.uint64) << np.uint64(32) | right.astype(np.uint64) & np.uint64(2**32 - 1)).ravel()
+        slots = self._slots(keys, 0)
+        held = self.keys[slots]
+        found = np.where(held == keys, self.merged[slots], _NONE)
+        probe, open_keys = 1, np.flatnonzero((held != keys) & (held != _EMPTY))
+        while len(open_keys) and probe < self.probes:
+            slots = self._slots(keys[open_keys], probe)
+            held = self.keys[slots]
+            hit = held == keys[open_keys]
+            found[open_keys[hit]] = self.merged[slots[hit]]
+            probe, open_keys = probe + 1, open_keys[~hit & (held != _EMPTY)]
+        return found.reshape(left.shape)
 
 
 class Tokenizer:
@@ -115,19 +122,23 @@ class Tokenizer:
         for piece in pieces:
             data = piece.encode()
             if (token := self.ids.get(data)) is not None:
-                self.known[piece] = np.int32(token).tobytes()
+                self.known[piece] = token.to_bytes(4, "little")
             else:
-                rows.setdefault(next((w for w in WIDTHS if len(data) <= w), 0), []).append((piece, data))
-        for width, found in rows.items():
-            step = max(_MATRIX_CELLS // width, 1) if width else 1
+                rows.setdefault((len(data) - 1) >> 3, []).append((piece, data))
+        for eights, found in rows.items():
+            if 8 * eights >= LONGEST:
+                self.known.update((piece, self.merge_long(data).tobytes()) for piece, data in found)
+                continue
+            step = _MATRIX_CELLS // (8 * eights + 8)
             for at in range(0, len(found), step):
-                part = found[at : at + step]
-                merged = self.merge_rows([data for _, data in part], width) if width else [self.merge_long(part[0][1])]
-                self.known.update((piece, ids.tobytes()) for (piece, _), ids in zip(part, merged))
-
-    def merge_rows(self, pieces: list[bytes], width: int) -> list[np.ndarray]:
-        """Merge pieces of at most ``width`` bytes, all at once."""
-        lengths = np.array([len(piece) for piece in pieces])
+                names, part = zip(*found[at : at + step])
+                tokens, lengths = self.merge_rows(part, 8 * eights + 8)
+                ids, ends = tokens.tobytes(), (4 * np.cumsum(lengths)).tolist()
+                self.known.update(zip(names, map(ids.__getitem__, map(slice, [0, *ends], ends))))
+
+    def merge_rows(self, pieces: tuple[bytes, ...], width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Merge pieces of at most ``width`` bytes, all at once. Returns all ids in a row, and how many each piece has."""
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         columns = np.arange(width)
         filled = columns < lengths[:, None]
         tokens = np.full(filled.shape, np.int32(-1))
@@ -135,27 +146,26 @@ class Tokenizer:
         # The last column has no right neighbour, so its rank stays the largest integer.
         ranks = np.full(filled.shape, _NONE)
         ranks[:, :-1] = self.pairs.ranks(tokens[:, :-1], tokens[:, 1:])
-        rows, done = np.arange(len(pieces)), [np.array([], np.int32)] * len(pieces)
+        rows, done, done_lengths = np.arange(len(pieces)), np.empty_like(tokens), np.zeros_like(lengths)
         while len(rows):
             at = ranks.argmin(1)
-            every = np.arange(len(rows))
-            lowest = ranks[every, at]
-            for row in np.flatnonzero(lowest == _NONE):
-                done[rows[row]] = tokens[row, : lengths[row]]
-            live = np.flatnonzero(lowest != _NONE)
-            rows, lengths, at, lowest, every = rows[live], lengths[live] - 1, at[live], lowest[live], every[: len(live)]
+            lowest = ranks[np.arange(len(rows)), at]
+            over = lowest == _NONE
+            done[rows[over]], done_lengths[rows[over]] = tokens[over], lengths[over]
+            live = np.flatnonzero(~over)
+            rows, lengths, at, lowest, every = rows[live], lengths[live] - 1, at[live], lowest[live], np.arange(len(live))
             # Every cell after the merged pair moves one to the left.
-            source = np.minimum(columns + (columns > at[:, None]), width - 1)
-            tokens, ranks = tokens[live[:, None], source], ranks[live[:, None], source]
+            source = live[:, None] * width + np.minimum(columns + (columns > at[:, None]), width - 1)
+            tokens, ranks = tokens.ravel()[source], ranks.ravel()[source]
             tokens[every, at] = lowest
             tokens[every, lengths] = -1
             ranks[every, lengths] = _NONE
-            left, right = np.maximum(at - 1, 0), np.minimum(at + 1, width - 1)
-            before = np.where(at > 0, self.pairs.ranks(tokens[every, left], lowest), ranks[every, left])
-            after = np.where(at + 1 < lengths, self.pairs.ranks(lowest, tokens[every, right]), _NONE)
-            ranks[every, left] = before
-            ranks[every, at] = after
-        return done
+            inner = np.flatnonzero(at > 0)
+            ranks[inner, at[inner] - 1] = self.pairs.ranks(tokens[inner, at[inner] - 1], lowest[inner])
+            ranks[every, at] = _NONE
+            inner = np.flatnonzero(at + 1 < lengths)
+            ranks[inner, at[inner]] = self.pairs.ranks(lowest[inner], tokens[inner, at[inner] + 1])
+        return done[columns < done_lengths[:, None]], done_lengths
 
     def merge_long(self, piece: bytes) -> np.ndarray:
         """Merge one long piece. Each round merges all places of the pair of lowest rank, from left to right."""
@@ -205,16 +215,17 @@ def _tokenizer(ranks: bytes) -> Tokenizer:
     return Tokenizer(ranks)
 
 
-def encode(text: Column, ranks: bytes) -> Column:
-    """Token ids of a text as an array of INT; a null text has none."""
+def encoded(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """``doc_id`` and the token ids (``ids``, an array of INT) of every row; a null text has none."""
 
-    @F.arrow_udf("array<int>")
-    def run(texts: pa.Array) -> pa.Array:
-        found = _tokenizer(ranks).encode([text or "" for text in texts.to_pylist()])
-        offsets = np.concatenate(([0], np.cumsum([len(ids) for ids in found], dtype=np.int32)))
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.array([], np.int32), *found])))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _tokenizer(ranks).encode([text or "" for text in batch.column(1).to_pylist()])
+            offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            ids = pa.array(np.concatenate([np.array([], np.int32), *found]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(offsets, ids)], ["doc_id", "ids"])
 
-    return run(text)
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, ids array<int>")
 
 
 def decode(ids: Column, ranks: bytes) -> Column:
@@ -240,8 +251,7 @@ def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
     Returns ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the decimal ids, joined by a space) and ``decoded_sha256``
     (of the decoded bytes). A null or empty text has no tokens. Repeated rows each count; other columns are ignored.
     """
-    encoded = docs.select("doc_id", encode(F.col("text"), ranks).alias("ids"))
-    return encoded.select(
+    return encoded(docs, ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
