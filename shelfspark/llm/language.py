@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfspark.llm.steps import broadcast_if_small, measured
 from shelfspark.sources.tables import table_path
 
 UNDETERMINED = "und"
@@ -154,12 +155,12 @@ def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     each language. Rows with a null language or no letters in the text are passed over.
     """
     labelled = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    counts = labelled.groupBy("lang").count()
-    quota = max(sample_rows // max(counts.count(), 1), 1)
+    counts, seen = measured(labelled.groupBy("lang").count(), "languages")
+    quota = max(sample_rows // max(seen["rows"], 1), 1)
     # Hashes are uniform, so this range holds about four times the quota; only that much is sorted.
     near = counts.select("lang", (F.lit(4.0 * quota) / F.col("count")).alias("part"))
     key = F.xxhash64("doc_id")
-    close = labelled.join(near, "lang").where(key / F.lit(2.0**64) + 0.5 <= F.col("part"))
+    close = labelled.join(broadcast_if_small(near, seen["rows"]), "lang").where(key / F.lit(2.0**64) + 0.5 <= F.col("part"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(key, "doc_id", F.xxhash64("text")))
     sample = close.withColumn("place", place).where(F.col("place") <= quota)
     rows = sample.select("lang", "text").mapInArrow(_profiles, "lang string, profile binary").collect()

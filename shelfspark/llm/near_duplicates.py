@@ -254,10 +254,11 @@ def _sizes_allow(n: Column, m: Column, percent: int) -> Column:
 
 
 def _full_sets(ids: DataFrame, docs: DataFrame, size: int) -> DataFrame:
-    """The whole shingle sets of some documents."""
+    """The whole shingle sets of some documents, one for each doc_id."""
     ids, found = measured(ids.distinct(), "set-ids")
     chosen = docs.join(broadcast_if_small(ids, found["rows"]), "doc_id", "left_semi")
-    return written(chosen.mapInArrow(_sets(size), "doc_id long, shingles array<long>"), "full-sets")
+    sets, held = measured(chosen.mapInArrow(_sets(size), "doc_id long, shingles array<long>"), "full-sets")
+    return sets if held["rows"] == found["rows"] else written(sets.dropDuplicates(["doc_id"]), "full-sets")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
