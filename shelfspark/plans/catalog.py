@@ -14,9 +14,22 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.plans import brands, customers, forecast, media, overview, promotions, sales, stores
-from shelfspark.plans.statements import available as available_sql
-from shelfspark.plans.statements import sql_statement
+from shelfspark.plans import (
+    assortments,
+    brands,
+    customers,
+    deliveries,
+    forecast,
+    media,
+    overview,
+    promotions,
+    sales,
+    sales_history,
+    sales_reports,
+    stores,
+)
+from shelfspark.plans.adhoc import run_readonly_sql
+from shelfspark.plans.statements import query_text
 from shelfspark.session import work_dir
 from shelfspark.sinks.csv import write_csv_lines
 from shelfspark.sources.tables import Tables, as_tables
@@ -122,6 +135,15 @@ def _entries() -> list[Analysis]:
         a("brand_gaps_per_store", brands.brand_gaps_per_store, "Brands bought by a store's customers but not stocked"),
         a("promotion_response", promotions.promotion_response, "Purchases of customers reached and not reached"),
         a("forecast_store_sales", forecast.forecast_store_sales, "Daily sales per store for the next 28 days"),
+        a("sales_known_at_close", sales_history.sales_known_at_close, "Sales of a day as known at later closes"),
+        a("till_outages_per_store", sales_history.till_outages_per_store, "Unusually long gaps between a store's sales"),
+        a("rolling_store_sales", sales_history.rolling_store_sales, "Sales per store over 28 days"),
+        a("sales_subtotals", sales_reports.sales_subtotals, "Sales by country, state and type with all subtotals"),
+        a("sale_amount_quantiles", sales_reports.sale_amount_quantiles, "Median and high percentiles of till amounts"),
+        a("table_changes", deliveries.table_changes, "Customer rows that the next export changes"),
+        a("similar_stores", assortments.similar_stores, "Stores with largely the same foods"),
+        a("food_bundles", assortments.food_bundles, "Sets of foods that many customers bought"),
+        a("recommend_foods", assortments.recommend_foods, "Ten foods for each customer to try"),
         a("approx_media_reach", media.approx_media_reach, "Estimated customers per medium"),
         a(
             "approx_promotion_reach",
@@ -178,12 +200,12 @@ def run_analysis(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
 
 
 def definition(name: str) -> str:
-    """What analysis ``name`` computes, for display beside its result: its plain SQL
-    statement where one exists, otherwise its description and docstring."""
+    """What analysis ``name`` computes, for display beside its result: for those of the query viewer
+    a query that can be pasted into the ad-hoc box, otherwise the description and docstring."""
     if name not in ANALYSES:
         raise KeyError(f"unknown analysis {name!r}")
-    if name in available_sql():
-        return sql_statement(name)
+    if text := query_text(name):
+        return text
     entry = ANALYSES[name]
     return f"{entry.description}\n\n{inspect.getdoc(entry.run) or ''}".strip()
 
@@ -210,6 +232,19 @@ def named_query_catalog(spark: SparkSession, tables: Tables) -> DataFrame:
     return reduce(DataFrame.unionByName, rows)
 
 
+def named_query_definitions(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The query text of every analysis in the query viewer, and the rows that it returns now.
+
+    Each text is run through the read-only gate for ad-hoc queries, as a user would run it.
+    """
+    rows = []
+    for name in QUERY_VIEWER_MENU:
+        text = query_text(name)
+        count = run_readonly_sql(spark, tables, text).agg(F.count(F.lit(1)).alias("row_count"))
+        rows.append(count.select(F.lit(name).alias("query_name"), F.lit(text).alias("definition"), "row_count"))
+    return reduce(DataFrame.unionByName, rows)
+
+
 def export_query_csv(
     spark: SparkSession,
     tables: Tables,

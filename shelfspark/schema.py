@@ -60,7 +60,11 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "customer_media": CUSTOMER_MEDIA,
 }
 # Tables that analyses can read beside the ten that are ingested and validated.
-READABLE_SCHEMAS: dict[str, T.StructType] = {**TABLE_SCHEMAS, "sale_food": SALE_FOOD}
+READABLE_SCHEMAS: dict[str, T.StructType] = {
+    **TABLE_SCHEMAS,
+    "sale_food": SALE_FOOD,
+    "customer_info_next": CUSTOMER_INFO,
+}
 TABLE_NAMES: tuple[str, ...] = tuple(TABLE_SCHEMAS)
 DIMENSIONS = ("customer_info", "store_info", "food_info", "promotion")
 

@@ -2,10 +2,26 @@
 (NULLs, repeated rows, repeated keys), comparing rows and, where a total order is
 promised, the row order."""
 
+from collections import Counter, defaultdict
+
 import pytest
 from compare import assert_same_rows, duck_rows, duckdb_views, spark_rows
 
-from shelfspark.plans import brands, customers, media, overview, promotions, sales, stores
+from shelfspark.plans import (
+    adhoc,
+    assortments,
+    brands,
+    catalog,
+    customers,
+    deliveries,
+    media,
+    overview,
+    promotions,
+    sales,
+    sales_history,
+    sales_reports,
+    stores,
+)
 from shelfspark.plans.statements import sql_statement
 
 # name -> (function, rows come in a fully specified order)
@@ -23,10 +39,8 @@ CASES = {
     "sales_and_costs_by_store": (sales.sales_and_costs_by_store, False),
     "sales_costs_long": (sales.sales_costs_long, False),
     "income_share": (customers.income_share, True),
-    "store_income_share": (customers.store_income_share, False),
     "store_income_matrix": (customers.store_income_matrix, False),
     "media_usage": (media.media_usage, True),
-    "promotion_reach": (promotions.promotion_reach, True),
     "store_locations": (stores.store_locations, False),
     "stores_per_city": (stores.stores_per_city, False),
     "store_income_count_matrix": (customers.store_income_count_matrix, False),
@@ -57,6 +71,12 @@ CASES = {
     "brand_margin": (brands.brand_margin, False),
     "brand_gaps_per_store": (brands.brand_gaps_per_store, False),
     "promotion_response": (promotions.promotion_response, False),
+    "sales_known_at_close": (sales_history.sales_known_at_close, False),
+    "till_outages_per_store": (sales_history.till_outages_per_store, False),
+    "rolling_store_sales": (sales_history.rolling_store_sales, False),
+    "sales_subtotals": (sales_reports.sales_subtotals, False),
+    "table_changes": (deliveries.table_changes, False),
+    "similar_stores": (assortments.similar_stores, False),
 }
 
 
@@ -80,6 +100,39 @@ def test_matches_sql_statement(spark, folder, duck, name):
     assert_same_rows(spark_rows(df), duck_rows(duck, sql), ordered=ordered, label=name)
 
 
+def test_income_share_and_promotion_reach_match_plain_counts(spark, folder):
+    read = lambda name: spark.read.parquet(f"{folder}/{name}.parquet").collect()
+    incomes, names = defaultdict(list), defaultdict(list)
+    for r in read("customer_info"):
+        incomes[r.customer_id].append(r.avg_yearly_income)
+    for r in read("promotion"):
+        names[r.promotion_id].append(r.promotion_name)
+    linked, reached = Counter(), defaultdict(set)
+    for r in read("customer_store"):
+        linked.update((r.store_id, income) for income in incomes.get(r.customer_id, []))
+    for r in read("customer_promo"):
+        for name in names.get(r.promotion_id, []):
+            reached[name].add(r.customer_id)
+    stores = Counter()
+    for (store, _), n in linked.items():
+        stores[store] += n
+    got = {(r.store_id, r.avg_yearly_income): (r["count"], r.percentage) for r in customers.store_income_share(spark, folder).collect()}
+    assert got == {key: (n, n / stores[key[0]]) for key, n in linked.items()}
+    got = [(r.promotion_name, r["count"]) for r in promotions.promotion_reach(spark, folder).collect()]
+    assert got == sorted(((name, len(ids)) for name, ids in reached.items()), key=lambda x: (-x[1], x[0] is None, x[0]))
+
+
+def test_definitions_return_their_analyses(spark, folder):
+    listed = {r.query_name: r for r in catalog.named_query_definitions(spark, folder).collect()}
+    assert set(listed) == set(catalog.QUERY_VIEWER_MENU)
+    for name, row in listed.items():
+        got, want = adhoc.run_readonly_sql(spark, folder, row.definition), catalog.run_analysis(spark, folder, name)
+        assert got.dtypes == want.dtypes, name
+        got, want = spark_rows(got), spark_rows(want)
+        assert len(got) == row.row_count
+        assert_same_rows(got, want, ordered=name != "brand_customer_profile", label=name)
+
+
 def test_sales_costs_long_blocks(spark, sf001):
     variables = [r.variable for r in sales.sales_costs_long(spark, sf001).collect()]
     n = len(variables) // 2

@@ -1,6 +1,7 @@
 """Store sales forecasts: exact weekly patterns, short histories and withheld sales."""
 
 import datetime as dt
+import random
 from collections import defaultdict
 from decimal import Decimal
 
@@ -32,11 +33,25 @@ def test_weekly_pattern_and_short_histories(spark):
         got[row.store_id][(row.sale_date - START.date()).days] = row.forecast_sales
     assert set(got) == {1, 2, 3}
     assert got[1] == pytest.approx({day: pattern[day % 7] for day in range(59, 87)})
-    known = {57 % 7: 4, 58 % 7: 8}
-    assert got[2] == pytest.approx({day: known.get(day % 7, 6) for day in range(59, 87)})
+    # Two days say nothing about weekdays.
+    assert got[2] == pytest.approx({day: 6 for day in range(59, 87)})
     assert set(got[3].values()) == {0.0}
 
 
+@pytest.mark.parametrize("weeks", [1, 2, 3])
+def test_short_noisy_histories_stay_near_the_mean(spark, weeks):
+    rng = random.Random(weeks)
+    days = {(store, day): rng.randint(50, 150) for store in range(60) for day in range(7 * weeks + 28)}
+    sales = [(store, day, amount) for (store, day), amount in days.items() if day < 7 * weeks]
+    means = {store: sum(days[store, day] for day in range(7 * weeks)) / (7 * weeks) for store in range(60)}
+    error = mean_error = 0.0
+    for row in forecast_store_sales(spark, sales_rows(spark, sales)).collect():
+        sold = days[row.store_id, (row.sale_date - START.date()).days]
+        error += abs(row.forecast_sales - sold)
+        mean_error += abs(means[row.store_id] - sold)
+    assert error <= 1.1 * mean_error
+
+
 def test_withheld_days_are_met_about_as_well_as_by_the_mean(spark, sf001):
     rows = read_table(spark, sf001, "sales_fact").where("store_id is not null").dropDuplicates(["sale_id"])
     daily = defaultdict(float)

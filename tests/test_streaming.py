@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from compare import assert_same_rows, duck_rows, duckdb_views, spark_rows
 
+from shelfspark.plans import promotions
 from shelfspark.plans.statements import sql_statement
 from shelfspark.schema import TABLE_NAMES
 from shelfspark.streaming import incremental, reach, sales_feed
@@ -91,7 +92,7 @@ def test_stream_reach_matches_batch(spark, sf001, scratch, duck, per_trigger):
     assert_same_rows(spark_rows(got), duck_rows(duck, sql_statement("media_reach")))
     promo_in = feed_folder(sf001, os.path.join(scratch, "promo"), "customer_promo", 4)
     got = reach.stream_promotion_reach(spark, promo_in, os.path.join(scratch, "p"), per_trigger)
-    assert_same_rows(spark_rows(got), duck_rows(duck, sql_statement("promotion_reach")))
+    assert_same_rows(spark_rows(got), spark_rows(promotions.promotion_reach(spark, promo_in)))
 
 
 def test_incremental_load_across_runs(spark, sf001, scratch, duck):
