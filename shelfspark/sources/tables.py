@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.schema import READABLE_SCHEMAS, TABLE_SCHEMAS
@@ -32,7 +34,8 @@ class RetailTables(Mapping):
 
     Built from a folder (each table read on first use, from ``<folder>/<table><suffix>``)
     and/or explicit DataFrames, which take precedence. Tests and callers with tables in a
-    catalog pass DataFrames directly.
+    catalog pass DataFrames directly. Where tables are in neither, ``reader`` reads one by its name,
+    on first use too.
     """
 
     def __init__(
@@ -41,22 +44,25 @@ class RetailTables(Mapping):
         folder: str | None = None,
         frames: Mapping[str, DataFrame] | None = None,
         suffix: str = ".parquet",
+        reader: Callable[[str], DataFrame] | None = None,
     ):
         self.spark = spark
+        self.reader = reader
         self.folder = folder
         self.suffix = suffix
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if self.folder is None or name not in READABLE_SCHEMAS:
+            if (self.folder is None and self.reader is None) or name not in READABLE_SCHEMAS:
                 raise KeyError(name)
-            self._frames[name] = read_table(self.spark, self.folder, name, self.suffix)
+            read = self.reader or (lambda name: read_table(self.spark, self.folder, name, self.suffix))
+            self._frames[name] = read(name)
         return self._frames[name]
 
     def __iter__(self) -> Iterator[str]:
         names = set(self._frames)
-        if self.folder is not None:
+        if self.folder is not None or self.reader is not None:
             names |= set(READABLE_SCHEMAS)
         return iter(sorted(names))
 
@@ -84,12 +90,19 @@ def as_tables(spark: SparkSession, tables: Tables) -> RetailTables:
 
 
 def register_views(spark: SparkSession, tables: Tables) -> RetailTables:
-    """Expose every retail table as a temporary view under its own name."""
+    """Expose every retail table as a temporary view under its own name.
+
+    Tables beside the ten main ones are left out where there are none.
+    """
     t = as_tables(spark, tables)
-    for name in TABLE_SCHEMAS:
+    for name in READABLE_SCHEMAS:
         try:
             df = t[name]
         except KeyError:
             continue
+        except (AnalysisException, Py4JJavaError):
+            if name in TABLE_SCHEMAS:
+                raise
+            continue
         df.createOrReplaceTempView(name)
     return t
