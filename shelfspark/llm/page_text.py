@@ -82,7 +82,8 @@ class Page:
     def _tag(self, tag: str, ends: bool, attributes: str) -> None:
         if tag in INLINE:
             if tag == "a":
-                self._in_link = 0 if ends else 1
+                # A link may hold whole blocks. It lasts until the element around it ends at the latest.
+                self._in_link = 0 if ends else len(self._open)
             elif tag == "br":
                 self._text(" ")
             return
@@ -91,9 +92,11 @@ class Page:
             if tag in (self.tags[i] for i in self._open[1:]):
                 while self.tags[self._open.pop()] != tag:
                     pass
+                self._end_link()
             return
         if tag in CLOSED_BY_NEXT and self.tags[self._open[-1]] == tag or self.tags[self._open[-1]] == "p":
             self._open.pop()
+            self._end_link()
         if tag in VOID:
             return
         names = " ".join("".join(name) for name in _NAMES.findall(attributes)) if attributes.strip() else ""
@@ -106,11 +109,15 @@ class Page:
         self._names.append(names if unwanted.search(names) else "")
         self._open.append(len(self.tags) - 1)
 
+    def _end_link(self) -> None:
+        if len(self._open) < self._in_link:
+            self._in_link = 0
+
     def _end_block(self) -> None:
         text = " ".join(html.unescape("".join(self._pieces)).split())
         if text:
             self.blocks.append((self._open[-1], text, self._linked))
-        self._pieces, self._linked, self._in_link = [], 0, 0
+        self._pieces, self._linked = [], 0
 
     def _skip_named(self) -> None:
         """Skip elements named like boilerplate, except those that wrap the page's text.

@@ -18,7 +18,8 @@ from shelfspark.sources.tables import table_path
 
 ROUNDS = 10
 
-EMAIL = r"[\p{L}\p{N}._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+# A name is only looked for from the start of a run of its characters, so that long runs take no longer than others.
+EMAIL = r"(?<![\p{L}\p{M}\p{N}._%+-])[\p{L}\p{M}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 TOKEN = r"(?<=(?i:token|key|secret|password) {0,2}[=:] {0,2}[\"']{0,1})[0-9A-Za-z]{20,64}"
 # International numbers after a plus sign or 00, and national ones with an area code: in brackets, of three digits before three and
 # four, or after a 0. Without a plus sign, only separators tell a phone number from other numbers.
@@ -45,11 +46,11 @@ OTHERS = rf"{TOKEN}|{PHONE}|{DATE}|{ADDRESS}|{NATIONAL_ID}|{EMAIL}"
 FIRST_DAY, DAY_PARTS = "1900-01-01", (17, 4297)
 
 
-def _digest(key: str, kind: str, turn: Column, value: Column) -> Column:
-    return F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), turn.cast("string"), value.cast("string")), 256)
+def _digest(key: Column, kind: str, turn: Column, value: Column) -> Column:
+    return F.sha2(F.concat_ws("|", key, F.lit(kind), turn.cast("string"), value.cast("string")), 256)
 
 
-def permute(number: Column, high: Column, low: Column, key: str, kind: str) -> Column:
+def permute(number: Column, high: Column, low: Column, key: Column, kind: str) -> Column:
     """Permute the numbers from 0 to ``high * low`` - 1."""
 
     def turn(state: Column, i: Column) -> Column:
@@ -66,7 +67,7 @@ def permute(number: Column, high: Column, low: Column, key: str, kind: str) -> C
     return F.aggregate(turns, start, turn, lambda state: state["a"] * low + state["b"])
 
 
-def permute_digits(digits: Column, key: str, kind: str) -> Column:
+def permute_digits(digits: Column, key: Column, kind: str) -> Column:
     """Permute strings of 2 to 18 digits of one length."""
     power = lambda n: F.rpad(F.lit("1"), n + 1, F.lit("0")).cast("long")
     half = F.call_function("div", F.length(digits), F.lit(2)).cast("int")
@@ -74,7 +75,7 @@ def permute_digits(digits: Column, key: str, kind: str) -> Column:
     return F.lpad(number.cast("string"), F.length(digits), F.lit("0"))
 
 
-def permute_characters(text: Column, key: str, kind: str, letters: int = 26) -> Column:
+def permute_characters(text: Column, key: Column, kind: str, letters: int = 26) -> Column:
     """Permute strings that have the same kinds of characters in the same places.
 
     Digits stay digits and a letter stays a letter of its case, among the first ``letters`` of the
@@ -146,19 +147,19 @@ def personal(cards: Column) -> Column:
     return F.when(F.size(cards) > 0, known).otherwise(F.lit(f"{BEFORE}(?:{OTHERS}){AFTER}"))
 
 
-def _card(value: Column, key: str) -> Column:
+def _card(value: Column, key: Column) -> Column:
     new = permute_digits(_card_body(value), key, "card")
     return _refill(value, F.concat(new, check_digit(new)))
 
 
-def _phone(value: Column, key: str) -> Column:
+def _phone(value: Column, key: Column) -> Column:
     # The country code stays: it is all before the first separator, or the first digit. So does the 0 or 1 before an area code.
     country = F.regexp_extract(value, r"^(?:(?:\+|00)(?:\d{1,3}(?=[ .(-])|\d)|\(?0|1(?=[ .-]))", 0)
     local = F.substring(value, F.length(country) + 1, F.length(value))
     return F.concat(country, _refill(local, permute_digits(_digits(local), key, "phone")))
 
 
-def _address(value: Column, key: str) -> Column:
+def _address(value: Column, key: Column) -> Column:
     parts = F.transform(F.split(value, r"\."), lambda part: part.cast("long"))
     number = F.aggregate(parts, F.lit(0).cast("long"), lambda n, part: n * 256 + part)
     half = F.lit(1 << 16).cast("long")
@@ -167,7 +168,7 @@ def _address(value: Column, key: str) -> Column:
     return F.when(F.array_max(parts) < 256, F.array_join(octets.cast("array<string>"), "."))
 
 
-def _date(value: Column, key: str) -> Column:
+def _date(value: Column, key: Column) -> Column:
     """Year first, day first, or month first where the day can only be second."""
     as_date = lambda form: F.try_to_timestamp(value, F.lit(form)).cast("date")
     forms = ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy")
@@ -181,12 +182,24 @@ def _date(value: Column, key: str) -> Column:
     return F.coalesce(*map(moved, forms))
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def _mail_name(name: Column, key: Column) -> Column:
+    """A name of the same length. Letters beyond a-z can't be permuted in place, so such names are drawn anew."""
+    blocks = F.sequence(F.lit(0), F.call_function("div", F.length(name), F.lit(64)).cast("int"))
+    digests = F.array_join(F.transform(blocks, lambda i: _digest(key, "name", i, name)), "")
+    drawn = F.translate(F.substring(digests, F.lit(1), F.length(name)), "0123456789", "ghijklmnop")
+    permuted = permute_characters(name, key, "mail")
+    # A permutation may leave a short name as it is.
+    letters, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    moved = F.translate(name, letters + letters.upper() + digits, letters[1:] + "a" + letters[1:].upper() + "A" + digits[1:] + "0")
+    return F.when(name.rlike(r"[^\x00-\x7F]"), drawn).when(permuted == name, moved).otherwise(permuted)
+
+
+def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of a value that :func:`personal` matches, or null if it is not valid."""
     kind = lambda pattern: value.rlike(f"^(?:{pattern})$")
     name, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     return (
-        F.when(F.contains(value, F.lit("@")), F.concat(permute_characters(name, key, "mail"), F.lit("@"), domain))
+        F.when(F.contains(value, F.lit("@")), F.concat(_mail_name(name, key), F.lit("@"), domain))
         .when(kind(PHONE), _phone(value, key))
         .when(kind(DATE), _date(value, key))
         .when(kind(ADDRESS), _address(value, key))
@@ -207,9 +220,11 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """
     columns = [name for name in docs.columns if name != "n_replaced"]
     # Most texts hold nothing of the kind and are only searched once.
-    rows = docs.select(*columns, personal(card_numbers(F.col("text"))).alias("_personal"))
+    # As a column, the key appears neither in the plan nor in Spark's event log.
+    secret = F.broadcast(docs.sparkSession.createDataFrame([(key,)], "_key string"))
+    rows = docs.select(*columns, personal(card_numbers(F.col("text"))).alias("_personal")).crossJoin(secret)
     rows = rows.withColumn("_found", F.regexp_extract_all("text", F.col("_personal"), F.lit(0)))
-    rows = rows.withColumn("_new", F.transform("_found", lambda value: pseudonym(value, key)))
+    rows = rows.withColumn("_new", F.transform("_found", lambda value: pseudonym(value, F.col("_key"))))
     between = F.split("text", F.col("_personal"), -1)
     values = F.zip_with("_found", "_new", lambda old, new: F.coalesce(new, old))
     text = F.array_join(F.flatten(F.zip_with(between, values, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")

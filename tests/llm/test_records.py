@@ -1,6 +1,7 @@
 """Operators over conversations, pages, vectors and personal data, on made-up rows."""
 
 import hashlib
+import time
 
 import numpy as np
 import pytest
@@ -53,6 +54,26 @@ def test_pseudonyms(spark):
     assert found[200].text == found[0].text.split(",")[0]
 
 
+def test_mail_names_never_stay(spark):
+    # Made up for the test.
+    names = [*"abcxyzQ7", "иван", "jürgen.m", "é", "anna", "名前", "x" * 200, "ж" * 200]
+    docs = spark.createDataFrame([(i, f"write to {name}@example.org or {name}@example.org.") for i, name in enumerate(names)], "doc_id long, text string")
+    result = pseudonymise(docs, "a secret key")
+    for r in result.collect():
+        first, second = (word.split("@")[0] for word in r.text.split() if "@" in word)
+        assert first == second != names[r.doc_id] and len(first) == len(names[r.doc_id]) and r.n_replaced == 2
+    assert "a secret key" not in result._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("run", [".", "-", "a", "1", "a.", "1-", "@", "+1 "])
+def test_long_runs_take_seconds(spark, run):
+    # Made up for the test.
+    text = run * (400_000 // len(run)) + " anna@example.org"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    began = time.time()
+    assert pseudonymise(docs, "k").first().text[-30:] != text[-30:] and time.time() - began < 20
+
+
 def test_card_numbers_beside_other_numbers(spark):
     # Made up for the test.
     card = "4111 1111 1111 1111"
@@ -139,6 +160,24 @@ def test_main_text_within_a_wrapper_named_like_boilerplate(name, tag):
     assert first_words(f'<body>{notice}<div class="site has-sidebar"><div class="{name}">{text}</div>{comments}</div></body>') == ["a0", "a1", "a2"]
 
 
+@pytest.mark.parametrize("place", ["before", "after", "beside"])
+def test_linked_cards_are_no_article(place):
+    cards = "".join(f'<a href="/{i}"><h3>Card {i}</h3><p>A teaser, with commas, and words, that lead on to text {i}.</p></a>' for i in range(8))
+    article = f"<div>{paragraphs('a', 3)}</div>"
+    cards = f"<div>{cards}</div>"
+    page = {"before": cards + article, "after": article + cards, "beside": f"<div>{article}</div><div>{cards}</div>"}[place]
+    assert first_words(f"<body>{page}</body>") == ["a0", "a1", "a2"]
+
+
+def test_links_end_with_the_element_around_them():
+    assert first_words(f"<body><ul><li><a href=x>Open</ul><div>{paragraphs('a', 4)}</div></body>") == ["a0", "a1", "a2", "a3"]
+
+
+def test_empty_table_and_deep_pages(spark):
+    assert extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+    assert main_text("<div>" * 50_000 + paragraphs("a", 2)).split()[0] == "a0"
+
+
 def test_pages_table(spark):
     pages = spark.createDataFrame([(1, None, "<p>é", "x"), (None, "u", None, "y")], "page_id long, url string, html string, text string")
     assert sorted((r.text, r.n_chars) for r in extract_pages(pages).collect()) == [("", 0), ("é", 1)]
