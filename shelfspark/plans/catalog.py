@@ -26,6 +26,7 @@ from shelfspark.plans import (
     sales,
     sales_history,
     sales_reports,
+    store_network,
     stores,
 )
 from shelfspark.plans.adhoc import run_readonly_sql
@@ -144,6 +145,9 @@ def _entries() -> list[Analysis]:
         a("similar_stores", assortments.similar_stores, "Stores with largely the same foods"),
         a("food_bundles", assortments.food_bundles, "Sets of foods that many customers bought"),
         a("recommend_foods", assortments.recommend_foods, "Ten foods for each customer to try"),
+        a("customer_taste_segments", assortments.customer_taste_segments, "Customers in eight segments that buy alike"),
+        a("store_map_markers", store_network.store_map_markers, "Map markers at the recorded store positions"),
+        a("store_closure_impact", store_network.store_closure_impact, "Customers of one store only, and the nearest other store"),
         a("approx_media_reach", media.approx_media_reach, "Estimated customers per medium"),
         a(
             "approx_promotion_reach",

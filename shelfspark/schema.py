@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 _TYPES = {
     "BIGINT": T.LongType(),
     "INT": T.IntegerType(),
+    "DOUBLE": T.DoubleType(),
     "STRING": T.StringType(),
     "TIMESTAMP": T.TimestampType(),
     "DECIMAL(12,2)": T.DecimalType(12, 2),
@@ -46,6 +47,7 @@ FOOD_STORE = _schema("food_id BIGINT, store_id BIGINT")
 CUSTOMER_STORE = _schema("customer_id BIGINT, store_id BIGINT")
 CUSTOMER_PROMO = _schema("customer_id BIGINT, promotion_id BIGINT")
 CUSTOMER_MEDIA = _schema("customer_id BIGINT, media_type STRING")
+STORE_POSITION = _schema("store_id BIGINT, latitude DOUBLE, longitude DOUBLE")
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "customer_info": CUSTOMER_INFO,
@@ -64,6 +66,7 @@ READABLE_SCHEMAS: dict[str, T.StructType] = {
     **TABLE_SCHEMAS,
     "sale_food": SALE_FOOD,
     "customer_info_next": CUSTOMER_INFO,
+    "store_position": STORE_POSITION,
 }
 TABLE_NAMES: tuple[str, ...] = tuple(TABLE_SCHEMAS)
 DIMENSIONS = ("customer_info", "store_info", "food_info", "promotion")

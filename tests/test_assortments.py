@@ -102,3 +102,26 @@ def test_silent_tills(spark, tmp_path, files):
         # Each call goes on where the one before stopped.
         found = stream_silent_tills(spark, str(folder), str(tmp_path / "out"), max_files_per_trigger=1).collect()
     assert Counter((r.store_id, r.silent_since) for r in found) == Counter(want) and (9, start + hours(48)) in want
+
+
+@pytest.mark.parametrize("seed", [6, 7])
+def test_taste_segments_find_groups(spark, seed):
+    rng = random.Random(seed)
+    sizes = [100, 100, 120, 150, 200, 300, 600, 900]
+    rows = [(g * 1000 + c, g * 100 + f) for g, size in enumerate(sizes) for c in range(size) for f in rng.choices(range(50), k=rng.randint(10, 30))]
+    # Two customers with the same purchases, one with an unknown food only, one who bought everything.
+    rows += [(9001, f) for f in (3, 3, 105)] + [(9002, f) for f in (105, 3, 3)] + [(9003, 55555), (9003, None)]
+    rows += [(9004, g * 100 + f) for g in range(8) for f in range(50)]
+    foods = [(g * 100 + f, None, None, None) for g in range(8) for f in range(50)]
+    tables = {
+        "customer_food": spark.createDataFrame(rows, "customer_id long, food_id long"),
+        "food_info": spark.createDataFrame(foods, "food_id long, brand_name string, srp decimal(12,2), food_name string"),
+    }
+    found = assortments.customer_taste_segments(spark, tables).collect()
+    got = {r.customer_id: r.segment for r in found}
+    assert len(found) == len(got) and set(got) == {c for c, _ in rows} - {9003} and set(got.values()) <= set(range(1, 9))
+    assert got[9001] == got[9002]
+    common = [Counter(got[g * 1000 + c] for c in range(size)).most_common(1)[0] for g, size in enumerate(sizes)]
+    assert len({segment for segment, _ in common}) == 8 and sum(n for _, n in common) >= 0.9 * sum(sizes)
+    empty = {name: table.limit(0) for name, table in tables.items()}
+    assert assortments.customer_taste_segments(spark, empty).count() == 0
