@@ -5,6 +5,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import corpus_pipeline
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -239,6 +240,12 @@ def test_licences(spark):
         ("BSD-3-Clause", ["BSD"]),
         ("Licensed under the GNU Lesser General Public License, version 3.", ["LGPL"]),
         ("My driver's license expired last week, so I walked.", []),
+        ("He studied at the MIT. License plates were on the wall.", []),
+        ("See the apache 2.0 helicopters fly", []),
+        ("The ISC License applies to this code.", ["unknown"]),
+        ("Licensed under the MIT License or the Zircon License.", ["MIT", "unknown"]),
+        ("License: Apache 2.0", ["Apache-2.0"]),
+        ("Released under the MIT License " * 20_000, ["MIT"]),
         (None, []),
         ("", []),
     ]
@@ -247,3 +254,17 @@ def test_licences(spark):
     found = {r.doc_id: r.licences for r in licences.scan_licences(docs).collect()}
     assert [found[i] for i in range(len(texts))] == [want for _, want in texts]
     assert not any(found[100 + i] for i in range(50))
+    assert licences.scan_licences(docs.limit(0)).count() == 0
+
+
+def test_licence_classifier_on_passages_it_never_saw():
+    rng = random.Random(8)
+    filler = "a river runs past old stone houses while people walk their dogs and talk about rain".split()
+    text = lambda: " ".join(rng.choices(filler, k=rng.randint(3, 12)))
+    model = licences.train([text() for _ in range(200)], seed=1)
+    made = licences.examples([text() for _ in range(200)], np.random.default_rng(99))
+    right = wrong = missed = 0
+    for families, tokens in made:
+        found = model.predict(tokens)
+        right, wrong, missed = right + len(found & families), wrong + len(found - families), missed + len(families - found)
+    assert right >= 0.98 * (right + wrong) and right >= 0.95 * (right + missed)
