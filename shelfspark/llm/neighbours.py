@@ -3,7 +3,8 @@
 Every vector keeps a list of its nearest vectors found so far. The lists begin with exact
 searches within random blocks. Then neighbours of neighbours are introduced to each other,
 round by round, with joins. A query walks the finished graph: it looks at the neighbours of the best vectors it has
-seen until it runs out of rounds.
+seen until it runs out of hops. All queries walk at the same time: each hop sends a query's vector to the blocks of similar vectors
+that hold what it looks at.
 
 Lengths may differ. One more component, which gives all vectors the same length, makes the largest inner
 product the nearest direction, so the graph suits the search. Equal vectors are one node.
@@ -20,18 +21,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfspark.llm.steps import measured, written
+from shelfspark.llm.steps import discard, measured, written
 from shelfspark.sources.tables import table_path
 
 NEIGHBOURS = 40
 # Vectors per random block, and how often all vectors are dealt into blocks.
 BLOCK, DEALS = 4096, 8
-# Neighbours in either direction that a vector introduces, and how often.
-INTRODUCED, ROUNDS = 20, 2
+# Neighbours in either direction that a vector introduces.
+INTRODUCED = 20
+# Introductions end when a round renews at most this share of all list entries, or after so many rounds.
+SETTLED, ROUNDS = 0.01, 12
 # The search keeps so many of the best vectors seen, and looks up the lists of so many a hop.
 BEAM, STEP, HOPS = 200, 60, 4
-# Queries that are sent to the executors at a time.
-QUERY_BLOCK = 100_000
+# Queries that look into the same block in one task.
+TOGETHER = 20_000
 
 LIST = "array<struct<score:float,id:long>>"
 
@@ -87,8 +90,8 @@ def prepare(vectors: DataFrame) -> DataFrame:
     return written(nodes.select("id", "embedding", pack("embedding").alias("packed")), "packed-vectors")
 
 
-def _blocks(nodes: DataFrame) -> DataFrame:
-    """First lists: the exact nearest vectors within random blocks of similar vectors.
+def _dealt(nodes: DataFrame) -> DataFrame:
+    """All vectors in random blocks of similar vectors, ``DEALS`` times over: ``deal``, ``code``, ``part``, ``id``, ``packed``.
 
     Blocks are cut by hyperplanes between random pairs of vectors. A block that is still too large, such as one of near copies, is cut
     at random.
@@ -110,7 +113,12 @@ def _blocks(nodes: DataFrame) -> DataFrame:
     dealt = nodes.select("id", "packed", F.posexplode(codes("packed")).alias("deal", "code"))
     dealt = written(dealt, "dealt-vectors")
     sizes = dealt.groupBy("deal", "code").agg(F.ceil(F.count("*") / (1.5 * BLOCK)).alias("parts"))
-    dealt = dealt.join(sizes, ["deal", "code"]).withColumn("part", F.pmod(F.xxhash64("id", "deal"), F.col("parts")))
+    part = F.pmod(F.xxhash64("id", "deal"), F.col("parts")).alias("part")
+    return dealt.join(sizes, ["deal", "code"]).select("deal", "code", part, "id", "packed")
+
+
+def _first_lists(dealt: DataFrame) -> DataFrame:
+    """The exact nearest vectors within each block."""
 
     def search(block: pa.Table) -> pa.Table:
         ids, matrix = block["id"].to_numpy(), _matrix(block["packed"].to_pylist())
@@ -121,8 +129,7 @@ def _blocks(nodes: DataFrame) -> DataFrame:
             found.append(_lists(scores, ids, NEIGHBOURS)[0])
         return pa.table({"id": ids, "near": pa.chunked_array(found)})
 
-    found = dealt.select("deal", "code", "part", "id", "packed").groupBy("deal", "code", "part")
-    return found.applyInArrow(search, f"id long, near {LIST}")
+    return dealt.groupBy("deal", "code", "part").applyInArrow(search, f"id long, near {LIST}")
 
 
 def _reverse(graph: DataFrame) -> DataFrame:
@@ -159,75 +166,83 @@ def _introduced(nodes: DataFrame, graph: DataFrame) -> DataFrame:
     return groups.select("members").mapInArrow(meet, f"id long, near {LIST}")
 
 
-def build_graph(nodes: DataFrame) -> DataFrame:
-    """The neighbour graph of :func:`prepare`'s nodes: ``id``, ``near`` (best first)."""
+def build_graph(nodes: DataFrame, dealt: DataFrame) -> DataFrame:
+    """The neighbour graph of :func:`prepare`'s nodes, dealt into blocks: ``id``, ``near`` (best first)."""
     merge = _best(F.collect_list("near"), NEIGHBOURS).alias("near")
-    graph = written(_blocks(nodes).groupBy("id").agg(merge), "graph")
+    graph = written(_first_lists(dealt).groupBy("id").agg(merge), "graph")
     for _ in range(ROUNDS):
-        graph = written(graph.unionByName(_introduced(nodes, graph)).groupBy("id").agg(merge), "graph")
-    return graph
-
-
-def search(nodes: DataFrame, graph: DataFrame, queries: DataFrame) -> DataFrame:
+        old = graph.withColumn("old", F.col("near"))
+        both = old.unionByName(_introduced(nodes, graph), allowMissingColumns=True).groupBy("id").agg(merge, F.max("old").alias("old"))
+        fresh = F.size(F.array_except(F.transform("near", lambda n: n["id"]), F.transform("old", lambda n: n["id"])))
+        merged, seen = measured(both.select("id", "near", fresh.alias("fresh")), "graph", F.sum("fresh").alias("fresh"), F.sum(F.size("near")).alias("all"))
+        discard(graph)
+        graph = merged
+        if (seen.get("fresh") or 0) <= SETTLED * (seen.get("all") or 0):
+            break
+    return graph.select("id", "near")
+
+
+def search(nodes: DataFrame, dealt: DataFrame, graph: DataFrame, queries: DataFrame) -> DataFrame:
     """Walk the graph from ``start`` for every query (``query_id``, ``start``, ``embedding``).
 
     Returns ``query_id`` and ``beam``, the best nodes seen, best first.
     """
-    links = graph.select("id", F.transform("near", lambda n: n["id"]).alias("out")).join(
-        _reverse(graph).groupBy("id").agg(F.collect_list("other").alias("in")), "id", "left"
-    )
-    links = written(links.select("id", F.array_union("out", F.coalesce("in", F.array().cast("array<long>"))).alias("links")), "links")
-    blocks = math.ceil(queries.count() / QUERY_BLOCK) or 1
-    found = None
-    for block in range(blocks):
-        part = queries.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block)
-        beams = _walk(nodes, links, part)
-        found = beams if found is None else found.unionByName(beams)
-    return found
-
-
-def _walk(nodes: DataFrame, links: DataFrame, queries: DataFrame) -> DataFrame:
-    rows = queries.select("query_id", "embedding").orderBy("query_id").toPandas()
-    vectors = np.stack(rows.embedding.to_list()).astype(np.float32) if len(rows) else np.zeros((0, 1), np.float32)
-    sent = queries.sparkSession.sparkContext.broadcast((rows.query_id.to_numpy(np.int64), vectors))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, matrix = sent.value
-        for batch in batches:
-            asked, vector = batch.column(2), batch.column(1)
-            values = vector.values.to_numpy(zero_copy_only=False).astype(np.float32).reshape(len(batch), -1)
-            sizes = np.diff(asked.offsets.to_numpy())
-            who = asked.flatten().to_numpy()
-            slots, of = np.searchsorted(ids, who), np.repeat(np.arange(len(batch)), sizes)
-            for at in range(0, len(who), 100_000):
-                part = slice(at, at + 100_000)
-                scores = np.einsum("ij,ij->i", matrix[slots[part]], values[of[part]])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(who[part]), pa.array(scores), pa.array(batch.column(0).to_numpy()[of[part]])],
-                    ["query_id", "score", "id"],
-                )
-
+    # Vectors live in the blocks of the first deal, so a query finds most of what it looks at in a few places.
+    homes = dealt.where("deal = 0").select("id", F.xxhash64("code", "part").alias("home"))
+    homed = written(nodes.select("id", "embedding").join(homes, "id"), "homed-vectors")
+    homes = homed.select("id", "home")
+    out = graph.select("id", F.explode(F.array_append(F.transform("near", lambda n: n["id"]), F.col("id"))).alias("other"))
+    links = out.unionByName(_reverse(graph)).distinct().join(homes.toDF("other", "home"), "other")
+    links = written(links.groupBy("id", "home").agg(F.collect_list("other").alias("others")), "links")
+    vectors = queries.select("query_id", F.col("embedding").alias("vector"))
     state = queries.select(
         "query_id", F.array().cast(LIST).alias("beam"), F.array().cast("array<long>").alias("seen"), F.array("start").alias("next")
     )
     for _ in range(HOPS + 1):
-        asked = state.select("query_id", F.explode("next").alias("id"))
-        pairs = asked.join(links, "id").select("query_id", F.explode(F.array_append("links", F.col("id"))).alias("id"))
-        wanted = pairs.groupBy("id").agg(F.collect_set("query_id").alias("asked"))
-        scored = nodes.join(wanted, "id").select("id", "embedding", "asked").mapInArrow(score, "query_id long, score float, id long")
-        best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-        scored = scored.withColumn("place", best).where(F.col("place") <= BEAM)
-        new = scored.groupBy("query_id").agg(F.collect_list(F.struct("score", "id")).alias("new"))
+        wanted = state.select("query_id", F.explode("next").alias("id")).join(links, "id")
+        wanted = wanted.groupBy("home", "query_id").agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("wanted"))
+        wanted = written(wanted, "wanted")
+        new = _scores(homed, wanted.join(vectors, "query_id")).groupBy("query_id").agg(F.collect_list("near").alias("new"))
         state = state.join(new, "query_id", "left").select(
             "query_id",
-            _best(F.array("beam", F.coalesce("new", F.array().cast(LIST))), BEAM).alias("beam"),
+            _best(F.array_append(F.coalesce("new", F.array().cast(f"array<{LIST}>")), F.col("beam")), BEAM).alias("beam"),
             F.array_union("seen", "next").alias("seen"),
         )
         ahead = F.array_except(F.transform("beam", lambda n: n["id"]), "seen")
         state = written(state.withColumn("next", F.slice(ahead, 1, STEP)), "beams")
+        discard(wanted)
     return state.select("query_id", "beam")
 
 
+def _scores(homed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Inner products of queries with the vectors they want of a block: ``query_id``, ``near``."""
+    tasks = wanted.groupBy("home").agg(F.ceil(F.count("*") / TOGETHER).alias("tasks"))
+    blocks = homed.join(tasks, "home").select("home", F.explode(F.sequence(F.lit(1), F.col("tasks"))).alias("task"), "id", "embedding")
+    wanted = wanted.join(tasks, "home").withColumn("task", F.pmod(F.xxhash64("query_id"), F.col("tasks")) + 1)
+
+    def matrix(column: pa.ChunkedArray) -> np.ndarray:
+        return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float32).reshape(len(column), -1)
+
+    def score(block: pa.Table, asked: pa.Table) -> pa.Table:
+        ids, vectors, queries = block["id"].to_numpy(), matrix(block["embedding"]), matrix(asked["vector"])
+        order = np.argsort(ids)
+        lists = asked["wanted"].combine_chunks()
+        sizes, who = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+        slots, of = order[np.searchsorted(ids, who, sorter=order)], np.repeat(np.arange(len(asked)), sizes)
+        scores = np.concatenate(
+            [np.einsum("ij,ij->i", vectors[slots[at : at + 100_000]], queries[of[at : at + 100_000]]) for at in range(0, len(who), 100_000)]
+        )
+        # No more than a beam holds of each query's.
+        best = np.lexsort((-scores, of))
+        best = best[np.arange(len(best)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < BEAM]
+        offsets = np.concatenate(([0], np.cumsum(np.minimum(sizes, BEAM)))).astype(np.int32)
+        entries = pa.StructArray.from_arrays([pa.array(scores[best]), pa.array(who[best])], ["score", "id"])
+        return pa.table({"query_id": asked["query_id"], "near": pa.ListArray.from_arrays(offsets, entries)})
+
+    place = ["home", "task"]
+    return blocks.groupBy(*place).cogroup(wanted.groupBy(*place)).applyInArrow(score, f"query_id long, near {LIST}")
+
+
 def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
     """The ``k`` vectors with the largest inner product for the rows of ``vectors`` that ``queries`` picks.
 
@@ -238,11 +253,12 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20) -> Data
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     nodes = prepare(rows)
-    graph = build_graph(nodes)
+    dealt = _dealt(nodes)
+    graph = build_graph(nodes, dealt)
     ids = nodes.select("embedding", "id")
     asked = rows.where(queries).where(usable(F.col("embedding"))).join(ids, "embedding")
     asked = written(asked.select(F.col("vec_id").alias("query_id"), F.col("id").alias("start"), "embedding"), "queries")
-    beams = search(nodes, graph, asked)
+    beams = search(nodes, dealt, graph, asked)
     # Single precision may swap close neighbours, so more than k are scored anew.
     near = beams.select("query_id", F.explode(F.slice("beam", 1, 2 * k + 1)).alias("near")).select("query_id", F.col("near.id").alias("id"))
     exact = (

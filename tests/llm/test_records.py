@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.llm.chat import conversation_digests, format_reply_trees, formatted, read_turns
+from shelfspark.llm import neighbours
 from shelfspark.llm.neighbours import nearest_neighbours
 from shelfspark.llm.page_text import extract_pages, main_text
 from shelfspark.llm.pseudonyms import pseudonymise
@@ -210,3 +211,27 @@ def test_neighbours_match_brute_force(spark, scale):
     few = nearest_neighbours(table.where("vec_id < 3"), F.col("vec_id") == 0).collect()
     assert sorted(r.vec_id for r in few) == [1, 2]
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_graph_finds_neighbours_across_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(4000, 12)).astype(np.float32)
+    rows = [(i, [float(x) for x in vector]) for i, vector in enumerate(vectors)]
+    nodes = neighbours.prepare(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    # Small blocks, each vector in two of them: most neighbours are in others.
+    monkeypatch.setattr(neighbours, "BLOCK", 100)
+    monkeypatch.setattr(neighbours, "DEALS", 2)
+    dealt = neighbours._dealt(nodes)
+    assert dealt.select("deal", "code", "part").distinct().count() >= 60
+    units = np.stack([np.frombuffer(r.packed, np.float16) for r in nodes.orderBy("id").collect()]).astype(np.float32)
+    scores = units @ units.T
+    np.fill_diagonal(scores, -np.inf)
+    best = np.argsort(-scores, axis=1)[:, :20]
+
+    def recall() -> float:
+        found = {r.id: {n.id for n in r.near} for r in neighbours.build_graph(nodes, dealt).collect()}
+        return float(np.mean([len(found[i].intersection(best[i].tolist())) / 20 for i in range(len(vectors))]))
+
+    assert recall() >= 0.95
+    monkeypatch.setattr(neighbours, "ROUNDS", 0)
+    assert recall() < 0.7
