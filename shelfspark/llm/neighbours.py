@@ -202,10 +202,12 @@ def search(nodes: DataFrame, dealt: DataFrame, graph: DataFrame, queries: DataFr
         wanted = state.select("query_id", F.explode("next").alias("id")).join(links, "id")
         wanted = wanted.groupBy("home", "query_id").agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("wanted"))
         wanted = written(wanted, "wanted")
-        new = _scores(homed, wanted.join(vectors, "query_id")).groupBy("query_id").agg(F.collect_list("near").alias("new"))
+        # Blocks share no vectors, so only the beam can repeat what is new; looking for repeats in long lists is slow.
+        new = F.slice(F.sort_array(F.flatten(F.collect_list("near")), asc=False), 1, BEAM).alias("new")
+        new = _scores(homed, wanted.join(vectors, "query_id")).groupBy("query_id").agg(new)
         state = state.join(new, "query_id", "left").select(
             "query_id",
-            _best(F.array_append(F.coalesce("new", F.array().cast(f"array<{LIST}>")), F.col("beam")), BEAM).alias("beam"),
+            _best(F.array("beam", F.coalesce("new", F.array().cast(LIST))), BEAM).alias("beam"),
             F.array_union("seen", "next").alias("seen"),
         )
         ahead = F.array_except(F.transform("beam", lambda n: n["id"]), "seen")
