@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +30,26 @@ def test_bundles_match_exhaustive_counting(spark):
     assert assortments.food_bundles(spark, tables, customers=1000).count() == 0
 
 
+@pytest.mark.parametrize("at_once", [1, 40, 10_000])
+def test_best_foods_are_the_same_however_few_values_are_added_at_once(monkeypatch, at_once):
+    monkeypatch.setattr(assortments, "ADDED_AT_ONCE", at_once)
+    rng = random.Random(10)
+    near = {food: {other: rng.randint(1, 8) / 8 for other in rng.sample(range(40), 6) if other != food} for food in range(35)}
+    bought = {customer: rng.sample(range(40), rng.choice([1, 3, 30])) for customer in range(20)}
+    want = []
+    for customer, foods in bought.items():
+        scores = Counter()
+        for food in foods:
+            scores.update(near.get(food, {}))
+        best = sorted((-score, food) for food, score in scores.items() if food not in foods)[:4]
+        want += [(customer, food, -score) for score, food in best]
+    purchases = [{"customer_id": customer, "food_id": food} for customer, foods in bought.items() for food in foods]
+    rng.shuffle(purchases)
+    neighbours = [{"food_id": food, "others": list(held), "likeness": list(held.values())} for food, held in near.items()]
+    got = assortments._best_unbought(pa.Table.from_pylist(purchases), pa.Table.from_pylist(neighbours), 4)
+    assert [tuple(row.values()) for row in got.to_pylist()] == want
+
+
 def test_recommendations_stay_in_a_customers_group(spark, monkeypatch):
     rng = random.Random(2)
     rows = [(g * 1000 + c, g * 100 + f) for g in range(6) for c in range(100) for f in rng.sample(range(50), rng.randint(10, 30))]
