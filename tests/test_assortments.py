@@ -30,6 +30,22 @@ def test_bundles_match_exhaustive_counting(spark):
     assert assortments.food_bundles(spark, tables, customers=1000).count() == 0
 
 
+def test_bundles_with_an_account_that_bought_thousands_of_common_foods(spark):
+    rng = random.Random(8)
+    rows = [(1, f) for f in range(3000)] + [(100 + (f * 20 + i) % 7919, f) for f in range(3000) for i in range(20)]
+    # Nineteen other customers bought 5, 6 and 7, so only the large account makes them a bundle; 18 bought 8 and 9.
+    rows += [(10_000 + c, f) for c in range(19) for f in (5, 6, 7)] + [(20_000 + c, f) for c in range(18) for f in (8, 9)]
+    rng.shuffle(rows)
+    tables = {"customer_food": spark.createDataFrame(rows, "customer_id long, food_id long")}
+    foods = defaultdict(set)
+    for customer, food in rows:
+        foods[customer].add(food)
+    pairs = Counter(pair for held in foods.values() for pair in combinations(sorted(held), 2))
+    got = {tuple(r.foods): r.customers for r in assortments.food_bundles(spark, tables, customers=20).collect()}
+    assert {bundle: n for bundle, n in got.items() if len(bundle) == 2} == {pair: n for pair, n in pairs.items() if n >= 20}
+    assert got[5, 6, 7] == sum({5, 6, 7} <= held for held in foods.values()) >= 20
+
+
 @pytest.mark.parametrize("at_once", [1, 40, 10_000])
 def test_best_foods_are_the_same_however_few_values_are_added_at_once(monkeypatch, at_once):
     monkeypatch.setattr(assortments, "ADDED_AT_ONCE", at_once)
