@@ -46,6 +46,19 @@ def test_bundles_with_an_account_that_bought_thousands_of_common_foods(spark):
     assert got[5, 6, 7] == sum({5, 6, 7} <= held for held in foods.values()) >= 20
 
 
+@pytest.mark.parametrize("few", [2, 100])
+def test_similar_stores_match_all_pairs(spark, monkeypatch, few):
+    monkeypatch.setattr(assortments, "FEW_STORES", few)
+    rng = random.Random(9)
+    stocks = {store: set(rng.sample(range(store % 5 * 20, store % 5 * 20 + 60), rng.randint(5, 50))) | set(range(900, 900 + store % 4 * 5)) for store in range(60)}
+    rows = [(food, store) for store, held in stocks.items() for food in held] + [(1, None), (1, 0), (1, 0)]
+    stocks[0].add(1)
+    want = {(a, b, len(stocks[a] & stocks[b]), len(stocks[a] | stocks[b])) for a, b in combinations(stocks, 2)}
+    want = {pair for pair in want if 10 * pair[2] >= 3 * pair[3]}
+    found = assortments.similar_stores(spark, {"food_store": spark.createDataFrame(rows, "food_id long, store_id long")}).collect()
+    assert {tuple(r)[:4] for r in found} == want and len(found) == len(want) > 50
+
+
 @pytest.mark.parametrize("at_once", [1, 40, 10_000])
 def test_best_foods_are_the_same_however_few_values_are_added_at_once(monkeypatch, at_once):
     monkeypatch.setattr(assortments, "ADDED_AT_ONCE", at_once)
