@@ -1,5 +1,6 @@
 """Reusable DataFrame operators behind the analyses."""
 
+from shelfspark.operators.copies import without_copies
 from shelfspark.operators.dominant import dominant_label, majority_of_two
 from shelfspark.operators.links import join_folded, link_weights
 from shelfspark.operators.pairs import pairs_within_groups
@@ -20,4 +21,5 @@ __all__ = [
     "to_long",
     "top_k_per_group",
     "with_grand_total",
+    "without_copies",
 ]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.ordering import listed_order
+from shelfspark.operators.copies import without_copies
 from shelfspark.operators.links import link_weights
 from shelfspark.operators.pairs import pairs_within_groups
 from shelfspark.operators.shares import share_within
@@ -208,13 +209,9 @@ def brand_margin(spark: SparkSession, tables: Tables) -> DataFrame:
     food_info joins, so a food sold very often does not weigh on one task.
     """
     t = as_tables(spark, tables)
-    lines = (
-        t["sales_fact"]
-        .where(F.col("store_sales").isNotNull() & F.col("store_cost").isNotNull())
-        .dropDuplicates(["sale_id"])
-        .select("sale_id", "store_sales", "store_cost")
-    )
-    foods = t["sale_food"].dropDuplicates(["sale_id"])
+    known = t["sales_fact"].where(F.col("store_sales").isNotNull() & F.col("store_cost").isNotNull())
+    lines = without_copies(known.select("sale_id", "store_sales", "store_cost"), "sale_id")
+    foods = without_copies(t["sale_food"], "sale_id")
     per_food = lines.join(foods, "sale_id", "left").groupBy("food_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("store_sales").alias("sales"), F.sum("store_cost").alias("costs")
     )

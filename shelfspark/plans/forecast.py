@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.time import utc_date
+from shelfspark.operators.copies import without_copies
 from shelfspark.sources.tables import Tables, as_tables
 
 
@@ -21,7 +22,7 @@ def forecast_store_sales(spark: SparkSession, tables: Tables, days: int = 28) ->
     sales = t["sales_fact"].select("sale_id", "store_id", "store_sales", utc_date("sold_at").alias("sale_date"))
     latest = sales.agg(F.max("sale_date").alias("latest"))
     sold = F.coalesce(F.sum("store_sales"), F.lit(0)).cast("double").alias("sold")
-    daily = sales.where("store_id is not null").dropDuplicates(["sale_id"]).groupBy("store_id", "sale_date").agg(sold)
+    daily = without_copies(sales.where("store_id is not null"), "sale_id").groupBy("store_id", "sale_date").agg(sold)
     per_weekday = daily.groupBy("store_id", F.weekday("sale_date").alias("weekday")).agg(
         F.min("sale_date").alias("first"), F.sum("sold").alias("sold"), F.sum(F.col("sold") ** 2).alias("squares")
     )

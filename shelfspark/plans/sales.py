@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfspark.functions.formatting import id_text
 from shelfspark.functions.ordering import nulls_last
 from shelfspark.functions.time import delay_micros, hours_micros, month_start
+from shelfspark.operators.copies import without_copies
 from shelfspark.operators.reshape import to_long
 from shelfspark.operators.shares import share_of_total
 from shelfspark.sources.tables import Tables, as_tables
@@ -202,12 +203,8 @@ def late_arrivals_by_store(
 def _margin(t, *keys: str) -> DataFrame:
     """Sales, cost of goods and their difference per ``keys``, over till lines whose sales and
     cost are both known. A line delivered more than once counts once: its copies are equal."""
-    lines = (
-        _known_store_sales(t)
-        .where(F.col("store_sales").isNotNull() & F.col("store_cost").isNotNull())
-        .dropDuplicates(["sale_id"])
-        .withColumn("sale_month", month_start("sold_at"))
-    )
+    known = _known_store_sales(t).where(F.col("store_sales").isNotNull() & F.col("store_cost").isNotNull())
+    lines = without_copies(known, "sale_id").withColumn("sale_month", month_start("sold_at"))
     totals = lines.groupBy(*keys).agg(
         F.sum("store_sales").cast(MONEY).alias("total_sales"),
         F.sum("store_cost").cast(MONEY).alias("total_costs"),

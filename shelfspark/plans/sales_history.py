@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.time import delay_micros, delay_seconds, utc_date
+from shelfspark.operators.copies import without_copies
 from shelfspark.plans.sales import MONEY
 from shelfspark.sources.tables import Tables, as_tables
 
 
 def _lines(spark: SparkSession, tables: Tables) -> DataFrame:
     """Till lines, each delivered once, with their UTC dates of sale and arrival."""
-    sales = as_tables(spark, tables)["sales_fact"].dropDuplicates(["sale_id"])
+    sales = without_copies(as_tables(spark, tables)["sales_fact"], "sale_id")
     return sales.select("store_id", "store_sales", utc_date("sold_at").alias("sale_date"), utc_date("ingested_at").alias("close_date"))
 
 

@@ -7,6 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from shelfspark.operators import copies
 from shelfspark.operators.dominant import dominant_label, majority_of_two
 from shelfspark.operators.links import join_folded, link_weights
 from shelfspark.operators.pairs import pairs_within_groups
@@ -93,3 +94,10 @@ def test_link_weights_count_repeats(spark):
     df = spark.createDataFrame([(1, "TV"), (1, "TV"), (1, None), (2, "TV")], "customer_id long, media_type string")
     got = {(r.customer_id, r.media_type): r.w for r in link_weights(df, ["customer_id", "media_type"]).collect()}
     assert got == {(1, "TV"): 2, (1, None): 1, (2, "TV"): 1}
+
+
+def test_copies_are_compared_in_parts_of_a_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(copies, "COMPARED_ROWS", 100)
+    once = copies.without_copies(spark.range(5000).selectExpr("id % 4000 as id", "id % 4000 * 2 as twice"), "id")
+    assert sorted((r.id, r.twice) for r in once.collect()) == [(i, 2 * i) for i in range(4000)]
+    assert max(r["count"] for r in once.groupBy(F.spark_partition_id()).count().collect()) < 200
