@@ -68,12 +68,16 @@ def _segment(segment: int, ids: list, parts: list[np.ndarray]) -> Iterator[pa.Re
     lengths = np.array([len(part) for part in parts])
     # One position is left free after every document, so that no phrase runs across.
     starts = np.concatenate(([0], np.cumsum(lengths + 1)))
+    # Each array is as large as the segment, so they are narrow and let go of as soon as possible.
+    positions = np.repeat(np.arange(len(parts), dtype=np.int32), lengths)
     every = np.concatenate(parts)
-    positions = np.arange(len(every)) + np.repeat(np.arange(len(parts)), lengths)
+    parts.clear()
+    positions += np.arange(len(every), dtype=np.int32)
     order = np.argsort(every, kind="stable")
     every, positions = every[order], positions[order]
+    del order
     first = np.flatnonzero(np.append(True, every[1:] != every[:-1])) if len(every) else np.array([], int)
-    gaps = np.diff(positions, prepend=0)
+    gaps = np.diff(positions, prepend=np.int32(0))
     gaps[first] = positions[first]
     yield _index_rows(segment, pa.array([None], pa.int64()), np.diff(starts, prepend=0), [0, len(starts)], [ids])
     for at in range(0, len(first), 50_000):
