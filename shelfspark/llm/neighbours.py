@@ -33,6 +33,8 @@ INTRODUCED = 20
 SETTLED, ROUNDS = 0.01, 12
 # The search keeps so many of the best vectors seen, and looks up the lists of so many a hop.
 BEAM, STEP, HOPS = 200, 60, 4
+# Queries whose wanted vectors are sorted by block together, some MB.
+LOT = 64
 # Queries that look into the same block in one task.
 TOGETHER = 20_000
 
@@ -191,17 +193,14 @@ def search(nodes: DataFrame, dealt: DataFrame, graph: DataFrame, queries: DataFr
     homes = dealt.where("deal = 0").select("id", F.xxhash64("code", "part").alias("home"))
     homed = written(nodes.select("id", "embedding").join(homes, "id"), "homed-vectors")
     homes = homed.select("id", "home")
-    out = graph.select("id", F.explode(F.array_append(F.transform("near", lambda n: n["id"]), F.col("id"))).alias("other"))
-    links = out.unionByName(_reverse(graph)).distinct().join(homes.toDF("other", "home"), "other")
-    links = written(links.groupBy("id", "home").agg(F.collect_list("other").alias("others")), "links")
+    links = written(_links(graph, homes), "links")
+    lots = max(math.ceil(queries.count() / LOT), 1)
     vectors = queries.select("query_id", F.col("embedding").alias("vector"))
     state = queries.select(
         "query_id", F.array().cast(LIST).alias("beam"), F.array().cast("array<long>").alias("seen"), F.array("start").alias("next")
     )
     for _ in range(HOPS + 1):
-        wanted = state.select("query_id", F.explode("next").alias("id")).join(links, "id")
-        wanted = wanted.groupBy("home", "query_id").agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("wanted"))
-        wanted = written(wanted, "wanted")
+        wanted = written(_wanted(state, links, lots), "wanted")
         # Blocks share no vectors, so only the beam can repeat what is new; looking for repeats in long lists is slow.
         new = F.slice(F.sort_array(F.flatten(F.collect_list("near")), asc=False), 1, BEAM).alias("new")
         new = _scores(homed, wanted.join(vectors, "query_id")).groupBy("query_id").agg(new)
@@ -216,6 +215,39 @@ def search(nodes: DataFrame, dealt: DataFrame, graph: DataFrame, queries: DataFr
     return state.select("query_id", "beam")
 
 
+def _links(graph: DataFrame, homes: DataFrame) -> DataFrame:
+    """What a look at a vector leads to: ``others``, its neighbours in either direction and itself, and their ``homes``.
+
+    That is one row for every vector, however many blocks its neighbours lie in.
+    """
+    out = graph.select("id", F.explode(F.array_append(F.transform("near", lambda n: n["id"]), F.col("id"))).alias("other"))
+    links = out.unionByName(_reverse(graph)).distinct().join(homes.toDF("other", "home"), "other")
+    links = links.groupBy("id").agg(F.collect_list(F.struct("other", "home")).alias("links"))
+    return links.select("id", F.col("links.other").alias("others"), F.col("links.home").alias("homes"))
+
+
+def _wanted(state: DataFrame, links: DataFrame, lots: int) -> DataFrame:
+    """The vectors that queries look at next, each once, by block: ``home``, ``query_id``, ``wanted``."""
+
+    def by_block(looks: pa.Table) -> pa.Table:
+        others = looks["others"].combine_chunks()
+        query = np.repeat(looks["query_id"].to_numpy(), others.value_lengths().to_numpy())
+        other, home = others.flatten().to_numpy(), looks["homes"].combine_chunks().flatten().to_numpy()
+        order = np.lexsort((other, home, query))
+        query, home, other = query[order], home[order], other[order]
+        place = np.append(True, (query[1:] != query[:-1]) | (home[1:] != home[:-1]))
+        once = place | np.append(True, other[1:] != other[:-1])
+        query, home, other = query[once], home[once], other[once]
+        first = np.flatnonzero(place[once])
+        lists = pa.ListArray.from_arrays(np.append(first, len(other)).astype(np.int32), pa.array(other))
+        return pa.table({"home": home[first], "query_id": query[first], "wanted": lists})
+
+    looks = state.select("query_id", F.explode("next").alias("id")).join(links, "id")
+    lot = F.pmod(F.xxhash64("query_id"), F.lit(lots)).alias("lot")
+    looks = looks.select(lot, "query_id", "others", "homes")
+    return looks.groupBy("lot").applyInArrow(by_block, "home long, query_id long, wanted array<long>")
+
+
 def _scores(homed: DataFrame, wanted: DataFrame) -> DataFrame:
     """Inner products of queries with the vectors they want of a block: ``query_id``, ``near``."""
     tasks = wanted.groupBy("home").agg(F.ceil(F.count("*") / TOGETHER).alias("tasks"))

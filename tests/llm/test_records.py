@@ -235,3 +235,28 @@ def test_graph_finds_neighbours_across_blocks(spark, monkeypatch):
     assert recall() >= 0.95
     monkeypatch.setattr(neighbours, "ROUNDS", 0)
     assert recall() < 0.7
+
+
+def test_a_look_at_a_vector_is_one_row_for_any_number_of_blocks(spark):
+    # Vector 0 has neighbours in 30 blocks; the others have it alone.
+    near = [(0, [(1.0, i) for i in range(1, 31)])] + [(i, [(1.0, 0)]) for i in range(1, 31)]
+    graph = spark.createDataFrame(near, f"id long, near {neighbours.LIST}")
+    homes = spark.createDataFrame([(i, 100 + i) for i in range(31)], "id long, home long")
+    links = neighbours._links(graph, homes)
+    assert sorted((r.id, len(r.others)) for r in links.collect()) == [(0, 31)] + [(i, 2) for i in range(1, 31)]
+    state = spark.createDataFrame([(7, [0, 1]), (8, [2]), (9, [])], "query_id long, next array<long>")
+    wanted = neighbours._wanted(state, links, 2).collect()
+    assert sorted((r.query_id, r.home, r.wanted) for r in wanted) == [(7, 100 + i, [i]) for i in range(31)] + [(8, 100, [0]), (8, 102, [2])]
+
+
+def test_search_finds_neighbours_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 100)
+    vectors = np.random.default_rng(3).normal(size=(3000, 12)).astype(np.float32)
+    table = spark.createDataFrame([(i, [float(x) for x in vector]) for i, vector in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = {}
+    for r in nearest_neighbours(table, F.col("vec_id") % 20 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(150), np.arange(0, 3000, 20)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert np.mean([len(found[20 * i].intersection(row.tolist())) / 20 for i, row in enumerate(best)]) >= 0.95
