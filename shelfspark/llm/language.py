@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -177,13 +176,15 @@ def identify(text: Column, model: LanguageModel) -> Column:
     as a whole and in passages, such as encoded data; these still get the nearest language.
     """
 
-    @F.pandas_udf("lang string, score double, ambiguous boolean, fits boolean")
-    def run(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("lang string, score double, ambiguous boolean, fits boolean")
+    def run(texts: pa.Array) -> pa.Array:
         langs = np.full(len(texts), UNDETERMINED, object)
         scores = np.zeros(len(texts))
         fits = np.zeros(len(texts), bool)
         for at in range(0, len(texts), _ROWS):
-            profiles = [ngram_profile(text) for text in texts.iloc[at : at + _ROWS]]
+            # Only these texts are Python strings at the same time.
+            part = texts.slice(at, _ROWS).to_pylist()
+            profiles = [ngram_profile(text) for text in part]
             known = [i for i, profile in enumerate(profiles) if profile is not None]
             if known and model.languages:
                 best, likely, near = decode(model, np.stack([profiles[i] for i in known]))
@@ -191,8 +192,9 @@ def identify(text: Column, model: LanguageModel) -> Column:
                 scores[at + np.array(known)] = likely
                 fits[at + np.array(known)] = near
                 for i in np.array(known)[~near]:
-                    fits[at + i] = _fits_in_part(model, texts.iloc[at + i])
-        return pd.DataFrame({"lang": langs, "score": scores, "ambiguous": scores < SURE, "fits": fits})
+                    fits[at + i] = _fits_in_part(model, part[i])
+        columns = [pa.array(langs, pa.string()), pa.array(scores), pa.array(scores < SURE), pa.array(fits)]
+        return pa.StructArray.from_arrays(columns, ["lang", "score", "ambiguous", "fits"])
 
     return run(text)
 

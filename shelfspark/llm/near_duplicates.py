@@ -33,6 +33,8 @@ BANDS, ROWS = 40, 5
 SKETCH_BITS = 512
 # The documents of a page have about this many shingles together, a quarter of a MB.
 PAGE_SHINGLES = 32_768
+# Documents that a task turns into sketches or sets at a time. It passes them on before the next.
+TOGETHER = 500
 SKETCH_SCHEMA = "doc_id long, n_shingles long, set_hash binary, bands array<long>, odd array<long>"
 
 _rng = np.random.default_rng(20)
@@ -66,14 +68,18 @@ def bands_and_sketches(samples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bands.view(np.int64), odd
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, TOGETHER):
+            yield batch.slice(at, TOGETHER)
+
+
 def _sketches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             texts = batch.column(1).cast(pa.binary())
             sets = (shingle_set(text.as_py(), size) for text in texts)
             rows = [(len(s), xxh3_128_digest(s) if len(s) else None, minhash(s)) for s in sets]
-            if not rows:
-                continue
             bands, odd = bands_and_sketches(np.stack([row[2] for row in rows]))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -96,7 +102,7 @@ def _lists(matrix: np.ndarray) -> pa.ListArray:
 
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             texts = batch.column(1).cast(pa.binary())
             sets = [shingle_set(text.as_py(), size).view(np.int64) for text in texts]
             yield pa.RecordBatch.from_arrays(

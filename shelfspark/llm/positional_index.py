@@ -68,23 +68,24 @@ def _segment(segment: int, ids: list, parts: list[np.ndarray]) -> Iterator[pa.Re
     lengths = np.array([len(part) for part in parts])
     # One position is left free after every document, so that no phrase runs across.
     starts = np.concatenate(([0], np.cumsum(lengths + 1)))
-    # Each array is as large as the segment, so they are narrow and let go of as soon as possible.
-    positions = np.repeat(np.arange(len(parts), dtype=np.int32), lengths)
-    every = np.concatenate(parts)
-    parts.clear()
-    positions += np.arange(len(every), dtype=np.int32)
-    order = np.argsort(every, kind="stable")
-    every, positions = every[order], positions[order]
-    del order
-    first = np.flatnonzero(np.append(True, every[1:] != every[:-1])) if len(every) else np.array([], int)
-    gaps = np.diff(positions, prepend=np.int32(0))
-    gaps[first] = positions[first]
     yield _index_rows(segment, pa.array([None], pa.int64()), np.diff(starts, prepend=0), [0, len(starts)], [ids])
-    for at in range(0, len(first), 50_000):
-        ends = np.append(first, len(every))[at : at + 50_001]
-        yield _index_rows(
-            segment, pa.array(every[ends[:-1]]), gaps[ends[0] : ends[-1]], ends - ends[0], [None] * (len(ends) - 1)
-        )
+    every, ends = np.concatenate(parts), np.cumsum(lengths)
+    parts.clear()
+    # Sorting takes several times the memory of what is sorted, so it is done for an eighth of all terms at a time.
+    eighths = (every >> 61).astype(np.int8)
+    for eighth in range(-4, 4):
+        places = np.flatnonzero(eighths == eighth)
+        found, positions = every[places], (places + np.searchsorted(ends, places, "right")).astype(np.int32)
+        order = np.argsort(found, kind="stable")
+        found, positions = found[order], positions[order]
+        first = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else np.array([], int)
+        gaps = np.diff(positions, prepend=np.int32(0))
+        gaps[first] = positions[first]
+        for at in range(0, len(first), 50_000):
+            bounds = np.append(first, len(found))[at : at + 50_001]
+            yield _index_rows(
+                segment, pa.array(found[bounds[:-1]]), gaps[bounds[0] : bounds[-1]], bounds - bounds[0], [None] * (len(bounds) - 1)
+            )
 
 
 def _index_rows(segment: int, term: pa.Array, gaps: np.ndarray, offsets, doc_ids: list) -> pa.RecordBatch:
@@ -175,9 +176,10 @@ def search(index: DataFrame, phrases: DataFrame, window: int | None = None, with
     found = None
     for block in range(blocks):
         part = phrases.where(F.pmod(F.xxhash64("phrase_id", "text"), F.lit(blocks)) == block)
-        rows = part.select("phrase_id", "text").collect()
-        listed = [(i, terms(row.text.encode())) for i, row in enumerate(rows) if row.text]
-        names = spark.createDataFrame([(i, row.phrase_id) for i, row in enumerate(rows)], f"phrase int, phrase_id {dict(phrases.dtypes)['phrase_id']}")
+        rows = part.select("phrase_id", "text").toArrow()
+        listed = [(i, terms(text.encode())) for i, text in enumerate(rows["text"].to_pylist()) if text]
+        # From an Arrow table, as from a list Spark would start more Python processes in every executor.
+        names = spark.createDataFrame(pa.table({"phrase": pa.array(range(len(rows)), pa.int32()), "phrase_id": rows["phrase_id"]}))
         sent = spark.sparkContext.broadcast(listed)
         matches = _search_block(index, listed, sent, window, within).join(F.broadcast(names), "phrase").drop("phrase")
         if blocks > 1:
@@ -193,7 +195,7 @@ def _search_block(
 ) -> DataFrame:
     spark = index.sparkSession
     wanted = np.unique(np.concatenate([np.array([], np.int64), *(words for _, words in phrases)]))
-    wanted = spark.createDataFrame(pd.DataFrame({"term": wanted}), "term long")
+    wanted = spark.createDataFrame(pa.table({"term": wanted}))
     lists = index.join(F.broadcast(wanted), "term", "left_semi").unionByName(index.where("term is null"))
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:

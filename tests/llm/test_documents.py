@@ -1,18 +1,20 @@
 """Operators over documents against brute-force versions, on made-up rows with odd ones among them."""
 
 import random
+import tracemalloc
 from collections import defaultdict
 from itertools import combinations
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.llm import language, licences, near_duplicates, sharding
 from shelfspark.llm.decontamination import contamination
 from shelfspark.llm.mixing import mix_sources, mixed_documents, target_words
-from shelfspark.llm.positional_index import build_index, indexed_documents, search
+from shelfspark.llm.positional_index import _segment, build_index, indexed_documents, search
 
 # Extra columns have the names that the operators use themselves.
 SCHEMA = "doc_id long, text string, lang string, source string, size long, key string, shard string, component int"
@@ -268,3 +270,32 @@ def test_licence_classifier_on_passages_it_never_saw():
         found = model.predict(tokens)
         right, wrong, missed = right + len(found & families), wrong + len(found - families), missed + len(families - found)
     assert right >= 0.98 * (right + wrong) and right >= 0.95 * (right + missed)
+
+
+@pytest.mark.parametrize("step", [near_duplicates._sketches, near_duplicates._sets])
+def test_documents_are_hashed_a_few_at_a_time(step):
+    texts = [" ".join(f"w{i * j % 977}" for j in range(300)) for i in range(6000)]
+    batch = pa.record_batch({"doc_id": pa.array(range(6000)), "text": pa.array(texts)})
+    tracemalloc.start()
+    try:
+        rows = sum(part.num_rows for part in step(2)(iter([batch])))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 6000
+    assert most < 10e6
+
+
+def test_an_index_segment_is_sorted_in_little_memory():
+    rng = np.random.default_rng(6)
+    vocabulary = np.unique(rng.integers(-(2**63), 2**63 - 1, 1000))
+    tracemalloc.start()
+    try:
+        parts = [vocabulary, *(rng.choice(vocabulary, 1000) for _ in range(2000))]
+        rows = sum(part.num_rows for part in _segment(0, list(range(len(parts))), parts))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 1 + len(vocabulary)
+    # The terms take 16 MB, twice while they are joined.
+    assert most < 40e6
