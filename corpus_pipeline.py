@@ -20,6 +20,17 @@ from shelfspark.sources.tables import table_path
 SHINGLE_WORDS = 5
 
 
+def text_key() -> Column:
+    """A text's hash. Stages join and sort these, not the texts."""
+    return F.xxhash64("text")
+
+
+def without_texts(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Drop the rows of ``docs`` whose text has its hash in ``texts`` (``_text``)."""
+    rows = docs.withColumn("_text", text_key())
+    return rows.join(broadcast_if_small(texts, texts.count()), "_text", "left_anti").select(docs.columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text is in no language that the labelled documents teach.
 
@@ -27,12 +38,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     encoded data. A document that may be in one of two languages stays.
     """
     model = train(docs.where(~held_out(F.col("doc_id"))))
-    return docs.withColumn("_found", identify(F.col("text"), model)).where("_found.fits").drop("_found")
 
+    def unknown() -> DataFrame:
+        found = docs.select(text_key().alias("_text"), identify(F.col("text"), model).alias("found"))
+        return found.where("not found.fits").select("_text").distinct()
 
-def text_key() -> Column:
-    """A text's hash. Stages join and sort these, not the texts."""
-    return F.xxhash64("text")
+    return without_texts(docs, distilled(spark, "unknown-languages", unknown))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,9 +80,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         found = contamination(docs.select(text_key().alias("doc_id"), "text"), items)
         return found.where("contaminated").select(F.col("doc_id").alias("_text")).distinct()
 
-    leaks = distilled(spark, "leaks", leaks)
-    rows = docs.withColumn("_text", text_key())
-    return rows.join(broadcast_if_small(leaks, leaks.count()), "_text", "left_anti").select(docs.columns)
+    return without_texts(docs, distilled(spark, "leaks", leaks))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from shelfspark.llm import language, licences, near_duplicates, sharding
 from shelfspark.llm.decontamination import contamination
 from shelfspark.llm.mixing import mix_sources, mixed_documents, target_words
 from shelfspark.llm.positional_index import _segment, build_index, indexed_documents, search
+from shelfspark.llm.steps import BATCH_CONF, written
 
 # Extra columns have the names that the operators use themselves.
 SCHEMA = "doc_id long, text string, lang string, source string, size long, key string, shard string, component int"
@@ -299,3 +300,42 @@ def test_an_index_segment_is_sorted_in_little_memory():
     assert rows == 1 + len(vocabulary)
     # The terms take 16 MB, twice while they are joined.
     assert most < 40e6
+
+
+def test_python_gets_long_texts_in_small_batches(spark):
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": [batch.num_rows], "bytes": [batch.nbytes]})
+
+    texts = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("word "), 1000).alias("text"))
+    sizes = texts.mapInArrow(measure, "rows long, bytes long")
+    found = written(sizes, "batches").agg(F.sum("rows").alias("rows"), F.max("bytes").alias("most")).first()
+    assert found.rows == 4000
+    assert found.most < 4e6
+    assert spark.conf.get(BATCH_CONF, None) is None
+    spark.conf.set(BATCH_CONF, "8m")
+    try:
+        assert written(sizes, "batches").agg(F.max("bytes")).first()[0] > 4e6
+        assert spark.conf.get(BATCH_CONF) == "8m"
+    finally:
+        spark.conf.unset(BATCH_CONF)
+
+
+def test_languages_are_identified_in_small_batches(spark, sf001, monkeypatch):
+    most = spark.sparkContext.accumulator(0)
+
+    def counted(text, model):
+        @F.arrow_udf("fits boolean")
+        def run(texts: pa.Array) -> pa.Array:
+            if texts.nbytes > 4e6:
+                most.add(1)
+            return pa.StructArray.from_arrays([pa.array([True] * len(texts))], ["fits"])
+
+        return run(text)
+
+    monkeypatch.setattr(corpus_pipeline, "identify", counted)
+    docs = spark.range(0, 4000, 1, 1).select(
+        F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.concat(F.repeat(F.lit("word "), 1000), "id").alias("text")
+    )
+    assert corpus_pipeline.keep_known_languages(spark, docs, sf001).count() == 4000
+    assert most.value == 0
